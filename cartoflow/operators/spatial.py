@@ -303,8 +303,15 @@ def with_region_matches(points: DataFrame, index: RegionIndex, x: str = "longitu
                         y: str = "latitude", name: str = "regions") -> DataFrame:
     """Every point row with ``name``: the regions containing it (maybe empty)."""
     joined, px, py = _with_candidates(points, index, x, y, keep_unmatched=True)
-    cols = [c for c in points.columns]
-    return joined.select(*cols, _matches(index, px, py).alias(name))
+    # A one-element generator keeps later filters on the matches from being
+    # pushed below it, which would evaluate the ring tests twice.
+    return joined.select(*points.columns,
+                         F.explode(F.array(_matches(index, px, py))).alias(name))
+
+
+def winner(matches: Column) -> Column:
+    """The match of highest priority (then region id) in a match list."""
+    return F.array_max(matches)
 
 
 def spatial_join(points: DataFrame, index: RegionIndex, x: str = "longitude",

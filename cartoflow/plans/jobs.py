@@ -310,3 +310,233 @@ def poi_extent_robust(spark: SparkSession, d: str) -> DataFrame:
 
 def poi_distinct_locations_approx(spark: SparkSession, d: str) -> DataFrame:
     return SU.poi_distinct_locations_approx(_store(spark, d))
+
+
+# ------------------------------------------------------------------ extracts
+
+def _extract_points(spark, d, name=None):
+    ex = _finite(_extracts(spark, d).select("extract", "id", "latitude", "longitude"))
+    return ex if name is None else ex.where(F.col("extract") == F.lit(name))
+
+
+def _country_index(spark, d, country):
+    regions = _regions(spark, d).where(F.col("country") == F.lit(country))
+    return SP.build_index(regions, "crossing")
+
+
+def points_inside(spark: SparkSession, d: str, country: str = EXTRACT_EXAMPLE) -> DataFrame:
+    """Points of one national extract inside that country's border."""
+    pts = _extract_points(spark, d, country)
+    return SP.points_in_region(pts, _country_index(spark, d, country), inside=True).select(
+        "id", "latitude", "longitude")
+
+
+def points_outside(spark: SparkSession, d: str, country: str = EXTRACT_EXAMPLE) -> DataFrame:
+    """Points of one national extract outside that country's border."""
+    pts = _extract_points(spark, d, country)
+    return SP.points_in_region(pts, _country_index(spark, d, country), inside=False).select(
+        "id", "latitude", "longitude")
+
+
+def extract_neighbour_points(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.analysis import extract_neighbour_points as run
+    return run(_extract_points(spark, d), _index(spark, d))
+
+
+def method_coverage(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.analysis import method_coverage as run
+    return run(_extract_points(spark, d), {m: _index(spark, d, m) for m in SP.METHODS})
+
+
+def method_disagreement(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.analysis import method_disagreement as run
+    pts = _finite(_valid_points(spark, d))
+    return run(pts, {m: _index(spark, d, m) for m in
+                     ("angle_sum", "crossing", "segment_ray", "quantized")})
+
+
+def legacy_holes_diff(spark: SparkSession, d: str) -> DataFrame:
+    """POI rows whose country differs between legacy and default rules."""
+    from cartoflow.operators.analysis import country_diff
+    pois = N.classify(N.valid_nodes(_nodes(spark, d))).select(
+        "id", "latitude", "longitude", "condition")
+    return country_diff(pois, _index(spark, d), _index(spark, d, "angle_sum", "legacy"),
+                        "country_default", "country_legacy")
+
+
+def region_overlap_pairs(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.analysis import region_overlap_pairs as run
+    return run(_valid_points(spark, d), _index(spark, d))
+
+
+def unassigned_pois(spark: SparkSession, d: str) -> DataFrame:
+    """Points of interest with finite coordinates that no region contains."""
+    pois = _finite(N.classify(N.valid_nodes(_nodes(spark, d))).select(
+        "id", "latitude", "longitude", "condition"))
+    return SP.points_in_region(pois, _index(spark, d), inside=False)
+
+
+def assign_region_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate region per valid node through a 0.01 degree cell lookup."""
+    from cartoflow.operators.grid import assign_region_grid as run
+    return run(_finite(_valid_points(spark, d)), _index(spark, d))
+
+
+# ------------------------------------------------------------------ quality
+
+def nodes_validation_report(spark: SparkSession, d: str) -> DataFrame:
+    return N.validation_report(_all_nodes(spark, d))
+
+
+def nodes_latest_version(spark: SparkSession, d: str) -> DataFrame:
+    return N.latest_versions(_all_nodes(spark, d)).select(*N_COLUMNS)
+
+
+def nodes_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Node rows with unusable coordinates, written to their own table.
+
+    Kept rows of both tables are written too (``kept_osm_nodes`` and
+    ``kept_extract_nodes`` beside the quarantine table); the returned rows
+    are the quarantine table read back.
+    """
+    out = new_work_path(spark, "node-quarantine")
+    cols = ["id", "version", "latitude", "longitude"]
+    osm = RD.read_nodes(spark, table_path(d, "osm_nodes"), tuple(N_COLUMNS))
+    ext = RD.read_extract_nodes(spark, table_path(d, "extract_nodes"),
+                                ("extract",) + tuple(N_COLUMNS))
+    parts = []
+    for source, df in (("osm_nodes", osm), ("extract_nodes", ext)):
+        kept, bad = N.split_quarantine(df)
+        kept.write.mode("overwrite").parquet(f"{out}/kept_{source}")
+        parts.append(bad.select(F.lit(source).alias("source"), *cols, "reason"))
+    parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema("source string, id bigint, version int, latitude double, "
+                             "longitude double, reason string").parquet(f"{out}/quarantine")
+
+
+# ------------------------------------------------------------------ requests
+
+def _selection_requests(spark, d):
+    return RD.read_selection_requests(spark, table_path(d, "selection_requests"))
+
+
+def _nearby_requests(spark, d):
+    return RD.read_nearby_requests(spark, table_path(d, "nearby_requests"))
+
+
+def selection_request_validation(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.requests import selection_request_status
+    return selection_request_status(_selection_requests(spark, d), _regions(spark, d))
+
+
+def nearby_request_validation(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.requests import nearby_request_status
+    return nearby_request_status(_nearby_requests(spark, d))
+
+
+def selection_lookup_batch(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.requests import lookup_batch
+    return lookup_batch(_selection_requests(spark, d), _store(spark, d))
+
+
+def selection_responses(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.requests import selection_responses as run
+    return run(_selection_requests(spark, d), _store(spark, d))
+
+
+def popular_selections(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.requests import popular_selections as run
+    return run(_selection_requests(spark, d), SU.poi_counts(_store(spark, d)))
+
+
+def nearby_pois(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.nearby import nearby_pois as run
+    return run(_nearby_requests(spark, d), _store(spark, d))
+
+
+def nearest_pois(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.nearby import nearest_pois as run
+    from cartoflow.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return run(_nearby_requests(spark, d), _store(spark, d))
+
+
+# ------------------------------------------------------------------ changes
+
+def _changes(spark, d):
+    return RD.read_node_changes(spark, table_path(d, "node_changes"))
+
+
+def node_changes_dedup(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.changes import dedup_changes
+    return dedup_changes(_changes(spark, d))
+
+
+def node_changes_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Failing change rows, written to a quarantine table and read back."""
+    from cartoflow.operators.changes import split_changes
+    out = new_work_path(spark, "change-quarantine")
+    passing, failing = split_changes(_changes(spark, d))
+    failing.write.mode("overwrite").parquet(out + "/quarantine")
+    passing.write.mode("overwrite").parquet(out + "/passing")
+    return spark.read.parquet(out + "/quarantine").select(
+        "seq", "id", "version", "action", "reason")
+
+
+def late_changes(spark: SparkSession, d: str) -> DataFrame:
+    from cartoflow.operators.changes import late_changes as run
+    return run(_changes(spark, d))
+
+
+def nodes_apply_changes(spark: SparkSession, d: str) -> DataFrame:
+    """The merged node table, written as the new snapshot and read back."""
+    from cartoflow.operators.changes import apply_changes
+    out = new_work_path(spark, "nodes-snapshot")
+    apply_changes(_all_nodes(spark, d), _changes(spark, d)).write.mode("overwrite").parquet(out)
+    return RD.read_nodes(spark, out, tuple(N_COLUMNS))
+
+
+def poi_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    """How the change feed alters the points of interest, per node id."""
+    from cartoflow.operators.feed import poi_change_feed as run
+    return run(_all_nodes(spark, d), _changes(spark, d), _index(spark, d))
+
+
+def refresh_poi_store(spark: SparkSession, d: str) -> DataFrame:
+    """Refresh a store built from the snapshot with the change feed."""
+    from cartoflow.plans.refresh import refresh_poi_store as run
+    root = new_work_path(spark, "poi-store-refresh")
+    PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
+                       table_path(d, "country_info"), root)
+    return run(spark, _all_nodes(spark, d), _changes(spark, d), _index(spark, d), root)
+
+
+def refresh_poi_store_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the change feed into node state and the store; returns the store."""
+    from cartoflow.streaming.changes import refresh_store_stream
+    work = new_work_path(spark, "store-stream")
+    root = f"{work}/store"
+    PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
+                       table_path(d, "country_info"), root)
+    nodes = N.latest_versions(_all_nodes(spark, d)).select(*N_COLUMNS)
+    refresh_store_stream(spark, table_path(d, "node_changes"), nodes, _index(spark, d), root,
+                         f"{work}/state", f"{work}/checkpoint")
+    return RD.read_store(spark, root)
+
+
+def change_activity_windows(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly edit activity counted from the change feed read as a stream."""
+    from cartoflow.streaming import changes as SC
+    work = new_work_path(spark, "change-activity")
+    SC.change_activity_rows(spark, table_path(d, "node_changes"), f"{work}/rows",
+                            f"{work}/checkpoint")
+    return SC.change_activity_windows(spark, f"{work}/rows")
+
+
+def stream_selection_answers(spark: SparkSession, d: str) -> DataFrame:
+    """Selection requests answered by a stream against the point store."""
+    from cartoflow.streaming import selections as SS
+    work = new_work_path(spark, "selection-stream")
+    SS.answer_stream(spark, table_path(d, "selection_requests"), _store_root(spark, d),
+                     f"{work}/answers", f"{work}/checkpoint")
+    return SS.read_answers(spark, f"{work}/answers")
