@@ -36,8 +36,9 @@ def parse_boundaries(shapes: DataFrame) -> DataFrame:
     """
     return shapes.select(
         "geonameid",
-        G.geom_type(F.col("geojson")).alias("geom_type"),
-        G.geojson_parts(F.col("geojson")).alias("coordinates"),
+        F.inline(F.array(F.struct(
+            G.geom_type(F.col("geojson")).alias("geom_type"),
+            G.geojson_parts(F.col("geojson")).alias("coordinates")))),
     )
 
 
@@ -107,10 +108,13 @@ def build_regions(shapes: DataFrame, country_info: DataFrame,
     """
     allowed = (F.col("country").isin(list(countries)) if countries else F.lit(False))
     named = named_boundaries(shapes, country_info).where(allowed)
+    # The one-row generator parses each text once: filters on the parsed
+    # columns cannot be pushed below it and copy the parse into them.
     parsed = named.select(
         F.col("geonameid").alias("region_id"), "country",
-        G.geom_type(F.col("geojson")).alias("border_type"),
-        G.geojson_parts(F.col("geojson")).alias("coordinates"))
+        F.inline(F.array(F.struct(
+            G.geom_type(F.col("geojson")).alias("border_type"),
+            G.geojson_parts(F.col("geojson")).alias("coordinates")))))
     cols = ["region_id", "country", "border_type",
             G.close_rings(F.col("coordinates")).alias("polygons")]
     if keep_raw:

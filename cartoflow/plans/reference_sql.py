@@ -4,7 +4,8 @@ Each ``sql/<job>.sql`` file computes what the job of the same name returns,
 over tables registered as views under their own names, in a flat and
 index-free way (ring edges joined to every point), so that it shares none
 of the band index logic. A file that starts with ``-- prelude: regions``
-continues the shared common table expressions of ``_regions_prelude.sql``.
+continues the shared common table expressions of ``_regions_prelude.sql``;
+``-- prelude: store`` adds the point-store rows of ``_store_prelude.sql``.
 """
 
 from __future__ import annotations
@@ -12,14 +13,18 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_PRELUDE_MARK = "-- prelude: regions"
+_PRELUDES = {
+    "-- prelude: regions": ("_regions_prelude.sql",),
+    "-- prelude: store": ("_regions_prelude.sql", "_store_prelude.sql"),
+}
 
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if text.startswith(_PRELUDE_MARK):
-        prelude = (SQL_DIR / "_regions_prelude.sql").read_text()
-        return prelude + "\n" + text[len(_PRELUDE_MARK):].lstrip("\n")
+    for mark, files in _PRELUDES.items():
+        if text.startswith(mark):
+            head = "\n".join((SQL_DIR / f).read_text() for f in files)
+            return head + "\n" + text[len(mark):].lstrip("\n")
     return text
 
 

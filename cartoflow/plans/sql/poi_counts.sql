@@ -1,14 +1,2 @@
--- prelude: regions
-, vocab AS (
-  SELECT ['hospital', 'pharmacy', 'hotel', 'hostel', 'bar', 'cafe', 'pub', 'nightclub',
-          'restaurant', 'parking'] AS words
-), classified AS (
-  SELECT p.rid, list_filter([t.value FOR t IN p.tags], lambda x: list_contains(words, x))[1] AS condition
-  FROM pts p, vocab
-), winners AS (
-  SELECT rid, max(region_id) AS region_id FROM region_in GROUP BY rid
-)
-SELECT n.country, c.condition, count(*)::BIGINT AS n_points
-FROM winners w JOIN classified c USING (rid) JOIN region_names n USING (region_id)
-WHERE c.condition IS NOT NULL
-GROUP BY ALL
+-- prelude: store
+SELECT country, condition, count(*)::BIGINT AS n_points FROM store GROUP BY ALL

@@ -1,21 +1,43 @@
-"""Multiset comparison of Spark results with reference rows."""
+"""Multiset comparison of Spark results with reference rows.
 
+Rows are put in a canonical order (floats rounded coarsely only for
+sorting) and then compared pairwise, floats within a relative 1e-9, so
+sums taken in a different order still agree.
+"""
+
+import datetime as dt
 import math
 from collections import Counter
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def as_multiset(rows, digits=9):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _sort_key(v):
+    if isinstance(v, float):
+        return (1, "nan" if math.isnan(v) else f"{round(v, 5):.5f}")
+    if isinstance(v, tuple):
+        return (2, tuple(_sort_key(x) for x in v))
+    if v is None:
+        return (0, "")
+    return (3, repr(v))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df, columns=None):
@@ -23,11 +45,13 @@ def spark_rows(df, columns=None):
     return [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
 
 
-def assert_same_multiset(got, want, digits=9, show=10):
-    a, b = as_multiset(got, digits), as_multiset(want, digits)
-    if a != b:
-        extra = list((a - b).items())[:show]
-        missing = list((b - a).items())[:show]
-        raise AssertionError(f"rows differ: {sum((a - b).values())} extra, "
-                             f"{sum((b - a).values())} missing\nextra: {extra}\n"
-                             f"missing: {missing}")
+def assert_same_multiset(got, want, show=10):
+    a = sorted((_norm(tuple(r)) for r in got), key=_sort_key)
+    b = sorted((_norm(tuple(r)) for r in want), key=_sort_key)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    if len(a) != len(b) or bad:
+        ca, cb = Counter(a), Counter(b)
+        raise AssertionError(f"rows differ: {len(a)} got, {len(b)} wanted\n"
+                             f"first mismatches: {bad[:show]}\n"
+                             f"extra: {list((ca - cb).items())[:show]}\n"
+                             f"missing: {list((cb - ca).items())[:show]}")
