@@ -21,8 +21,10 @@ edges are enough for:
   number, which is the signed count of edges crossing the same ray;
 * ``quantized`` - the crossing rule on the 0.01 degree integer grid.
 
-``segment_ray`` casts a diagonal ray to a corner beyond the ring's box and
-needs whole rings; its index lists whole region geometry per coarse band.
+``segment_ray`` casts a diagonal ray to a corner beyond the ring's box, so
+its edges are not band-local; its index lists whole region geometry per
+coarse band, with each ring's edges bucketed by their angle as seen from
+that corner, so a point tests only the edges in its own direction.
 
 A region contains a point when one of its parts does; a part contains it
 when its shell (ring 0) does and none of its holes does. Repeated point
@@ -43,7 +45,7 @@ METHODS = ("crossing", "angle_sum", "segment_ray", "quantized")
 RING_MODES = ("holes", "legacy")
 
 DEFAULT_BAND_DEG = 0.1
-DEFAULT_SEGMENT_BAND_DEG = 1.0
+DEFAULT_SEGMENT_BAND_DEG = 5.0
 # Largest index, in estimated bytes, that is broadcast to every executor.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -160,32 +162,79 @@ def _band_index(geo: DataFrame, method: str, band_deg: float,
     return RegionIndex(table.select(_BAND, _CANDS), method, h, scale, broadcast, est)
 
 
+_SEG_EDGE = "struct<x1:double,y1:double,x2:double,y2:double,xhi:double,yhi:double>"
+# Average number of edges per angular bucket of a ring.
+EDGES_PER_BUCKET = 4
+_ANGLE_PAD = 1e-9
+
+
 def _segment_index(geo: DataFrame, band_deg: float, max_broadcast_bytes: int) -> RegionIndex:
-    def ring_struct(ring_pos, ring):
-        box = G.ring_box(ring)
-        edges = F.transform(G.ring_edges(ring), lambda e: F.struct(
-            e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"),
-            F.greatest(e["x1"], e["x2"]).alias("xhi"), F.greatest(e["y1"], e["y2"]).alias("yhi")))
-        return F.struct(
-            ring_pos.alias("ring"),
-            box["min_lon"].alias("xmin"), box["max_lon"].alias("xmax"),
-            box["min_lat"].alias("ymin"), box["max_lat"].alias("ymax"),
-            ring.alias("verts"), edges.alias("edges"))
-
-    parts = F.transform(
-        F.col("parts"),
-        lambda part: F.transform(part, lambda ring, i: ring_struct(i, G.close_ring(ring))))
-    regions = geo.select("region_id", "country", "priority", parts.alias("parts"))
-    shells = F.transform(F.col("parts"), lambda p: F.element_at(p, 1))
-    regions = regions.select(
-        "*",
-        F.array_min(F.transform(shells, lambda s: s["ymin"])).alias("ymin"),
-        F.array_max(F.transform(shells, lambda s: s["ymax"])).alias("ymax"),
-        F.array_min(F.transform(shells, lambda s: s["xmin"])).alias("xmin"),
-        F.array_max(F.transform(shells, lambda s: s["xmax"])).alias("xmax"),
-        F.aggregate(F.col("parts"), F.lit(0).cast("long"), lambda acc, p: acc + F.aggregate(
-            p, F.lit(0).cast("long"), lambda a2, r: a2 + F.size(r["edges"]))).alias("n_edges"))
-    banded = regions.where(F.col("ymin").isNotNull()).withColumn(
+    """Whole-ring index for the diagonal-ray rule.
+
+    The ray of every point in a ring's box ends at the same far corner
+    ``T = (max_x + 1, max_y + 1)``, and the whole ring lies below and left
+    of ``T``. An edge that meets the segment from a point ``P`` to ``T``
+    covers, seen from ``T``, the direction of ``P``. So each ring's edges
+    are bucketed by the angle range they cover as seen from ``T`` (padded
+    for rounding), and a point tests only the edges of its own angle's
+    bucket, with the exact intersection rule.
+    """
+    keys = ["region_id", "country", "priority"]
+    parts = geo.select(*keys, F.posexplode("parts").alias("part", "rings"))
+    rings = parts.select(*keys, "part", F.posexplode("rings").alias("ring", "v0"))
+    rings = rings.select(*keys, "part", "ring", G.close_ring(F.col("v0")).alias("verts"))
+    box = G.ring_box(F.col("verts"))
+    rings = rings.select("*", box["min_lon"].alias("xmin"), box["max_lon"].alias("xmax"),
+                         box["min_lat"].alias("ymin"), box["max_lat"].alias("ymax"))
+    tx, ty = F.col("xmax") + 1, F.col("ymax") + 1
+    rings = rings.withColumn("th", F.transform("verts", lambda v: F.atan2(ty - v[1], tx - v[0])))
+    n_edges = F.size("verts") - 1
+    rings = (rings.where(n_edges >= 1)
+             .withColumn("tmin", F.array_min("th"))
+             .withColumn("k", F.greatest(F.lit(1), F.ceil(n_edges / EDGES_PER_BUCKET)).cast("int")))
+    rings = rings.withColumn("tw", F.when(F.array_max("th") > F.col("tmin"),
+                                          (F.array_max("th") - F.col("tmin")) / F.col("k"))
+                             .otherwise(F.lit(1.0)))
+    n = F.size("verts")
+    zipped = F.arrays_zip(G.ring_edges(F.col("verts")).alias("e"),
+                          F.slice("th", 1, n - 1).alias("ta"), F.slice("th", 2, n - 1).alias("tb"))
+    ring_keys = [*keys, "part", "ring", "xmin", "xmax", "ymin", "ymax", "tmin", "tw", "k"]
+    edges = rings.select(*ring_keys, F.explode(zipped).alias("z"))
+
+    def bucket(theta):
+        b = F.floor((theta - F.col("tmin")) / F.col("tw"))
+        return F.least(F.greatest(b, F.lit(0)), F.col("k") - 1)
+
+    z = F.col("z")
+    lo = F.least(z["ta"], z["tb"]) - _ANGLE_PAD
+    hi = F.greatest(z["ta"], z["tb"]) + _ANGLE_PAD
+    e = z["e"]
+    edge = F.struct(e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"),
+                    e["y2"].alias("y2"), F.greatest(e["x1"], e["x2"]).alias("xhi"),
+                    F.greatest(e["y1"], e["y2"]).alias("yhi"))
+    edges = edges.select(*ring_keys, edge.alias("edge"),
+                         F.explode(F.sequence(bucket(lo), bucket(hi))).alias("bucket"))
+    per_bucket = edges.groupBy(*ring_keys, "bucket").agg(F.collect_list("edge").alias("edges"))
+    per_ring = per_bucket.groupBy(*ring_keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "edges"))).alias("bm"),
+        F.sum(F.size("edges")).alias("n_edges"))
+    empty = F.array().cast(f"array<{_SEG_EDGE}>")
+    dense = F.transform(F.sequence(F.lit(0), F.col("k") - 1),
+                        lambda b: F.coalesce(F.element_at(F.col("bm"), b.cast("long")), empty))
+    ring_struct = F.struct("ring", "xmin", "xmax", "ymin", "ymax", "tmin", "tw", "k",
+                           dense.alias("buckets"))
+    per_part = per_ring.groupBy(*keys, "part").agg(
+        F.sort_array(F.collect_list(ring_struct)).alias("rings"),
+        F.sum("n_edges").alias("n_edges"))
+    # Parts without a shell (ring 0) cannot contain anything.
+    per_part = per_part.where(F.element_at("rings", 1)["ring"] == 0)
+    shell = F.element_at("rings", 1)
+    regions = per_part.groupBy(*keys).agg(
+        F.collect_list("rings").alias("parts"),
+        F.min(shell["xmin"]).alias("xmin"), F.max(shell["xmax"]).alias("xmax"),
+        F.min(shell["ymin"]).alias("ymin"), F.max(shell["ymax"]).alias("ymax"),
+        F.sum("n_edges").alias("n_edges"))
+    banded = regions.withColumn(
         _BAND, F.explode(F.sequence(F.floor(F.col("ymin") / band_deg),
                                     F.floor(F.col("ymax") / band_deg))))
     table = banded.groupBy(_BAND).agg(
@@ -244,10 +293,17 @@ def _segment_ring_contains(ring: Column, x: Column, y: Column) -> Column:
     ty = ring["ymax"] + 1
     in_box = ((x >= ring["xmin"]) & (x <= ring["xmax"])
               & (y >= ring["ymin"]) & (y <= ring["ymax"]))
-    on_vertex = F.exists(ring["verts"], lambda v: (v[0] == x) & (v[1] == y))
+    theta = F.atan2(ty - y, tx - x)
+    b = F.least(F.greatest(F.floor((theta - ring["tmin"]) / ring["tw"]), F.lit(0)),
+                ring["k"] - 1)
+    edges = F.element_at(ring["buckets"], (b + 1).cast("int"))
+    # A vertex equal to the point has the point's angle, so the edges that
+    # end at it are in the point's bucket.
+    on_vertex = F.exists(edges, lambda e: ((e["x1"] == x) & (e["y1"] == y))
+                         | ((e["x2"] == x) & (e["y2"] == y)))
     # The segment from the point to the far corner stays right of and above
     # the point, so edges wholly left of or below it cannot meet it.
-    hits = F.size(F.filter(ring["edges"], lambda e: (e["xhi"] >= x) & (e["yhi"] >= y)
+    hits = F.size(F.filter(edges, lambda e: (e["xhi"] >= x) & (e["yhi"] >= y)
                            & _segments_meet(e, x, y, tx, ty)))
     return in_box & (on_vertex | (hits % 2 == 1))
 
@@ -279,8 +335,22 @@ def _point_coords(index: RegionIndex, x: str, y: str) -> tuple[Column, Column]:
     return F.col(x), F.col(y)
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions.
+
+    Ring tests cost far more than the scan, so an input read as one or two
+    splits (a single small file) is repartitioned round-robin; inputs that
+    already have a task per core or more are left as they are.
+    """
+    want = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < want:
+        return points.repartition(want)
+    return points
+
+
 def _with_candidates(points: DataFrame, index: RegionIndex, x: str, y: str,
                      keep_unmatched: bool) -> tuple[DataFrame, Column, Column]:
+    points = spread(points)
     px, py = _point_coords(index, x, y)
     key = F.when(G.is_keyable(F.col(x)) & G.is_keyable(F.col(y)),
                  F.floor(py / index.band))
