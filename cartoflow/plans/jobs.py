@@ -254,10 +254,17 @@ def bbox_candidates(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ store
 
 def build_poi_store(spark: SparkSession, d: str) -> DataFrame:
-    """The whole batch job; returns the written store read back."""
+    """The whole batch job; returns the written store read back.
+
+    The store it writes also serves the later lookups and summaries of the
+    session over the same folder.
+    """
     out = new_work_path(spark, "poi-store")
-    return PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
-                              table_path(d, "country_info"), out)
+    store = PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
+                               table_path(d, "country_info"), out)
+    with _LOCK:
+        _STORE_CACHE.setdefault((id(spark), d, "holes"), out)
+    return store
 
 
 def build_poi_store_legacy(spark: SparkSession, d: str) -> DataFrame:

@@ -4,8 +4,12 @@ Each ``sql/<job>.sql`` file computes what the job of the same name returns,
 over tables registered as views under their own names, in a flat and
 index-free way (ring edges joined to every point), so that it shares none
 of the band index logic. A file that starts with ``-- prelude: regions``
-continues the shared common table expressions of ``_regions_prelude.sql``;
-``-- prelude: store`` adds the point-store rows of ``_store_prelude.sql``.
+continues the shared common table expressions: region edges, numbered valid
+node rows (``pts``) and their crossing-rule containment (``region_in``).
+``-- prelude: extracts`` numbers the extract rows instead,
+``-- prelude: store`` adds the point-store rows of ``_store_prelude.sql`` and
+``-- prelude: merged store`` builds them from nodes merged with the change
+feed.
 """
 
 from __future__ import annotations
@@ -14,15 +18,19 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 _PRELUDES = {
-    "-- prelude: regions": ("_regions_prelude.sql",),
-    "-- prelude: store": ("_regions_prelude.sql", "_store_prelude.sql"),
+    "-- prelude: regions": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql"),
+    "-- prelude: extracts": ("_regions_prelude.sql", "_points_extracts.sql", "_crossing.sql"),
+    "-- prelude: store": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
+                          "_store_prelude.sql"),
+    "-- prelude: merged store": ("_regions_prelude.sql", "_points_merged.sql", "_crossing.sql",
+                                 "_store_prelude.sql"),
 }
 
 
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     for mark, files in _PRELUDES.items():
-        if text.startswith(mark):
+        if text.startswith(mark + "\n"):
             head = "\n".join((SQL_DIR / f).read_text() for f in files)
             return head + "\n" + text[len(mark):].lstrip("\n")
     return text

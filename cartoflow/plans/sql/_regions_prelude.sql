@@ -1,4 +1,4 @@
--- Shared prelude: allow-listed regions as flat ring edges, and valid node rows.
+-- Allow-listed regions as flat, closed ring edges.
 WITH named AS (
   SELECT s.geonameid AS region_id, lower(c.country) AS country, s.geojson
   FROM shapes s JOIN country_info c ON s.geonameid = c.geonameid
@@ -32,24 +32,4 @@ WITH named AS (
 ), edges AS (
   SELECT region_id, part, ring, v[i][1] AS x1, v[i][2] AS y1, v[i + 1][1] AS x2, v[i + 1][2] AS y2
   FROM (SELECT region_id, part, ring, v, unnest(range(1, len(v))) AS i FROM closed)
-), pts AS MATERIALIZED (
-  SELECT row_number() OVER () AS rid, id, latitude, longitude, tags
-  FROM osm_nodes
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND len(tags) > 0
-    AND isfinite(latitude) AND isfinite(longitude)
-), crossings AS (
-  SELECT p.rid, e.region_id, e.part, e.ring, count(*) AS n
-  FROM pts p JOIN edges e
-    ON p.latitude >= least(e.y1, e.y2) AND p.latitude < greatest(e.y1, e.y2)
-  WHERE p.longitude < (e.x2 - e.x1) * (p.latitude - e.y1) / (e.y2 - e.y1) + e.x1
-  GROUP BY ALL
-), ring_in AS (
-  SELECT rid, region_id, part, ring FROM crossings WHERE n % 2 = 1
-), part_in AS (
-  SELECT s.rid, s.region_id, s.part FROM ring_in s
-  WHERE s.ring = 1 AND NOT EXISTS (
-    SELECT 1 FROM ring_in h
-    WHERE h.rid = s.rid AND h.region_id = s.region_id AND h.part = s.part AND h.ring > 1)
-), region_in AS (
-  SELECT DISTINCT rid, region_id FROM part_in
 )

@@ -7,7 +7,6 @@ sums taken in a different order still agree.
 
 import datetime as dt
 import math
-from collections import Counter
 
 
 def _norm(v):
@@ -45,13 +44,34 @@ def spark_rows(df, columns=None):
     return [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
 
 
+def _exact_part(row):
+    return tuple(_sort_key(v) if not isinstance(v, float) else None for v in row)
+
+
+def _greedy_match(a, b):
+    """Rows of ``a`` and ``b`` paired within tolerance; returns leftovers."""
+    groups = {}
+    for r in b:
+        groups.setdefault(_exact_part(r), []).append(r)
+    left = []
+    for r in a:
+        pool = groups.get(_exact_part(r), [])
+        for i, cand in enumerate(pool):
+            if _close(r, cand):
+                pool.pop(i)
+                break
+        else:
+            left.append(r)
+    rest = [r for pool in groups.values() for r in pool]
+    return left, rest
+
+
 def assert_same_multiset(got, want, show=10):
     a = sorted((_norm(tuple(r)) for r in got), key=_sort_key)
     b = sorted((_norm(tuple(r)) for r in want), key=_sort_key)
-    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
-    if len(a) != len(b) or bad:
-        ca, cb = Counter(a), Counter(b)
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return
+    extra, missing = _greedy_match(a, b)
+    if extra or missing or len(a) != len(b):
         raise AssertionError(f"rows differ: {len(a)} got, {len(b)} wanted\n"
-                             f"first mismatches: {bad[:show]}\n"
-                             f"extra: {list((ca - cb).items())[:show]}\n"
-                             f"missing: {list((cb - ca).items())[:show]}")
+                             f"extra: {extra[:show]}\nmissing: {missing[:show]}")
