@@ -9,7 +9,8 @@ node rows (``pts``) and their crossing-rule containment (``region_in``).
 ``-- prelude: extracts`` numbers the extract rows instead,
 ``-- prelude: store`` adds the point-store rows of ``_store_prelude.sql`` and
 ``-- prelude: merged store`` builds them from nodes merged with the change
-feed.
+feed; the ``legacy`` preludes add angle-sum containment over legacy
+polygons (``legacy_in``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ _PRELUDES = {
                           "_store_prelude.sql"),
     "-- prelude: merged store": ("_regions_prelude.sql", "_points_merged.sql", "_crossing.sql",
                                  "_store_prelude.sql"),
+    "-- prelude: legacy": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
+                           "_legacy.sql"),
+    "-- prelude: legacy store": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
+                                 "_store_prelude.sql", "_legacy.sql"),
 }
 
 
