@@ -145,7 +145,12 @@ def boundary_validation(shapes: DataFrame, country_info: DataFrame) -> DataFrame
     same sign as its shell's) and no_country_info.
     """
     known = country_info.select("geonameid", F.lit(True).alias("_known")).distinct()
-    parsed = parse_boundaries(shapes).join(F.broadcast(known), "geonameid", "left")
+    parsed = shapes.select(
+        "geonameid", "geojson",
+        F.inline(F.array(F.struct(
+            G.geom_type(F.col("geojson")).alias("geom_type"),
+            G.geojson_parts(F.col("geojson")).alias("coordinates"))))
+    ).join(F.broadcast(known), "geonameid", "left")
     parts = F.coalesce(F.col("coordinates"), F.array().cast(G.MULTIPOLYGON))
     rings = F.flatten(parts)
 
@@ -164,10 +169,11 @@ def boundary_validation(shapes: DataFrame, country_info: DataFrame) -> DataFrame
                         * F.signum(shell_area) > 0)
 
     same_winding = F.exists(parts, lambda p: (F.size(p) > 1) & part_same_winding(p))
+    malformed = F.get_json_object(F.col("geojson"), "$").isNull()
     checks = [
-        ("malformed_json", F.col("geom_type").isNull()),
-        ("unsupported_type", F.col("geom_type").isNotNull()
-         & ~F.col("geom_type").isin("Polygon", "MultiPolygon")),
+        ("malformed_json", malformed),
+        ("unsupported_type", ~malformed & ~F.coalesce(
+            F.col("geom_type").isin("Polygon", "MultiPolygon"), F.lit(False))),
         ("unclosed_ring", unclosed),
         ("short_ring", short),
         ("repeated_vertex", repeated),

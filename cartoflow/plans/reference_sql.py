@@ -10,7 +10,8 @@ node rows (``pts``) and their crossing-rule containment (``region_in``).
 ``-- prelude: store`` adds the point-store rows of ``_store_prelude.sql`` and
 ``-- prelude: merged store`` builds them from nodes merged with the change
 feed; the ``legacy`` preludes add angle-sum containment over legacy
-polygons (``legacy_in``).
+polygons (``legacy_in``) and the ``methods`` preludes all four rules
+(``m_in``).
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ _PRELUDES = {
                           "_store_prelude.sql"),
     "-- prelude: merged store": ("_regions_prelude.sql", "_points_merged.sql", "_crossing.sql",
                                  "_store_prelude.sql"),
+    "-- prelude: feed store": ("_regions_prelude.sql", "_points_feed.sql", "_crossing.sql",
+                               "_store_prelude.sql"),
+    "-- prelude: methods": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
+                            "_methods.sql"),
+    "-- prelude: extract methods": ("_regions_prelude.sql", "_points_extracts.sql",
+                                    "_crossing.sql", "_methods.sql"),
     "-- prelude: legacy": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
                            "_legacy.sql"),
     "-- prelude: legacy store": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
