@@ -46,16 +46,18 @@ def region_index(shapes: DataFrame, country_info: DataFrame,
 
 
 def poi_rows(nodes: DataFrame, index: SP.RegionIndex,
-             categories: Sequence[str] = DEFAULT_CATEGORIES) -> DataFrame:
+             categories: Sequence[str] = DEFAULT_CATEGORIES,
+             keep_id: bool = False) -> DataFrame:
     """Store rows ``latitude, longitude, country, condition`` of a node table.
 
     Valid nodes with a category and a containing region; the highest
-    priority region wins; repeated rows stay repeated.
+    priority region wins; repeated rows stay repeated. ``keep_id`` adds the
+    node ``id`` in front, for state that is maintained per node.
     """
-    classified = N.classify(N.valid_nodes(nodes.select("latitude", "longitude", "tags")),
-                            categories).select("latitude", "longitude", "condition")
+    cols = (["id"] if keep_id else []) + ["latitude", "longitude", "tags"]
+    classified = N.classify(N.valid_nodes(nodes.select(*cols)), categories).drop("tags")
     assigned = SP.assign_region(classified, index)
-    return assigned.select(*ST.STORE_COLUMNS)
+    return assigned.select(*(["id"] if keep_id else []), *ST.STORE_COLUMNS)
 
 
 def build_poi_store(spark: SparkSession, nodes_path: str, shapes_path: str,

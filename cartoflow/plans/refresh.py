@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartoflow.operators import changes as CH
 from cartoflow.plans import pipeline as PL
 from cartoflow.plans import store as ST
+from cartoflow.session import new_work_path
 from cartoflow.sources import readers as RD
 
 _MASK = (1 << 31) - 1
@@ -47,13 +48,20 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def refresh_store(spark: SparkSession, new_rows: DataFrame, root: str) -> DataFrame:
+def refresh_store(spark: SparkSession, new_rows: DataFrame, root: str,
+                  staging: str | None = None) -> DataFrame:
     """Make the store at ``root`` hold exactly ``new_rows``, partition by partition.
 
+    ``new_rows`` is read twice (fingerprints, then the rewrite); when it is
+    costly to compute, pass a ``staging`` folder in the shared work area and
+    it is written there once, partitioned like the store, and read back.
     Returns the changed partitions (``country, condition, emptied``). The
     list of changed partitions is collected to the driver: it has at most one
     row per selection, a number fixed by the country and category lists.
     """
+    if staging is not None:
+        ST.write_store(new_rows, staging)
+        new_rows = RD.read_store(spark, staging)
     old = RD.read_store(spark, root)
     changed = changed_partitions(old, new_rows).cache()
     keys = changed.collect()
@@ -90,5 +98,6 @@ def refresh_poi_store(spark: SparkSession, snapshot: DataFrame, changes: DataFra
     rewritten. Returns the whole refreshed store.
     """
     merged = CH.apply_changes(snapshot, changes)
-    refresh_store(spark, PL.poi_rows(merged, index, config.categories), root)
+    refresh_store(spark, PL.poi_rows(merged, index, config.categories), root,
+                  staging=new_work_path(spark, "refresh-staging"))
     return RD.read_store(spark, root)
