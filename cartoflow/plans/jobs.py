@@ -76,9 +76,13 @@ _STORE_CACHE: dict = {}
 _LOCK = threading.Lock()
 
 
+def _session_key(spark):
+    return (spark.sparkContext.applicationId, id(spark))
+
+
 def _index(spark, d, method="crossing", rings="holes") -> SP.RegionIndex:
     """The region index of a folder, built once per session and method."""
-    key = (id(spark), d, method, rings)
+    key = (_session_key(spark), d, method, rings)
     with _LOCK:
         if key not in _INDEX_CACHE:
             _INDEX_CACHE[key] = SP.build_index(_regions(spark, d, rings == "legacy"),
@@ -92,7 +96,7 @@ def _store_root(spark, d, rings="holes") -> str:
     The store is the job's materialised view: later lookups and summaries
     in the same session read it instead of recomputing the spatial join.
     """
-    key = (id(spark), d, rings)
+    key = (_session_key(spark), d, rings)
     with _LOCK:
         if key not in _STORE_CACHE:
             out = new_work_path(spark, "poi-store")
@@ -263,7 +267,7 @@ def build_poi_store(spark: SparkSession, d: str) -> DataFrame:
     store = PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
                                table_path(d, "country_info"), out)
     with _LOCK:
-        _STORE_CACHE.setdefault((id(spark), d, "holes"), out)
+        _STORE_CACHE.setdefault((_session_key(spark), d, "holes"), out)
     return store
 
 

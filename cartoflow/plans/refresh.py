@@ -22,6 +22,7 @@ from cartoflow.plans import pipeline as PL
 from cartoflow.plans import store as ST
 from cartoflow.session import new_work_path
 from cartoflow.sources import readers as RD
+from cartoflow.sources.schemas import POI_STORE
 
 _MASK = (1 << 31) - 1
 
@@ -54,14 +55,14 @@ def refresh_store(spark: SparkSession, new_rows: DataFrame, root: str,
 
     ``new_rows`` is read twice (fingerprints, then the rewrite); when it is
     costly to compute, pass a ``staging`` folder in the shared work area and
-    it is written there once, partitioned like the store, and read back.
+    it is written there once and read back.
     Returns the changed partitions (``country, condition, emptied``). The
     list of changed partitions is collected to the driver: it has at most one
     row per selection, a number fixed by the country and category lists.
     """
     if staging is not None:
-        ST.write_store(new_rows, staging)
-        new_rows = RD.read_store(spark, staging)
+        new_rows.select(*ST.STORE_COLUMNS).write.mode("overwrite").parquet(staging)
+        new_rows = spark.read.schema(POI_STORE).parquet(staging)
     old = RD.read_store(spark, root)
     changed = changed_partitions(old, new_rows).cache()
     keys = changed.collect()
