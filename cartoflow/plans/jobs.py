@@ -299,6 +299,15 @@ def poi_json_export(spark: SparkSession, d: str) -> DataFrame:
                              "points string").json(out)
 
 
+def poi_json_export_chunked(spark: SparkSession, d: str) -> DataFrame:
+    """Each selection as ordered JSON chunks of bounded size; also written."""
+    export = ST.export_json_chunks(_store(spark, d))
+    out = new_work_path(spark, "poi-json-chunks")
+    ST.write_json_export(export, out)
+    return spark.read.schema("country string, condition string, chunk int, n_points bigint, "
+                             "points string").json(out)
+
+
 def poi_counts(spark: SparkSession, d: str) -> DataFrame:
     return SU.poi_counts(_store(spark, d))
 

@@ -7,7 +7,7 @@ directory a lookup needs instead of building a path from raw input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartoflow.sources.readers import read_store
@@ -60,3 +60,28 @@ def export_json(store: DataFrame) -> DataFrame:
 def write_json_export(export: DataFrame, out: str) -> None:
     """Write one JSON record per selection."""
     export.write.mode("overwrite").json(out)
+
+
+def export_json_chunks(store: DataFrame, max_points: int = 50_000) -> DataFrame:
+    """Each selection as ordered JSON lists of at most ``max_points`` points.
+
+    ``country, condition, chunk, n_points, points``: concatenating the
+    chunks of a selection in ``chunk`` order gives its full sorted list. The
+    rows are range-partitioned on (country, condition, latitude, longitude)
+    and sorted within each partition, so a large selection is spread over
+    many tasks and no value or task ever holds more than its chunk; chunk
+    boundaries follow each partition's own row positions.
+    """
+    keys = ["country", "condition", "latitude", "longitude"]
+    ranged = store.select(*STORE_COLUMNS).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    pid = F.spark_partition_id()
+    # Row position inside the sorted partition (the id's low 33 bits).
+    pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    tagged = ranged.select(*STORE_COLUMNS, pid.alias("_pid"),
+                           F.floor(pos / max_points).alias("_piece"))
+    pieces = tagged.groupBy("country", "condition", "_pid", "_piece").agg(
+        F.count(F.lit(1)).alias("n_points"), points_json().alias("points"))
+    order = Window.partitionBy("country", "condition").orderBy("_pid", "_piece")
+    return pieces.select("country", "condition",
+                         (F.row_number().over(order) - 1).cast("int").alias("chunk"),
+                         "n_points", "points")
