@@ -170,14 +170,16 @@ def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
             results.append(ranked.select("request_id", "rank", "p_lat", "p_lon", "country",
                                          "distance_m"))
             break
+        # Settled: k candidates, the k-th nearer than anything outside the block.
+        per_request = Window.partitionBy("request_id")
         guard = _guard_m(F.col("r_lat"), F.col("r_lon"), size, F.col("_cy0"), F.col("_cx0"))
-        kth = ranked.where(F.col("rank") == k).select(
-            "request_id", (F.col("distance_m") < guard).alias("_settled"))
-        settled = kth.where("_settled").select("request_id")
-        level_rows = cut(ranked.join(settled, "request_id", "left_semi").select(
-            "request_id", "rank", "p_lat", "p_lon", "country", "distance_m"))
-        results.append(level_rows)
-        pending = cut(pending.join(settled, "request_id", "left_anti"))
+        settled = ((F.count(F.lit(1)).over(per_request) == k)
+                   & (F.max("distance_m").over(per_request) < guard))
+        level = cut(ranked.select("request_id", "rank", "p_lat", "p_lon", "country",
+                                  "distance_m", settled.alias("_settled")))
+        results.append(level.where("_settled").drop("_settled"))
+        done = level.where("_settled").select("request_id").distinct()
+        pending = cut(pending.join(done, "request_id", "left_anti"))
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)
