@@ -15,16 +15,25 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.functions import tags as TG
 from cartoflow.functions import geometry as G
+from cartoflow.functions import tags as TG
+from cartoflow.operators import analysis as AN
+from cartoflow.operators import changes as CH
+from cartoflow.operators import feed as FD
+from cartoflow.operators import grid as GR
+from cartoflow.operators import nearby as NB
 from cartoflow.operators import nodes as N
 from cartoflow.operators import regions as R
+from cartoflow.operators import requests as RQ
 from cartoflow.operators import spatial as SP
 from cartoflow.operators import summary as SU
 from cartoflow.plans import pipeline as PL
+from cartoflow.plans import refresh as RF
 from cartoflow.plans import store as ST
-from cartoflow.session import new_work_path, table_path
+from cartoflow.session import ensure_checkpoint_dir, new_work_path, table_path
 from cartoflow.sources import readers as RD
+from cartoflow.streaming import changes as SC
+from cartoflow.streaming import selections as SS
 
 # Countries and categories used by the lookup examples.
 LOOKUP_EXAMPLES = (("germany", "pub"), ("bosnia and herzegovina", "cafe"))
@@ -359,34 +368,30 @@ def points_outside(spark: SparkSession, d: str, country: str = EXTRACT_EXAMPLE)
 
 
 def extract_neighbour_points(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.analysis import extract_neighbour_points as run
-    return run(_extract_points(spark, d), _index(spark, d))
+    return AN.extract_neighbour_points(_extract_points(spark, d), _index(spark, d))
 
 
 def method_coverage(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.analysis import method_coverage as run
-    return run(_extract_points(spark, d), {m: _index(spark, d, m) for m in SP.METHODS})
+    return AN.method_coverage(_extract_points(spark, d),
+                              {m: _index(spark, d, m) for m in SP.METHODS})
 
 
 def method_disagreement(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.analysis import method_disagreement as run
     pts = _finite(_valid_points(spark, d))
-    return run(pts, {m: _index(spark, d, m) for m in
+    return AN.method_disagreement(pts, {m: _index(spark, d, m) for m in
                      ("angle_sum", "crossing", "segment_ray", "quantized")})
 
 
 def legacy_holes_diff(spark: SparkSession, d: str) -> DataFrame:
     """POI rows whose country differs between legacy and default rules."""
-    from cartoflow.operators.analysis import country_diff
     pois = N.classify(N.valid_nodes(_nodes(spark, d))).select(
         "id", "latitude", "longitude", "condition")
-    return country_diff(pois, _index(spark, d), _index(spark, d, "angle_sum", "legacy"),
+    return AN.country_diff(pois, _index(spark, d), _index(spark, d, "angle_sum", "legacy"),
                         "country_default", "country_legacy")
 
 
 def region_overlap_pairs(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.analysis import region_overlap_pairs as run
-    return run(_valid_points(spark, d), _index(spark, d))
+    return AN.region_overlap_pairs(_valid_points(spark, d), _index(spark, d))
 
 
 def unassigned_pois(spark: SparkSession, d: str) -> DataFrame:
@@ -398,8 +403,7 @@ def unassigned_pois(spark: SparkSession, d: str) -> DataFrame:
 
 def assign_region_grid(spark: SparkSession, d: str) -> DataFrame:
     """Approximate region per valid node through a 0.01 degree cell lookup."""
-    from cartoflow.operators.grid import assign_region_grid as run
-    return run(_finite(_valid_points(spark, d)), _index(spark, d))
+    return GR.assign_region_grid(_finite(_valid_points(spark, d)), _index(spark, d))
 
 
 # ------------------------------------------------------------------ quality
@@ -445,40 +449,32 @@ def _nearby_requests(spark, d):
 
 
 def selection_request_validation(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.requests import selection_request_status
-    return selection_request_status(_selection_requests(spark, d), _regions(spark, d))
+    return RQ.selection_request_status(_selection_requests(spark, d), _regions(spark, d))
 
 
 def nearby_request_validation(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.requests import nearby_request_status
-    return nearby_request_status(_nearby_requests(spark, d))
+    return RQ.nearby_request_status(_nearby_requests(spark, d))
 
 
 def selection_lookup_batch(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.requests import lookup_batch
-    return lookup_batch(_selection_requests(spark, d), _store(spark, d))
+    return RQ.lookup_batch(_selection_requests(spark, d), _store(spark, d))
 
 
 def selection_responses(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.requests import selection_responses as run
-    return run(_selection_requests(spark, d), _store(spark, d))
+    return RQ.selection_responses(_selection_requests(spark, d), _store(spark, d))
 
 
 def popular_selections(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.requests import popular_selections as run
-    return run(_selection_requests(spark, d), SU.poi_counts(_store(spark, d)))
+    return RQ.popular_selections(_selection_requests(spark, d), SU.poi_counts(_store(spark, d)))
 
 
 def nearby_pois(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.nearby import nearby_pois as run
-    return run(_nearby_requests(spark, d), _store(spark, d))
+    return NB.nearby_pois(_nearby_requests(spark, d), _store(spark, d))
 
 
 def nearest_pois(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.nearby import nearest_pois as run
-    from cartoflow.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    return run(_nearby_requests(spark, d), _store(spark, d))
+    return NB.nearest_pois(_nearby_requests(spark, d), _store(spark, d))
 
 
 # ------------------------------------------------------------------ changes
@@ -488,15 +484,13 @@ def _changes(spark, d):
 
 
 def node_changes_dedup(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.changes import dedup_changes
-    return dedup_changes(_changes(spark, d))
+    return CH.dedup_changes(_changes(spark, d))
 
 
 def node_changes_validation(spark: SparkSession, d: str) -> DataFrame:
     """Failing change rows, written to a quarantine table and read back."""
-    from cartoflow.operators.changes import split_changes
     out = new_work_path(spark, "change-quarantine")
-    passing, failing = split_changes(_changes(spark, d))
+    passing, failing = CH.split_changes(_changes(spark, d))
     failing.write.mode("overwrite").parquet(out + "/quarantine")
     passing.write.mode("overwrite").parquet(out + "/passing")
     return spark.read.parquet(out + "/quarantine").select(
@@ -504,49 +498,44 @@ def node_changes_validation(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_changes(spark: SparkSession, d: str) -> DataFrame:
-    from cartoflow.operators.changes import late_changes as run
-    return run(_changes(spark, d))
+    return CH.late_changes(_changes(spark, d))
 
 
 def nodes_apply_changes(spark: SparkSession, d: str) -> DataFrame:
     """The merged node table, written as the new snapshot and read back."""
-    from cartoflow.operators.changes import apply_changes
     out = new_work_path(spark, "nodes-snapshot")
-    apply_changes(_all_nodes(spark, d), _changes(spark, d)).write.mode("overwrite").parquet(out)
+    CH.apply_changes(_all_nodes(spark, d), _changes(spark, d)).write.mode("overwrite").parquet(out)
     return RD.read_nodes(spark, out, tuple(N_COLUMNS))
 
 
 def poi_change_feed(spark: SparkSession, d: str) -> DataFrame:
     """How the change feed alters the points of interest, per node id."""
-    from cartoflow.operators.feed import poi_change_feed as run
-    return run(_all_nodes(spark, d), _changes(spark, d), _index(spark, d))
+    return FD.poi_change_feed(_all_nodes(spark, d), _changes(spark, d), _index(spark, d))
 
 
 def refresh_poi_store(spark: SparkSession, d: str) -> DataFrame:
     """Refresh a store built from the snapshot with the change feed."""
-    from cartoflow.plans.refresh import refresh_poi_store as run
     root = new_work_path(spark, "poi-store-refresh")
     PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
                        table_path(d, "country_info"), root)
-    return run(spark, _all_nodes(spark, d), _changes(spark, d), _index(spark, d), root)
+    return RF.refresh_poi_store(spark, _all_nodes(spark, d), _changes(spark, d),
+                                _index(spark, d), root)
 
 
 def refresh_poi_store_stream(spark: SparkSession, d: str) -> DataFrame:
     """Stream the change feed into node state and the store; returns the store."""
-    from cartoflow.streaming.changes import refresh_store_stream
     work = new_work_path(spark, "store-stream")
     root = f"{work}/store"
     PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
                        table_path(d, "country_info"), root)
     nodes = N.latest_versions(_all_nodes(spark, d)).select(*N_COLUMNS)
-    refresh_store_stream(spark, table_path(d, "node_changes"), nodes, _index(spark, d), root,
+    SC.refresh_store_stream(spark, table_path(d, "node_changes"), nodes, _index(spark, d), root,
                          f"{work}/state", f"{work}/checkpoint")
     return RD.read_store(spark, root)
 
 
 def change_activity_windows(spark: SparkSession, d: str) -> DataFrame:
     """Hourly edit activity counted from the change feed read as a stream."""
-    from cartoflow.streaming import changes as SC
     work = new_work_path(spark, "change-activity")
     SC.change_activity_rows(spark, table_path(d, "node_changes"), f"{work}/rows",
                             f"{work}/checkpoint")
@@ -555,7 +544,6 @@ def change_activity_windows(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_selection_answers(spark: SparkSession, d: str) -> DataFrame:
     """Selection requests answered by a stream against the point store."""
-    from cartoflow.streaming import selections as SS
     work = new_work_path(spark, "selection-stream")
     SS.answer_stream(spark, table_path(d, "selection_requests"), _store_root(spark, d),
                      f"{work}/answers", f"{work}/checkpoint")

@@ -50,10 +50,12 @@ def test_grid_assignment_differs_only_near_edges(spark, sf_dir):
 
 def test_robust_extent_ranks_within_tolerance(spark, sf_dir):
     store = jobs._store(spark, sf_dir)
-    got = {(r["country"], r["condition"]): r for r in jobs.poi_extent_robust(spark, sf_dir).collect()}
+    robust = jobs.poi_extent_robust(spark, sf_dir).collect()
+    got = {(r["country"], r["condition"]): r for r in robust}
     values = {}
     for r in store.collect():
-        values.setdefault((r["country"], r["condition"]), []).append((r["latitude"], r["longitude"]))
+        key = (r["country"], r["condition"])
+        values.setdefault(key, []).append((r["latitude"], r["longitude"]))
     assert set(got) == set(values)
     for key, pts in values.items():
         n = len(pts)
