@@ -428,7 +428,8 @@ def points_in_region(points: DataFrame, index: RegionIndex, inside: bool = True,
 
 
 def bbox_candidates(points: DataFrame, regions: DataFrame, x: str = "longitude",
-                    y: str = "latitude", band_deg: float = 1.0) -> DataFrame:
+                    y: str = "latitude", band_deg: float = 1.0,
+                    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """One row per (point row, region part) whose shell box holds the point.
 
     Edges of the box count as inside. Box rows are banded by latitude like
@@ -442,10 +443,12 @@ def bbox_candidates(points: DataFrame, regions: DataFrame, x: str = "longitude",
     banded = boxes.withColumn(_BAND, F.explode(F.sequence(
         F.floor(F.col("b")["min_lat"] / band_deg), F.floor(F.col("b")["max_lat"] / band_deg))))
     table = banded.groupBy(_BAND).agg(F.collect_list(F.struct("region_id", "part", "b"))
-                                      .alias(_CANDS))
+                                      .alias(_CANDS), F.count(F.lit(1)).alias("_n"))
+    table, broadcast, _ = _estimate_and_maybe_cache(table, F.col("_n"), max_broadcast_bytes)
+    table = table.select(_BAND, _CANDS)
     keyed = points.withColumn(_BAND, F.when(G.is_keyable(F.col(x)) & G.is_keyable(F.col(y)),
                                             F.floor(F.col(y) / band_deg)))
-    joined = keyed.join(F.broadcast(table), _BAND, "inner")
+    joined = keyed.join(F.broadcast(table) if broadcast else table, _BAND, "inner")
     px, py = F.col(x), F.col(y)
     hit = F.filter(F.col(_CANDS), lambda c: (px >= c["b"]["min_lon"]) & (px <= c["b"]["max_lon"])
                    & (py >= c["b"]["min_lat"]) & (py <= c["b"]["max_lat"]))
