@@ -123,17 +123,20 @@ def build_regions(shapes: DataFrame, country_info: DataFrame,
 
 
 def unmatched_boundaries(shapes: DataFrame, country_info: DataFrame) -> DataFrame:
-    """Rows the id join between boundaries and country names loses.
+    """Ids the join between boundaries and country names loses on either side.
 
-    ``side`` is ``shapes`` for a boundary without a country row and
-    ``country_info`` for a country row without a boundary.
+    ``geonameid, side, country``: side is ``shapes_only`` for a boundary
+    without a country row (country null) and ``country_info_only`` for a
+    country row without a boundary (its name unchanged).
     """
-    s = shapes.select("geonameid", F.lit(True).alias("_s"))
+    s = shapes.select("geonameid", F.lit(True).alias("_s")).distinct()
     c = country_info.select("geonameid", "country", F.lit(True).alias("_c"))
     both = s.join(c, "geonameid", "full_outer")
     return both.where(F.col("_s").isNull() | F.col("_c").isNull()).select(
-        F.when(F.col("_s").isNull(), F.lit("country_info")).otherwise(F.lit("shapes"))
-        .alias("side"), "geonameid", "country")
+        "geonameid",
+        F.when(F.col("_s").isNull(), F.lit("country_info_only"))
+        .otherwise(F.lit("shapes_only")).alias("side"),
+        "country")
 
 
 def boundary_validation(shapes: DataFrame, country_info: DataFrame) -> DataFrame:

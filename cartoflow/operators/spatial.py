@@ -420,7 +420,8 @@ def points_in_region(points: DataFrame, index: RegionIndex, inside: bool = True,
                      x: str = "longitude", y: str = "latitude") -> DataFrame:
     """Point rows some region of the index contains (``inside``) or none does.
 
-    The two forms partition the point rows with finite coordinates.
+    The two forms partition the point rows; rows with null or non-finite
+    coordinates are never inside.
     """
     joined, px, py = _with_candidates(points, index, x, y, keep_unmatched=True)
     hit = F.size(_matches(index, px, py)) > 0

@@ -191,13 +191,16 @@ def unmatched_boundaries(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ tags
 
 def tag_values(spark: SparkSession, d: str) -> DataFrame:
-    nodes = _nodes(spark, d, ("id", "tags"))
+    """Tag values of every node with a tag list, keys dropped, order kept."""
+    nodes = _nodes(spark, d, ("id", "tags")).where(F.col("tags").isNotNull())
     return nodes.select("id", TG.tag_values(F.col("tags")).alias("tag_values"))
 
 
 def tag_values_binary(spark: SparkSession, d: str) -> DataFrame:
+    """Tag values of the binary-tag extracts, decoded as UTF-8 strings."""
     ex = RD.read_extract_nodes(spark, table_path(d, "extract_nodes"), ("extract", "id", "tags"))
-    return ex.select("extract", "id", TG.tag_values(F.col("tags")).alias("tag_values"))
+    return ex.where(F.col("tags").isNotNull()).select(
+        "extract", "id", TG.tag_values(F.col("tags")).alias("tag_values"))
 
 
 def poi_classify(spark: SparkSession, d: str) -> DataFrame:
@@ -395,9 +398,12 @@ def region_overlap_pairs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unassigned_pois(spark: SparkSession, d: str) -> DataFrame:
-    """Points of interest with finite coordinates that no region contains."""
-    pois = _finite(N.classify(N.valid_nodes(_nodes(spark, d))).select(
-        "id", "latitude", "longitude", "condition"))
+    """Points of interest that no region contains (non-finite points included).
+
+    With the rows ``assign_region`` keeps, they partition the classified rows.
+    """
+    pois = N.classify(N.valid_nodes(_nodes(spark, d))).select(
+        "id", "latitude", "longitude", "condition")
     return SP.points_in_region(pois, _index(spark, d), inside=False)
 
 
@@ -546,5 +552,5 @@ def stream_selection_answers(spark: SparkSession, d: str) -> DataFrame:
     """Selection requests answered by a stream against the point store."""
     work = new_work_path(spark, "selection-stream")
     SS.answer_stream(spark, table_path(d, "selection_requests"), _store_root(spark, d),
-                     f"{work}/answers", f"{work}/checkpoint")
-    return SS.read_answers(spark, f"{work}/answers")
+                     f"{work}/out", f"{work}/checkpoint")
+    return SS.read_answers(spark, f"{work}/out")
