@@ -53,7 +53,7 @@ def boundary_rings(parsed: DataFrame) -> DataFrame:
 
 
 def legacy_polygons(geom_type: Column, coordinates: Column) -> Column:
-    """Plain polygons without holes, flattened as the original job did.
+    """Plain polygons without holes: the legacy, flattened ring rules.
 
     A Polygon gives one polygon whose vertices are all its rings joined end
     to end; every ring of a MultiPolygon is a polygon of its own, so its

@@ -76,8 +76,8 @@ def region_geometry(regions: DataFrame, rings: str = "holes",
     """``region_id, country, priority, parts`` with the chosen ring rules.
 
     ``rings="holes"`` keeps each part's shell and holes. ``rings="legacy"``
-    flattens the raw coordinates into plain polygons without holes, as the
-    original job did (needs the ``coordinates`` column that
+    flattens the raw coordinates into plain polygons without holes, the
+    legacy ring rules (needs the ``coordinates`` column that
     ``build_regions(..., keep_raw=True)`` keeps). Priority defaults to the
     region id: the highest wins when one region per point is chosen.
     """

@@ -28,7 +28,7 @@ class JobConfig:
 
     ``method`` and ``rings`` choose the containment rule: the default is the
     even-odd crossing rule with holes subtracted; ``angle_sum`` with
-    ``legacy`` rings reproduces stores made by the original job.
+    ``legacy`` rings reproduces stores built with flattened rings.
     """
 
     countries: Sequence[str] = R.DEFAULT_COUNTRIES
