@@ -425,23 +425,21 @@ def nodes_latest_version(spark: SparkSession, d: str) -> DataFrame:
 def nodes_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """Node rows with unusable coordinates, written to their own table.
 
-    Kept rows of both tables are written too (``kept_osm_nodes`` and
-    ``kept_extract_nodes`` beside the quarantine table); the returned rows
-    are the quarantine table read back.
+    The kept rows of each table are passed on lazily
+    (``operators.nodes.split_quarantine``) rather than copied; the returned
+    rows are the quarantine table read back.
     """
     out = new_work_path(spark, "node-quarantine")
     cols = ["id", "version", "latitude", "longitude"]
-    osm = RD.read_nodes(spark, table_path(d, "osm_nodes"), tuple(N_COLUMNS))
+    osm = RD.read_nodes(spark, table_path(d, "osm_nodes"), ("id", "version", "latitude",
+                                                            "longitude"))
     ext = RD.read_extract_nodes(spark, table_path(d, "extract_nodes"),
-                                ("extract",) + tuple(N_COLUMNS))
-    parts = []
-    for source, df in (("osm_nodes", osm), ("extract_nodes", ext)):
-        kept, bad = N.split_quarantine(df)
-        kept.write.mode("overwrite").parquet(f"{out}/kept_{source}")
-        parts.append(bad.select(F.lit(source).alias("source"), *cols, "reason"))
-    parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{out}/quarantine")
+                                ("id", "version", "latitude", "longitude"))
+    bad = [N.split_quarantine(df)[1].select(F.lit(source).alias("source"), *cols, "reason")
+           for source, df in (("osm_nodes", osm), ("extract_nodes", ext))]
+    bad[0].unionByName(bad[1]).write.mode("overwrite").parquet(out)
     return spark.read.schema("source string, id bigint, version int, latitude double, "
-                             "longitude double, reason string").parquet(f"{out}/quarantine")
+                             "longitude double, reason string").parquet(out)
 
 
 # ------------------------------------------------------------------ requests
@@ -494,13 +492,14 @@ def node_changes_dedup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def node_changes_validation(spark: SparkSession, d: str) -> DataFrame:
-    """Failing change rows, written to a quarantine table and read back."""
+    """Failing change rows, written to a quarantine table and read back.
+
+    Passing rows go on lazily (``operators.changes.split_changes``).
+    """
     out = new_work_path(spark, "change-quarantine")
-    passing, failing = CH.split_changes(_changes(spark, d))
-    failing.write.mode("overwrite").parquet(out + "/quarantine")
-    passing.write.mode("overwrite").parquet(out + "/passing")
-    return spark.read.parquet(out + "/quarantine").select(
-        "seq", "id", "version", "action", "reason")
+    _, failing = CH.split_changes(_changes(spark, d))
+    failing.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("seq", "id", "version", "action", "reason")
 
 
 def late_changes(spark: SparkSession, d: str) -> DataFrame:
