@@ -52,7 +52,9 @@ def late_changes(changes: DataFrame) -> DataFrame:
     The window is per node id and holds one row per version, so its size is
     the node's number of versions.
     """
-    arrivals = changes.groupBy("id", "version").agg(F.min("received_at").alias("arrived_at"))
+    # One exchange on id serves the per-version grouping and the window.
+    arrivals = (changes.select("id", "version", "received_at").repartition("id")
+                .groupBy("id", "version").agg(F.min("received_at").alias("arrived_at")))
     w = (Window.partitionBy("id").orderBy(F.unix_micros("arrived_at"))
          .rangeBetween(Window.unboundedPreceding, -1))
     prior = arrivals.withColumn(

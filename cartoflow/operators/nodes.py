@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartoflow.functions import geometry as G
@@ -118,8 +118,8 @@ def validation_report(nodes: DataFrame) -> DataFrame:
 
     Duplicate rows are counted per identical (id, version) group, since rows
     equal in both are copies; stale versions against the highest version
-    of the id. Both counts come from map-side partial aggregation, so hot
-    ids never gather their rows in one task.
+    of the id. Rows are hash-partitioned on id once, and both groupings
+    (per version, then per id) run on that partitioning.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     finite_both = G.is_finite(lat) & G.is_finite(lon)
@@ -136,14 +136,16 @@ def validation_report(nodes: DataFrame) -> DataFrame:
         F.coalesce(F.exists("tags", lambda t: t["value"].isNull()), F.lit(False))
         .cast("long").alias("null_tag_value"))
     flags = [d for d in NODE_DEFECTS if d not in ("duplicate_row", "stale_version")]
-    per_version = per_row.groupBy("id", "version").agg(
+    # One exchange on id serves both groupings (per version, then per id).
+    per_version = per_row.repartition("id").groupBy("id", "version").agg(
         F.count(F.lit(1)).alias("copies"), *[F.sum(d).alias(d) for d in flags])
-    w = Window.partitionBy("id")
-    per_version = per_version.withColumn("top", F.max("version").over(w))
-    totals = per_version.agg(
+    per_id = per_version.groupBy("id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"),
+        F.max(F.struct("version", "copies")).alias("top"),
+        *[F.sum(d).alias(d) for d in flags])
+    totals = per_id.agg(
         *[F.sum(d).alias(d) for d in flags],
-        F.sum(F.col("copies") - 1).alias("duplicate_row"),
-        F.sum(F.when(F.col("version") < F.col("top"), F.col("copies")).otherwise(0))
-        .alias("stale_version"))
+        F.sum(F.col("rows") - F.col("versions")).alias("duplicate_row"),
+        F.sum(F.col("rows") - F.col("top.copies")).alias("stale_version"))
     stack = ", ".join(f"'{d}', cast(coalesce({d}, 0) as bigint)" for d in NODE_DEFECTS)
     return totals.selectExpr(f"stack({len(NODE_DEFECTS)}, {stack}) as (defect, n_rows)")
