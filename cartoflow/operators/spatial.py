@@ -336,11 +336,13 @@ def _point_coords(index: RegionIndex, x: str, y: str) -> tuple[Column, Column]:
 
 
 def spread(points: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions.
+    """Spread scanned rows over all cores when the scan has fewer splits.
 
     Ring tests cost far more than the scan, so an input read as one or two
     splits (a single small file) is repartitioned round-robin; inputs that
-    already have a task per core or more are left as they are.
+    already have a task per core or more are left as they are. Use it on
+    scan-fed DataFrames only: counting the partitions of a plan that holds a
+    shuffle would run that shuffle early.
     """
     want = points.sparkSession.sparkContext.defaultParallelism
     if points.rdd.getNumPartitions() < want:
@@ -350,7 +352,6 @@ def spread(points: DataFrame) -> DataFrame:
 
 def _with_candidates(points: DataFrame, index: RegionIndex, x: str, y: str,
                      keep_unmatched: bool) -> tuple[DataFrame, Column, Column]:
-    points = spread(points)
     px, py = _point_coords(index, x, y)
     key = F.when(G.is_keyable(F.col(x)) & G.is_keyable(F.col(y)),
                  F.floor(py / index.band))

@@ -80,6 +80,12 @@ def _finite(df):
     return df.where(G.is_finite(F.col("latitude")) & G.is_finite(F.col("longitude")))
 
 
+def _pois(spark, d):
+    """Classified valid node rows, spread over the cores for ring tests."""
+    return SP.spread(N.classify(N.valid_nodes(_nodes(spark, d))).select(
+        "id", "latitude", "longitude", "condition"))
+
+
 _INDEX_CACHE: dict = {}
 _STORE_CACHE: dict = {}
 _LOCK = threading.Lock()
@@ -229,7 +235,7 @@ def category_near_misses(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ spatial
 
 def _valid_points(spark, d):
-    return N.valid_nodes(_nodes(spark, d)).select("id", "latitude", "longitude")
+    return SP.spread(N.valid_nodes(_nodes(spark, d)).select("id", "latitude", "longitude"))
 
 
 def _spatial(method):
@@ -248,8 +254,7 @@ spatial_join_quantized = _spatial("quantized")
 
 def spatial_join_all(spark: SparkSession, d: str) -> DataFrame:
     """Every (point of interest, region) match before one region is chosen."""
-    pois = N.classify(N.valid_nodes(_nodes(spark, d))).select(
-        "id", "latitude", "longitude", "condition")
+    pois = _pois(spark, d)
     return SP.spatial_join(pois, _index(spark, d))
 
 
@@ -348,7 +353,7 @@ def poi_distinct_locations_approx(spark: SparkSession, d: str) -> DataFrame:
 
 def _extract_points(spark, d, name=None):
     ex = _finite(_extracts(spark, d).select("extract", "id", "latitude", "longitude"))
-    return ex if name is None else ex.where(F.col("extract") == F.lit(name))
+    return SP.spread(ex if name is None else ex.where(F.col("extract") == F.lit(name)))
 
 
 def _country_index(spark, d, country):
@@ -387,8 +392,7 @@ def method_disagreement(spark: SparkSession, d: str) -> DataFrame:
 
 def legacy_holes_diff(spark: SparkSession, d: str) -> DataFrame:
     """POI rows whose country differs between legacy and default rules."""
-    pois = N.classify(N.valid_nodes(_nodes(spark, d))).select(
-        "id", "latitude", "longitude", "condition")
+    pois = _pois(spark, d)
     return AN.country_diff(pois, _index(spark, d), _index(spark, d, "angle_sum", "legacy"),
                         "country_default", "country_legacy")
 
@@ -402,8 +406,7 @@ def unassigned_pois(spark: SparkSession, d: str) -> DataFrame:
 
     With the rows ``assign_region`` keeps, they partition the classified rows.
     """
-    pois = N.classify(N.valid_nodes(_nodes(spark, d))).select(
-        "id", "latitude", "longitude", "condition")
+    pois = _pois(spark, d)
     return SP.points_in_region(pois, _index(spark, d), inside=False)
 
 

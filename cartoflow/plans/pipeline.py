@@ -47,15 +47,19 @@ def region_index(shapes: DataFrame, country_info: DataFrame,
 
 def poi_rows(nodes: DataFrame, index: SP.RegionIndex,
              categories: Sequence[str] = DEFAULT_CATEGORIES,
-             keep_id: bool = False) -> DataFrame:
+             keep_id: bool = False, scanned: bool = False) -> DataFrame:
     """Store rows ``latitude, longitude, country, condition`` of a node table.
 
     Valid nodes with a category and a containing region; the highest
     priority region wins; repeated rows stay repeated. ``keep_id`` adds the
-    node ``id`` in front, for state that is maintained per node.
+    node ``id`` in front, for state that is maintained per node. ``scanned``
+    says ``nodes`` comes straight from a scan, so the classified rows may be
+    spread over all cores before the ring tests (see ``spatial.spread``).
     """
     cols = (["id"] if keep_id else []) + ["latitude", "longitude", "tags"]
     classified = N.classify(N.valid_nodes(nodes.select(*cols)), categories).drop("tags")
+    if scanned:
+        classified = SP.spread(classified)
     assigned = SP.assign_region(classified, index)
     return assigned.select(*(["id"] if keep_id else []), *ST.STORE_COLUMNS)
 
@@ -74,5 +78,5 @@ def build_poi_store(spark: SparkSession, nodes_path: str, shapes_path: str,
     shapes = RD.read_shapes(spark, shapes_path, shapes_format)
     info = RD.read_country_info(spark, country_info_path, country_info_format)
     index = region_index(shapes, info, config)
-    ST.write_store(poi_rows(nodes, index, config.categories), out_path)
+    ST.write_store(poi_rows(nodes, index, config.categories, scanned=True), out_path)
     return RD.read_store(spark, out_path)
