@@ -157,22 +157,27 @@ def nodes_valid(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ boundaries
 
 def boundaries_parse(spark: SparkSession, d: str) -> DataFrame:
+    """Geometry type and part / ring / vertex coordinates of every boundary."""
     return R.parse_boundaries(_shapes(spark, d))
 
 
 def boundaries_rings(spark: SparkSession, d: str) -> DataFrame:
+    """One row per closed ring of every boundary, shell first in each part."""
     return R.boundary_rings(R.parse_boundaries(_shapes(spark, d)))
 
 
 def boundaries_rings_legacy(spark: SparkSession, d: str) -> DataFrame:
+    """Boundaries flattened into plain polygons under the legacy ring rules."""
     return R.boundary_rings_legacy(R.parse_boundaries(_shapes(spark, d)))
 
 
 def ring_bboxes(spark: SparkSession, d: str) -> DataFrame:
+    """Bounding box of every boundary ring, for cheap candidate filtering."""
     return R.ring_bboxes(R.boundary_rings(R.parse_boundaries(_shapes(spark, d))))
 
 
 def regions_table(spark: SparkSession, d: str) -> DataFrame:
+    """The named, allow-listed region table the spatial join runs on."""
     return _regions(spark, d)
 
 
@@ -187,10 +192,12 @@ def regions_allowlist_example(spark: SparkSession, d: str) -> DataFrame:
 
 
 def boundary_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Boundaries whose text or rings are defective, with every problem found."""
     return R.boundary_validation(_shapes(spark, d), _info(spark, d))
 
 
 def unmatched_boundaries(spark: SparkSession, d: str) -> DataFrame:
+    """Boundary ids and country rows that the id join loses on either side."""
     return R.unmatched_boundaries(_shapes(spark, d), _info(spark, d))
 
 
@@ -210,25 +217,30 @@ def tag_values_binary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def poi_classify(spark: SparkSession, d: str) -> DataFrame:
+    """Valid nodes with a category: the first tag value that is a category word."""
     return N.classify(N.valid_nodes(_nodes(spark, d))).select(
         "id", "latitude", "longitude", "condition")
 
 
 def poi_classify_custom(spark: SparkSession, d: str) -> DataFrame:
+    """Valid nodes classified against a caller-given category vocabulary."""
     return N.classify(N.valid_nodes(_nodes(spark, d)), CUSTOM_VOCAB).select(
         "id", "latitude", "longitude", "condition")
 
 
 def extract_classify(spark: SparkSession, d: str) -> DataFrame:
+    """Extract rows (binary tags) classified by the same category rule."""
     return N.classify(N.valid_nodes(_extracts(spark, d))).select(
         "extract", "id", "latitude", "longitude", "condition")
 
 
 def multi_category_nodes(spark: SparkSession, d: str) -> DataFrame:
+    """Valid nodes carrying two or more category words, and the one kept."""
     return N.multi_category_nodes(N.valid_nodes(_nodes(spark, d)))
 
 
 def category_near_misses(spark: SparkSession, d: str) -> DataFrame:
+    """Tag values that miss a category only by case, padding or compounding."""
     return N.category_near_misses(N.valid_nodes(_nodes(spark, d)))
 
 
@@ -269,6 +281,7 @@ def assign_region_legacy(spark: SparkSession, d: str) -> DataFrame:
 
 
 def bbox_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Valid node rows paired with every region part whose shell box holds them."""
     return SP.bbox_candidates(_valid_points(spark, d), _regions(spark, d))
 
 
@@ -326,26 +339,32 @@ def poi_json_export_chunked(spark: SparkSession, d: str) -> DataFrame:
 
 
 def poi_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Points of interest per country and category."""
     return SU.poi_counts(_store(spark, d))
 
 
 def poi_center(spark: SparkSession, d: str) -> DataFrame:
+    """Count and mean position of every country and category selection."""
     return SU.poi_center(_store(spark, d))
 
 
 def poi_extent(spark: SparkSession, d: str) -> DataFrame:
+    """Minimum and maximum latitude and longitude of every selection."""
     return SU.poi_extent(_store(spark, d))
 
 
 def selection_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Count, centre and extent of every selection in one pass."""
     return SU.selection_summary(_store(spark, d))
 
 
 def poi_extent_robust(spark: SparkSession, d: str) -> DataFrame:
+    """1st and 99th percentiles of each axis per selection, from sketches."""
     return SU.poi_extent_robust(_store(spark, d))
 
 
 def poi_distinct_locations_approx(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct locations per selection (HyperLogLog)."""
     return SU.poi_distinct_locations_approx(_store(spark, d))
 
 
@@ -376,15 +395,18 @@ def points_outside(spark: SparkSession, d: str, country: str = EXTRACT_EXAMPLE)
 
 
 def extract_neighbour_points(spark: SparkSession, d: str) -> DataFrame:
+    """Extract rows outside their own country, with the country holding them."""
     return AN.extract_neighbour_points(_extract_points(spark, d), _index(spark, d))
 
 
 def method_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Share of each extract inside its own country, per containment rule."""
     return AN.method_coverage(_extract_points(spark, d),
                               {m: _index(spark, d, m) for m in SP.METHODS})
 
 
 def method_disagreement(spark: SparkSession, d: str) -> DataFrame:
+    """Valid node rows whose winning region differs between the four rules."""
     pts = _finite(_valid_points(spark, d))
     return AN.method_disagreement(pts, {m: _index(spark, d, m) for m in
                      ("angle_sum", "crossing", "segment_ray", "quantized")})
@@ -398,6 +420,7 @@ def legacy_holes_diff(spark: SparkSession, d: str) -> DataFrame:
 
 
 def region_overlap_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Valid node rows inside both regions of each overlapping pair."""
     return AN.region_overlap_pairs(_valid_points(spark, d), _index(spark, d))
 
 
@@ -418,10 +441,12 @@ def assign_region_grid(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ quality
 
 def nodes_validation_report(spark: SparkSession, d: str) -> DataFrame:
+    """Rows carrying each of the nine node defects (always nine rows)."""
     return N.validation_report(_all_nodes(spark, d))
 
 
 def nodes_latest_version(spark: SparkSession, d: str) -> DataFrame:
+    """One row per node id: its highest version."""
     return N.latest_versions(_all_nodes(spark, d)).select(*N_COLUMNS)
 
 
@@ -456,30 +481,37 @@ def _nearby_requests(spark, d):
 
 
 def selection_request_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Each selection request classified as answerable or not, and why."""
     return RQ.selection_request_status(_selection_requests(spark, d), _regions(spark, d))
 
 
 def nearby_request_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Each near-me request classified as answerable or not, and why."""
     return RQ.nearby_request_status(_nearby_requests(spark, d))
 
 
 def selection_lookup_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Every stored point each logged selection request would return."""
     return RQ.lookup_batch(_selection_requests(spark, d), _store(spark, d))
 
 
 def selection_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Each selection request answered as a JSON list of points."""
     return RQ.selection_responses(_selection_requests(spark, d), _store(spark, d))
 
 
 def popular_selections(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most requested selections with their store size."""
     return RQ.popular_selections(_selection_requests(spark, d), SU.poi_counts(_store(spark, d)))
 
 
 def nearby_pois(spark: SparkSession, d: str) -> DataFrame:
+    """Stored points of the requested category within each request's radius."""
     return NB.nearby_pois(_nearby_requests(spark, d), _store(spark, d))
 
 
 def nearest_pois(spark: SparkSession, d: str) -> DataFrame:
+    """The five stored points of the requested category nearest each request."""
     ensure_checkpoint_dir(spark)
     return NB.nearest_pois(_nearby_requests(spark, d), _store(spark, d))
 
@@ -491,6 +523,7 @@ def _changes(spark, d):
 
 
 def node_changes_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """The change feed with replayed deliveries dropped, one row per version."""
     return CH.dedup_changes(_changes(spark, d))
 
 
@@ -506,6 +539,7 @@ def node_changes_validation(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Change rows that arrived after a newer version of the same node."""
     return CH.late_changes(_changes(spark, d))
 
 
