@@ -56,6 +56,7 @@ def main(argv=None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     def job_args(p):
+    """Parse the command line and run one command; returns the exit code."""
         p.add_argument("--shapes", required=True)
         p.add_argument("--country-info", required=True)
         p.add_argument("--shapes-format", default="parquet", choices=["parquet", "tsv"])

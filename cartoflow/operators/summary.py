@@ -15,6 +15,7 @@ KEYS = ("country", "condition")
 
 
 def poi_counts(rows: DataFrame) -> DataFrame:
+    """Number of rows in each selection."""
     return rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_points"))
 
 

@@ -40,6 +40,7 @@ class JobConfig:
 
 def region_index(shapes: DataFrame, country_info: DataFrame,
                  config: JobConfig = JobConfig()) -> SP.RegionIndex:
+    """The region index of the configured countries, rule and ring rules."""
     regions = R.build_regions(shapes, country_info, config.countries,
                               keep_raw=config.rings == "legacy")
     return SP.build_index(regions, config.method, config.rings, config.band_deg)

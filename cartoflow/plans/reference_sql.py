@@ -42,6 +42,7 @@ _PRELUDES = {
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     for mark, files in _PRELUDES.items():
+    """The full SQL text for one job, with its shared preludes."""
         if text.startswith(mark + "\n"):
             head = "\n".join((SQL_DIR / f).read_text() for f in files)
             return head + "\n" + text[len(mark):].lstrip("\n")
@@ -49,4 +50,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
