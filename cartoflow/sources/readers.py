@@ -70,10 +70,12 @@ def read_country_info(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def read_selection_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the selection request log with a declared schema."""
     return spark.read.schema(S.SELECTION_REQUESTS).parquet(path)
 
 
 def read_nearby_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the near-me request log with a declared schema."""
     return spark.read.schema(S.NEARBY_REQUESTS).parquet(path)
 
 
