@@ -50,3 +50,20 @@ def test_batch_job_reads_only_needed_node_columns(spark, sf_dir):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line and "latitude" in line]
     assert scan and all("version" not in s and "user_sid" not in s for s in scan)
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude)]" in plan
+
+
+def test_points_are_not_shuffled_when_the_scan_has_enough_splits(spark, sf_dir):
+    import tempfile
+
+    from cartoflow.plans import pipeline as PL
+    from cartoflow.sources import readers as RD
+    many = tempfile.mkdtemp(prefix="run-splits-") + "/nodes"
+    parallelism = spark.sparkContext.defaultParallelism
+    RD.read_nodes(spark, f"{sf_dir}/osm_nodes.parquet").repartition(parallelism * 2) \
+        .write.parquet(many)
+    index = jobs._index(spark, sf_dir)
+    split = _plan(PL.poi_rows(RD.read_nodes(spark, many), index, scanned=True))
+    single = _plan(PL.poi_rows(RD.read_nodes(spark, f"{sf_dir}/osm_nodes.parquet"), index,
+                               scanned=True))
+    assert "RoundRobinPartitioning" not in split
+    assert "RoundRobinPartitioning" in single
