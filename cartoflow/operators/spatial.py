@@ -50,6 +50,7 @@ DEFAULT_SEGMENT_BAND_DEG = 5.0
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _BAND = "_band"
+_CELL = "_cell"
 _CANDS = "_cands"
 _MATCHES = "_matches"
 
@@ -58,7 +59,8 @@ _MATCHES = "_matches"
 class RegionIndex:
     """A region table prepared for one containment method.
 
-    ``table`` has one row per band key (``_band``) with the candidate list
+    ``table`` has one row per band key (``_band``, plus ``_cell`` when the
+    index also splits bands into longitude cells) with the candidate list
     ``_cands``. ``scale`` converts degrees to the index's coordinate unit
     (100 for the quantized grid, 1 otherwise).
     """
@@ -69,6 +71,7 @@ class RegionIndex:
     scale: float
     broadcast: bool
     estimated_bytes: int
+    cell: float | None = None
 
 
 def region_geometry(regions: DataFrame, rings: str = "holes",
@@ -109,20 +112,29 @@ def _estimate_and_maybe_cache(table: DataFrame, edge_count: Column,
 
 def build_index(regions: DataFrame, method: str = "crossing", rings: str = "holes",
                 band_deg: float | None = None, priority: str | Column | None = None,
-                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> RegionIndex:
-    """Prepare ``regions`` (see ``build_regions``) for one containment method."""
+                max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+                cell_deg: float | None = None) -> RegionIndex:
+    """Prepare ``regions`` (see ``build_regions``) for one containment method.
+
+    ``cell_deg`` also splits each latitude band into longitude cells, for
+    boundary sets with very many small regions: a part is listed only in
+    the cells its band-local extent covers, so a point's candidate list
+    stays short (band-local edges are copied to each such cell).
+    """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}")
     geo = region_geometry(regions, rings, priority).where(F.col("parts").isNotNull())
     if method == "segment_ray":
         return _segment_index(geo, band_deg or DEFAULT_SEGMENT_BAND_DEG, max_broadcast_bytes)
-    return _band_index(geo, method, band_deg or DEFAULT_BAND_DEG, max_broadcast_bytes)
+    return _band_index(geo, method, band_deg or DEFAULT_BAND_DEG, max_broadcast_bytes,
+                       cell_deg)
 
 
 def _band_index(geo: DataFrame, method: str, band_deg: float,
-                max_broadcast_bytes: int) -> RegionIndex:
+                max_broadcast_bytes: int, cell_deg: float | None = None) -> RegionIndex:
     scale = 100.0 if method == "quantized" else 1.0
     h = band_deg * scale
+    w = cell_deg * scale if cell_deg else None
     parts = geo.select("region_id", "country", "priority",
                        F.posexplode("parts").alias("part", "rings"))
     rings = parts.select("region_id", "country", "priority", "part",
@@ -153,13 +165,18 @@ def _band_index(geo: DataFrame, method: str, band_deg: float,
     # A point inside a part has shell edges on both sides within its band,
     # so parts without shell edges in a band can be left out of it.
     per_part = per_part.where(F.col("xmin").isNotNull())
-    table = per_part.groupBy(_BAND).agg(
+    keys = [_BAND]
+    if w:
+        per_part = per_part.withColumn(_CELL, F.explode(F.sequence(
+            F.floor(F.col("xmin") / w), F.floor(F.col("xmax") / w))))
+        keys.append(_CELL)
+    table = per_part.groupBy(*keys).agg(
         F.collect_list(F.struct("region_id", "country", "priority", "xmin", "xmax", "rings"))
         .alias(_CANDS),
         F.sum("n_edges").alias("_n_edges"))
     table, broadcast, est = _estimate_and_maybe_cache(
         table, F.col("_n_edges"), max_broadcast_bytes)
-    return RegionIndex(table.select(_BAND, _CANDS), method, h, scale, broadcast, est)
+    return RegionIndex(table.select(*keys, _CANDS), method, h, scale, broadcast, est, w)
 
 
 _SEG_EDGE = "struct<x1:double,y1:double,x2:double,y2:double,xhi:double,yhi:double>"
@@ -353,11 +370,14 @@ def spread(points: DataFrame) -> DataFrame:
 def _with_candidates(points: DataFrame, index: RegionIndex, x: str, y: str,
                      keep_unmatched: bool) -> tuple[DataFrame, Column, Column]:
     px, py = _point_coords(index, x, y)
-    key = F.when(G.is_keyable(F.col(x)) & G.is_keyable(F.col(y)),
-                 F.floor(py / index.band))
-    keyed = points.withColumn(_BAND, key)
+    ok = G.is_keyable(F.col(x)) & G.is_keyable(F.col(y))
+    keyed = points.withColumn(_BAND, F.when(ok, F.floor(py / index.band)))
+    keys = [_BAND]
+    if index.cell:
+        keyed = keyed.withColumn(_CELL, F.when(ok, F.floor(px / index.cell)))
+        keys.append(_CELL)
     right = F.broadcast(index.table) if index.broadcast else index.table
-    joined = keyed.join(right, _BAND, "left" if keep_unmatched else "inner").drop(_BAND)
+    joined = keyed.join(right, keys, "left" if keep_unmatched else "inner").drop(*keys)
     return joined, px, py
 
 

@@ -43,8 +43,8 @@ def points_df(spark, pts):
                                  "id long, latitude double, longitude double")
 
 
-def matched_ids(spark, regions, pts, method, rings="holes", band_deg=None):
-    idx = SP.build_index(regions, method, rings, band_deg)
+def matched_ids(spark, regions, pts, method, rings="holes", band_deg=None, cell_deg=None):
+    idx = SP.build_index(regions, method, rings, band_deg, cell_deg=cell_deg)
     out = SP.spatial_join(points_df(spark, pts), idx)
     return sorted(r["id"] for r in out.collect())
 
@@ -112,6 +112,10 @@ def test_band_height_does_not_change_results(spark):
     assert 0 < len(base) < len(pts)
     for h in (0.013, 1.0, 7.0):
         assert matched_ids(spark, regions, pts, "crossing", band_deg=h) == base
+    for cell in (0.05, 0.7, 3.0):
+        assert matched_ids(spark, regions, pts, "crossing", cell_deg=cell) == base
+        assert matched_ids(spark, regions, pts, "quantized", cell_deg=cell) == \
+            matched_ids(spark, regions, pts, "quantized")
     # Off the boundary of a simple ring the winding rule agrees with crossing.
     assert matched_ids(spark, regions, pts, "angle_sum") == base
     rev = regions_df(spark, [(1, {"type": "Polygon", "coordinates": [ring[::-1]]})])
@@ -181,3 +185,12 @@ def test_points_inside_and_outside_partition_finite_rows(spark):
     inside = SP.points_in_region(pts, idx, True).count()
     outside = SP.points_in_region(pts, idx, False).count()
     assert (inside, outside) == (3, 1)
+
+
+def test_longitude_cells_give_the_same_matches_on_real_boundaries(spark, sf_dir):
+    from cartoflow.plans import jobs
+    from tests.helpers import assert_same_multiset, spark_rows
+    pts = jobs._valid_points(spark, sf_dir)
+    plain = SP.spatial_join(pts, SP.build_index(jobs._regions(spark, sf_dir)))
+    cells = SP.spatial_join(pts, SP.build_index(jobs._regions(spark, sf_dir), cell_deg=0.5))
+    assert_same_multiset(spark_rows(cells), spark_rows(plain))
