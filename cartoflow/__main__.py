@@ -48,7 +48,8 @@ def _config(args):
     from cartoflow.plans.pipeline import JobConfig
     return JobConfig(countries=_names(args.countries, DEFAULT_COUNTRIES),
                      categories=_names(args.categories, DEFAULT_CATEGORIES),
-                     method=args.method, rings=args.rings)
+                     method=args.method, rings=args.rings, band_deg=args.band_deg,
+                     cell_deg=args.cell_deg)
 
 
 def main(argv=None) -> int:
@@ -66,6 +67,8 @@ def main(argv=None) -> int:
         p.add_argument("--method", default="crossing",
                        choices=["crossing", "angle_sum", "segment_ray", "quantized"])
         p.add_argument("--rings", default="holes", choices=["holes", "legacy"])
+        p.add_argument("--band-deg", type=float, help="latitude band height of the index")
+        p.add_argument("--cell-deg", type=float, help="longitude cell width of the index")
 
     b = sub.add_parser("build", help="build the point store")
     b.add_argument("--nodes", required=True)

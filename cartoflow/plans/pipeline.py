@@ -29,6 +29,8 @@ class JobConfig:
     ``method`` and ``rings`` choose the containment rule: the default is the
     even-odd crossing rule with holes subtracted; ``angle_sum`` with
     ``legacy`` rings reproduces stores built with flattened rings.
+    ``band_deg`` and ``cell_deg`` size the spatial index (latitude band
+    height; optional longitude cell width for very many small regions).
     """
 
     countries: Sequence[str] = R.DEFAULT_COUNTRIES
@@ -36,6 +38,7 @@ class JobConfig:
     method: str = "crossing"
     rings: str = "holes"
     band_deg: float | None = None
+    cell_deg: float | None = None
 
 
 def region_index(shapes: DataFrame, country_info: DataFrame,
@@ -43,7 +46,8 @@ def region_index(shapes: DataFrame, country_info: DataFrame,
     """The region index of the configured countries, rule and ring rules."""
     regions = R.build_regions(shapes, country_info, config.countries,
                               keep_raw=config.rings == "legacy")
-    return SP.build_index(regions, config.method, config.rings, config.band_deg)
+    return SP.build_index(regions, config.method, config.rings, config.band_deg,
+                          cell_deg=config.cell_deg)
 
 
 def poi_rows(nodes: DataFrame, index: SP.RegionIndex,
