@@ -26,6 +26,10 @@ its edges are not band-local; its index lists whole region geometry per
 coarse band, with each ring's edges bucketed by their angle as seen from
 that corner, so a point tests only the edges in its own direction.
 
+For boundary sets with very many small regions the bands can also be split
+into longitude cells (``cell_deg``), so that each point meets only the parts
+near it.
+
 A region contains a point when one of its parts does; a part contains it
 when its shell (ring 0) does and none of its holes does. Repeated point
 rows stay repeated: nothing groups or deduplicates points.
