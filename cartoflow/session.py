@@ -33,6 +33,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def _configured_work_root(spark: SparkSession) -> str | None:
     root = spark.conf.get(WORK_DIR_CONF, None)
     if root:
@@ -46,21 +49,24 @@ def _configured_work_root(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. A local session without that setting gets a
-    fresh folder of its own, which is then recorded in the session.
+    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or
+    the session's checkpoint folder), which every executor can reach. A
+    local session without either gets a fresh folder of its own, which also
+    becomes its checkpoint folder.
     """
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
     root = _configured_work_root(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"set {WORK_DIR_CONF} to a folder shared by all executors; "
             "the job writes intermediate tables and checkpoints there")
     root = tempfile.mkdtemp(prefix="cartoflow-work-")
-    spark.conf.set(WORK_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    _LOCAL_ROOTS[app] = root
     return root
 
 

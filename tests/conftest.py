@@ -24,9 +24,8 @@ def sf_dir(data_root):
 def spark():
     s = local_session("*", shuffle_partitions=8, app_name="cartoflow-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         work = tempfile.mkdtemp(prefix="cartoflow-tests-")
-        s.conf.set("spark.checkpoint.dir", work)
         s.sparkContext.setCheckpointDir(work + "/checkpoints")
     yield s
 
