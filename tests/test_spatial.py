@@ -194,3 +194,17 @@ def test_longitude_cells_give_the_same_matches_on_real_boundaries(spark, sf_dir)
     plain = SP.spatial_join(pts, SP.build_index(jobs._regions(spark, sf_dir)))
     cells = SP.spatial_join(pts, SP.build_index(jobs._regions(spark, sf_dir), cell_deg=0.5))
     assert_same_multiset(spark_rows(cells), spark_rows(plain))
+
+
+def test_custom_priority_decides_overlaps(spark):
+    a = [[0, 0], [6, 0], [6, 6], [0, 6], [0, 0]]
+    b = [[3, 3], [9, 3], [9, 9], [3, 9], [3, 3]]
+    regions = regions_df(spark, [(1, {"type": "Polygon", "coordinates": [a]}),
+                                 (2, {"type": "Polygon", "coordinates": [b]})])
+    pts = points_df(spark, [(4.0, 4.5), (1.0, 1.5), (20.0, 20.0)])
+    by_id = SP.assign_region(pts, SP.build_index(regions), keep_unmatched=True)
+    assert {r["id"]: r["region_id"] for r in by_id.collect()} == {0: 2, 1: 1, 2: None}
+    lowest_first = SP.build_index(regions.withColumn("prio", -F.col("region_id")),
+                                  priority="prio")
+    won = {r["id"]: r["region_id"] for r in SP.assign_region(pts, lowest_first).collect()}
+    assert won == {0: 1, 1: 1}
