@@ -120,6 +120,10 @@ def test_band_height_does_not_change_results(spark):
     assert matched_ids(spark, regions, pts, "angle_sum") == base
     rev = regions_df(spark, [(1, {"type": "Polygon", "coordinates": [ring[::-1]]})])
     assert matched_ids(spark, rev, pts, "crossing") == base
+    rotated = ring[37:-1] + ring[:37] + [ring[37]]
+    rot = regions_df(spark, [(1, {"type": "Polygon", "coordinates": [rotated]})])
+    assert matched_ids(spark, rot, pts, "crossing") == base
+    assert matched_ids(spark, rot, pts, "angle_sum") == base
 
 
 def test_angle_sum_matches_brute_force_atan2_sum(spark):
