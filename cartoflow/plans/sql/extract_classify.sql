@@ -1,6 +1,6 @@
 SELECT extract, id, latitude, longitude, condition FROM (
   SELECT extract, id, latitude, longitude,
-         list_filter([decode(t.value) FOR t IN tags], lambda v: v IN ('hospital', 'pharmacy',
+         list_filter([try(decode(t.value)) FOR t IN tags], lambda v: v IN ('hospital', 'pharmacy',
            'hotel', 'hostel', 'bar', 'cafe', 'pub', 'nightclub', 'restaurant', 'parking'))[1]
            AS condition
   FROM extract_nodes
