@@ -67,3 +67,10 @@ def test_points_are_not_shuffled_when_the_scan_has_enough_splits(spark, sf_dir):
                                scanned=True))
     assert "RoundRobinPartitioning" not in split
     assert "RoundRobinPartitioning" in single
+
+
+def test_near_me_search_prunes_store_categories(spark, sf_dir):
+    plan = _plan(jobs.nearby_pois(spark, sf_dir))
+    assert "dynamicpruningexpression(condition" in plan
+    for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+        assert slow not in plan
