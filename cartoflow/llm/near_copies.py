@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartoflow.llm.graph import components
@@ -18,6 +18,8 @@ WORDS, PERCENT = 5, 80
 GATHERED = 1_500_000
 #: Documents that are searched together, on average at most.
 CHUNK = 256
+#: Texts that have one of their so many rarest common shingles in common are likely relatives.
+RELATIVES = 4
 #: Broadcast the keys of repeated texts up to so many; beyond it they are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
@@ -166,9 +168,10 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
     """Links (a, b) between keys of distinct texts that join all that belong together.
 
     Only texts that share ``percent`` of their shingles with any others can
-    have a partner. These are put in chunks of likely relatives; two
-    chunks are searched when they have a shingle in common among the first of
-    a text, where a partner's must show up (prefix filter).
+    have a partner. Shingles are ordered from rare to frequent, so a partner
+    must share one of a text's first few (prefix filter). Texts are put in
+    chunks of likely relatives; a chunk is searched against itself and
+    against those that have such a shingle in common with it.
     """
     likely = saved(counts.where(F.col("shared") * 100 >= F.col("n") * percent).select("key"))
     few = likely.count() <= BROADCAST_KEYS
@@ -178,42 +181,47 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
             for rows in blocks(batch):
                 codes, owners = shingle_sets(rows.column("text"), words)
                 cuts = np.searchsorted(owners, np.arange(rows.num_rows + 1))
-                parts = [codes[a:b] for a, b in zip(cuts, cuts[1:])]
-                firsts = [p[:len(p) - -(-percent * len(p) // 100) + 1].view(np.int64) for p in parts]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("key"), pa.array([p.tobytes() for p in parts], pa.binary()),
-                     pa.array(firsts, pa.list_(pa.int64()))], ["key", "codes", "first"])
+                parts = pa.array([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+                single = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(codes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows.column("key"), parts, single], ["key", "codes", "single"])
 
     chosen = docs.join(F.broadcast(likely) if few else likely, "key").dropDuplicates(["key"])
-    texts = saved(chosen.select("key", "text").mapInArrow(sets, "key long, codes binary, first array<long>"))
-    # Relatives: texts with one of their eight smallest shingles in common, directly or by way of others.
-    small = texts.select("key", F.explode(F.slice("first", 1, 8)).alias("code"))
-    stars = small.join(small.groupBy("code").agg(F.min("key").alias("b")), "code").select(F.col("key").alias("a"), "b")
+    texts = saved(chosen.select("key", "text").mapInArrow(sets, "key long, codes binary, single array<long>"))
+    each = texts.select("key", F.size("single").alias("n"), F.explode("single").alias("code"))
+    repeated = each.groupBy("code").agg(F.count("*").alias("texts")).where("texts > 1")
+    by_text = Window.partitionBy("key")
+    ranked = each.join(repeated, "code").withColumn("shared", F.count("*").over(by_text)).withColumn(
+        "place", F.row_number().over(by_text.orderBy("texts", "code")))
+    prefix = F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1  # shingles of no other text come first
+    lists = saved(ranked.where((F.col("place") <= prefix) | (F.col("place") <= RELATIVES)).select(
+        "key", "code", "place", (F.col("place") <= prefix).alias("searched")))
+    near = lists.where(F.col("place") <= RELATIVES)
+    stars = near.join(near.groupBy("code").agg(F.min("key").alias("b")), "code").select(F.col("key").alias("a"), "b")
     family = components(stars).select(F.col("node").alias("key"), F.col("root").alias("family"))
     family = texts.select("key").join(family, "key", "left").withColumn("family", F.coalesce("family", "key"))
     room = family.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     place = saved(family.join(room, "family").select(
         "key", F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("chunks"))).alias("chunk")))
-    lists = texts.select("key", F.explode("first").alias("code")).join(place, "key").select("code", "chunk").distinct()
-    others = lists.select("code", F.col("chunk").alias("with"))
-    pairs = lists.join(others, "code").where("chunk <= with").select("chunk", "with").distinct()
+    lists = lists.where("searched").join(place, "key").select("code", "chunk").distinct()
+    pairs = lists.join(lists.select("code", F.col("chunk").alias("with")), "code").where("chunk < with").select(
+        "chunk", "with").distinct()
     chunks = saved(texts.join(place, "key").groupBy("chunk").agg(F.collect_list(F.struct("key", "codes")).alias("texts")))
-    pairs = pairs.join(chunks, "chunk").join(chunks.select(F.col("chunk").alias("with"), F.col("texts").alias("others")), "with")
+    others = chunks.select(F.col("chunk").alias("with"), F.col("texts").alias("others"))
+    pairs = pairs.join(chunks, "chunk").join(others, "with").select("texts", "others").unionByName(
+        chunks.where(F.size("texts") > 1).select("texts", F.array().cast(chunks.schema["texts"].dataType).alias("others")))
 
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 own, others = row["texts"], row["others"]
-                same = row["chunk"] == row["with"]
-                if same and len(own) < 2:
-                    continue
-                a, b = ([np.frombuffer(t["codes"], np.uint64) for t in side] for side in (own, others))
-                keys = np.array([t["key"] for t in (own if same else own + others)], np.int64)
-                found = [(q, s if same else s + len(own)) for q, s in _occurrences(b, a, percent)]
+                keys = np.array([t["key"] for t in own + others], np.int64)
+                own, others = ([np.frombuffer(t["codes"], np.uint64) for t in side] for side in (own, others))
+                start = len(own) if others else 0  # without others, a chunk is searched against itself
+                found = [(q, s + start) for q, s in _occurrences(others or own, own, percent)]
                 if kept := _forest(found, keys):
                     yield pa.RecordBatch.from_pylist(kept, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    return pairs.select("chunk", "with", "texts", "others").mapInArrow(search, "a long, b long")
+    return pairs.mapInArrow(search, "a long, b long")
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS,
