@@ -13,20 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-_ZSTD = pa.Codec("zstd", compression_level=1)
-
 
 def squeeze(values: np.ndarray) -> bytes:
     """Compress numbers; bytes of equal place lie together, which helps sorted ones."""
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
-    return len(raw).to_bytes(8, "little") + _ZSTD.compress(raw, asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def expand(data: bytes, dtype: type) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
     if not size:
         return np.empty(0, dtype)
-    raw = np.frombuffer(_ZSTD.decompress(data[8:], size, asbytes=True), np.uint8)
+    raw = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
     return np.ascontiguousarray(raw.reshape(np.dtype(dtype).itemsize, -1).T).reshape(-1).view(dtype)
 
 
