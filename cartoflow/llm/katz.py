@@ -21,7 +21,8 @@ EDGE = 1 << CLASS_BITS
 DISCOUNTED, LARGE = 5, 0.1
 #: Contexts with more than this share of all words are spread over the buckets.
 SPREAD = 1 / 4096
-GATHERED = 1_500_000
+#: Events that a map task gathers before it sends packets.
+GATHERED = 3_000_000
 PAIR_BITS = 2 * CLASS_BITS + 1
 PACKET = "bucket int, keys binary, trains binary, codes binary, owners binary, counts binary"
 
@@ -77,15 +78,62 @@ def _received(batches):
         yield np.concatenate(keys), owners, counts, codes, run, np.bincount(run, counts * trains[owners], len(codes))
 
 
-def _by_key(parts: list[tuple]) -> list[np.ndarray]:
-    """Sum columns of (keys, ...) over equal keys."""
+SUMS = "part int, keys binary, sums binary, unseen binary, owners binary, totals binary"
+
+
+def _summed(parts: list[tuple], buckets: int, unseen: tuple | None = None):
+    """Send sums over equal keys, and contexts of unseen pairs, on to where a text's sums meet."""
+    keys, sums = _by_key(parts)
+    owners, contexts = unseen or (np.empty(0, np.int64), np.empty(0, np.int64))
+    order = np.argsort(owners, kind="stable")
+    owners, contexts = owners[order], contexts[order]
+    signs = np.uint64(1 << 63)  # signed keys in the order of unsigned ones
+    for part, run in deal(keys.view(np.uint64) ^ signs, buckets):
+        first, last = np.searchsorted(owners, [keys[run][0], keys[run][-1] + 1])
+        yield {"part": part, "keys": squeeze(keys[run]), "sums": squeeze(sums[:, run].ravel()), "unseen": squeeze(
+            contexts[first:last].astype(np.uint32)), "owners": squeeze(owners[first:last]), "totals": None}
+
+
+def _by_key(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum columns of (keys, column, ...) over equal keys: sorted keys and a row for each column."""
     keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return [keys] + [np.bincount(which, np.concatenate(c), len(keys)) for c in list(zip(*parts))[1:]]
+    return keys, np.stack([np.bincount(which, np.concatenate(c), len(keys)) for c in list(zip(*parts))[1:]])
+
+
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32())] + [
+        (n, pa.binary()) for n in ("keys", "sums", "unseen", "owners", "totals")]))
+
+
+def _texts(sums: DataFrame, columns: int, buckets: int) -> DataFrame:
+    """One row for each text: (key, sums, unseen); totals stay apart under a null key."""
+
+    def add(batches):
+        packets: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["totals"] is None:
+                    packets.setdefault(row["part"], []).append(row)
+                else:
+                    yield pa.RecordBatch.from_pylist([{"key": None, "sums": None, "unseen": None, "totals": row["totals"]}], schema)
+        for rows in packets.values():
+            keys, added = _by_key([(expand(r["keys"], np.int64), *expand(r["sums"], np.float64).reshape(columns, -1)) for r in rows])
+            owners = np.concatenate([expand(r["owners"], np.int64) for r in rows])
+            order = np.argsort(owners, kind="stable")
+            contexts = np.concatenate([expand(r["unseen"], np.uint32) for r in rows])[order].astype(np.int32)
+            cuts = np.append(np.searchsorted(owners[order], keys), len(owners))
+            wide = np.arange(len(keys) + 1) * columns
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys), pa.ListArray.from_arrays(pa.array(wide, pa.int32()), pa.array(added.T.ravel())),
+                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(contexts)), pa.nulls(len(keys), pa.binary())], schema=schema)
+
+    schema = pa.schema([("key", pa.int64()), ("sums", pa.list_(pa.float64())), ("unseen", pa.list_(pa.int32())), ("totals", pa.binary())])
+    return sums.repartition(max(buckets // 4, 1), "part").mapInArrow(add, "key long, sums array<double>, unseen array<int>, totals binary")
 
 
 def word_sums(texts: DataFrame) -> DataFrame:
-    """For each text key: (rows' sum of log10(count + 0.5), of known words); the null key has the class totals."""
-    buckets = bucket_count(texts.sparkSession)
+    """For each text key the sums of log10(count + 0.5) and of known words; null keys have class totals."""
+    buckets = bucket_count(texts.sparkSession) // 2
 
     def events(column):
         words = word_codes(column)
@@ -99,14 +147,11 @@ def word_sums(texts: DataFrame) -> DataFrame:
             kind = (codes >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
             totals += np.bincount(kind, trained, EDGE), np.bincount(kind, trained > 0, EDGE)
         if parts:
-            keys, base, known = _by_key(parts)
-            yield pa.RecordBatch.from_pydict({"key": keys, "base": base, "known": known.astype(np.int64), "totals": pa.nulls(len(keys), pa.binary())})
-            yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([0.0]), pa.array([0]), pa.array(
-                [squeeze(totals.ravel())], pa.binary())], ["key", "base", "known", "totals"])
+            yield _batch(list(_summed(parts, buckets)))
+            yield _batch([{"part": 0, "totals": squeeze(totals.ravel())}])
 
-    packets = texts.mapInArrow(lambda b: _gathered(b, events, buckets), PACKET).repartition(buckets // 4, "bucket")
-    rows = packets.mapInArrow(count, "key long, base double, known long, totals binary")
-    return rows.groupBy("key").agg(F.sum("base").alias("base"), F.sum("known").alias("known"), F.collect_list("totals").alias("totals"))
+    packets = texts.mapInArrow(lambda b: _gathered(b, events, buckets), PACKET).repartition(max(buckets // 4, 1), "bucket")
+    return _texts(packets.mapInArrow(count, SUMS), 2, buckets)
 
 
 @dataclass
@@ -125,13 +170,12 @@ class Classes:
 def pair_sums(texts: DataFrame, classes: Classes) -> DataFrame:
     """For each text key what its class pairs add to the score, as far as known before discounts.
 
-    ``fixed`` is a sum of logarithms, ``r1`` to ``r5`` count pairs seen so
-    often in training, ``unseen`` lists the contexts of pairs never seen. The
-    null key has how often each context was followed by what.
+    ``sums`` has a sum of logarithms, then the number of pairs seen once to
+    DISCOUNTED times in training; ``unseen`` lists the contexts of pairs never
+    seen. Null keys have how often each context was followed by what.
     """
-    buckets = bucket_count(texts.sparkSession)
+    buckets = bucket_count(texts.sparkSession) // 2
     often = classes.counts > SPREAD * classes.counts.sum()
-    seen_names = [f"r{r}" for r in range(1, DISCOUNTED + 1)]
 
     def events(column):
         words = word_codes(column)
@@ -166,22 +210,20 @@ def pair_sums(texts: DataFrame, classes: Classes) -> DataFrame:
             contexts[-1] += np.bincount(context, classes.share[follows] * (trained > 0), EDGE + 1)
             once_more += int(np.sum(trained == DISCOUNTED + 1))  # the last discount needs it
         if parts:
-            keys, fixed, *seen = _by_key(parts)
-            owner, context = (np.concatenate(c) for c in zip(*missing))
-            order = np.argsort(owner, kind="stable")
-            cuts = np.append(np.searchsorted(owner[order], keys), len(owner))
-            unseen = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(context[order], pa.int32()))
-            columns = {"key": keys, "fixed": fixed} | {n: s.astype(np.int64) for n, s in zip(seen_names, seen)}
-            yield pa.RecordBatch.from_pydict(columns | {"unseen": unseen, "contexts": pa.nulls(len(keys), pa.binary())})
-            zero = {n: pa.array([0]) for n in seen_names}
-            yield pa.RecordBatch.from_pydict({"key": pa.array([None], pa.int64()), "fixed": pa.array([float(once_more)])} | zero | {
-                "unseen": pa.array([[]], pa.list_(pa.int32())), "contexts": pa.array([squeeze(contexts.astype(np.float32).ravel())], pa.binary())})
-
-    packets = texts.mapInArrow(lambda b: _gathered(b, events, buckets, PAIR_BITS), PACKET).repartition(buckets // 4, "bucket")
-    kinds = ", ".join(f"{n} long" for n in seen_names)
-    rows = packets.mapInArrow(count, f"key long, fixed double, {kinds}, unseen array<int>, contexts binary")
-    return rows.groupBy("key").agg(F.sum("fixed").alias("fixed"), *(F.sum(n).alias(n) for n in seen_names), F.flatten(
-        F.collect_list("unseen")).alias("unseen"), F.collect_list("contexts").alias("contexts"))
+            yield _batch(list(_summed(parts, buckets, tuple(np.concatenate(c) for c in zip(*missing)))))
+            yield _batch([{"part": 0, "totals": squeeze(np.append(contexts.ravel(), once_more))}])
+
+    packets = texts.mapInArrow(lambda b: _gathered(b, events, buckets, PAIR_BITS), PACKET).repartition(
+        max(buckets // 4, 1), "bucket")
+    return _texts(packets.mapInArrow(count, SUMS), DISCOUNTED + 1, buckets)
+
+
+def _added(sums: DataFrame, size: int) -> np.ndarray:
+    """Add up the tasks' totals, one at a time; their size is fixed by the number of classes."""
+    out = np.zeros(size)
+    for row in sums.where("key is null").select("totals").toLocalIterator():
+        out += expand(row["totals"], np.float64)
+    return out
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -221,22 +263,19 @@ def score_texts(docs: DataFrame, train, text: str = "text", doc_id: str = "doc_i
     texts = rows.select("key", "train", "text")
     ends = texts.where("train").count()
     words = saved(word_sums(texts))
-    found = words.where("key is null").select("totals").first()
-    totals = np.sum([expand(t, np.float64) for t in found["totals"]], axis=0).reshape(2, EDGE) if found else np.zeros((2, EDGE))
+    totals = _added(words, 2 * EDGE).reshape(2, EDGE)
     counts = np.append(totals[0], ends)
     classes = Classes(counts, np.append(totals[0] + 0.5 * (totals[1] + 1), ends + 0.5))
     pairs = saved(pair_sums(texts, classes))
-    found = pairs.where("key is null").select("fixed", "contexts").first()
-    contexts = np.zeros((DISCOUNTED + 2, EDGE + 1))
-    for part in found["contexts"] if found else []:
-        contexts += expand(part, np.float32).reshape(contexts.shape)
-    discount = discounts(np.append(contexts[:DISCOUNTED].sum(axis=1), found["fixed"] if found else 0))
+    found = _added(pairs, (DISCOUNTED + 2) * (EDGE + 1) + 1)
+    contexts, once_more = found[:-1].reshape(-1, EDGE + 1), found[-1]
+    discount = discounts(np.append(contexts[:DISCOUNTED].sum(axis=1), once_more))
     weights = np.log10(backoff(contexts, counts, discount))
     add_up = F.arrow_udf(lambda lists: pa.array([weights[v.values.to_numpy()].sum() if len(v.values) else 0.0 for v in lists], pa.float64()), "double")
-    known = sum(F.col(f"r{i + 1}") * float(np.log10(d)) for i, d in enumerate(discount))
+    fixed = sum(F.get("sums", i + 1) * float(np.log10(d)) for i, d in enumerate(discount)) + F.get("sums", 0)
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
-    scores = copies.join(words.select("key", "base", "known"), "key", "left").join(
-        pairs.withColumn("model", F.col("fixed") + known + add_up("unseen")).select("key", "model"), "key", "left")
+    scores = copies.join(words.select("key", F.get("sums", 0).alias("base"), F.get("sums", 1).alias("known")), "key", "left").join(
+        pairs.withColumn("model", fixed + add_up("unseen")).select("key", "model"), "key", "left")
     total, distinct = counts.sum(), totals[1].sum() + (ends > 0)
     end = float(np.log10(ends + 0.5))
     return rows.select("doc_id", "train", "key", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")).alias("n")).join(scores, "key").select(

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 def squeeze(values: np.ndarray) -> bytes:
     """Compress numbers; bytes of equal place lie together, which helps sorted ones."""
-    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
