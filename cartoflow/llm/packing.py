@@ -61,8 +61,9 @@ def pack(docs: DataFrame, length: str, order: Column, buckets: int = BUCKETS,
     Null lengths count as 0.
     """
     rows = docs.withColumn(length, F.coalesce(F.col(length), F.lit(0)).cast("long"))
-    bars = rows.groupBy(_bin(F.col(length)).alias("bar")).agg(
-        F.max(length).alias("longest"), F.count("*").alias("n"), F.sum(length).alias("words")).orderBy("longest").collect()
+    counted = rows.groupBy(length).agg(F.count("*").alias("n"))  # takes each document's length once
+    bars = counted.groupBy(_bin(F.col(length)).alias("bar")).agg(F.max(length).alias("longest"), F.sum("n").alias("n"), F.sum(
+        F.col(length) * F.col("n")).alias("words")).orderBy("longest").collect()
     table = np.array([(b["longest"], b["n"], b["words"]) for b in bars], dtype=np.float64).reshape(-1, 3)
     bounds = best_bounds(*table.T, buckets) or [0]
     limits = F.array(*(F.lit(b).cast("long") for b in bounds))
