@@ -20,20 +20,13 @@ from pyspark.sql import SparkSession
 
 from cartoflow.functions.tags import DEFAULT_CATEGORIES
 from cartoflow.operators.regions import DEFAULT_COUNTRIES
+from cartoflow.session import local_session
 
 
-def _session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    try:
-        from pyspark import SparkContext
-        if SparkContext._active_spark_context is None and "spark.master" not in \
-                SparkSession.builder._options:
-            from cartoflow.session import local_session
-            return local_session()
-    except Exception:
-        pass
+def _session(local: bool) -> SparkSession:
+    """The session of ``spark-submit`` with all its settings, or a tuned one on this machine."""
+    if local:
+        return local_session()
     return SparkSession.builder.appName("cartoflow").getOrCreate()
 
 
@@ -55,6 +48,8 @@ def _config(args):
 def main(argv=None) -> int:
     """Parse the command line and run one command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="cartoflow")
+    parser.add_argument("--local", action="store_true",
+                        help="run on this machine with settings for one, not as submitted")
     sub = parser.add_subparsers(dest="command", required=True)
 
     def job_args(p):
@@ -91,7 +86,7 @@ def main(argv=None) -> int:
     ex.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
-    spark = _session()
+    spark = _session(args.local)
     from cartoflow.plans import pipeline as PL
     from cartoflow.plans import store as ST
     from cartoflow.sources import readers as RD

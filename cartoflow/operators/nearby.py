@@ -86,9 +86,21 @@ def keyed_requests(requests: DataFrame) -> DataFrame:
 
 
 def _answerable(requests: DataFrame) -> DataFrame:
-    lat, lon = F.col("latitude"), F.col("longitude")
-    return requests.where(G.is_finite(lat) & G.is_finite(lon) & (F.abs(lat) <= 90)
-                          & (F.abs(lon) <= 180))
+    return requests.where(G.is_finite(F.col("latitude")) & G.is_finite(F.col("longitude")))
+
+
+def _on_sphere(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The same place with a latitude in [-90, 90] and a longitude in [-180, 180).
+
+    A latitude beyond a pole continues down the opposite meridian. Distances
+    need no such change: the haversine formula is periodic.
+    """
+    over_pole = F.cos(F.radians(lat)) < 0
+    inside = F.abs(lat) <= 90
+    turned = F.when(~inside & over_pole, lon + 180.0).otherwise(lon)
+    return (F.when(inside, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat))))),
+            F.when((turned >= -180) & (turned < 180), turned).otherwise(
+                F.pmod(turned + 180.0, F.lit(360.0)) - 180.0))
 
 
 def nearby_pois(requests: DataFrame, store: DataFrame) -> DataFrame:
@@ -97,10 +109,11 @@ def nearby_pois(requests: DataFrame, store: DataFrame) -> DataFrame:
     One row per (distinct request, store row) with ``distance_m`` by the
     haversine formula.
     """
+    key_lat, key_lon = _on_sphere(F.col("latitude"), F.col("longitude"))
     reqs = _answerable(requests.dropDuplicates(["request_id"])).where(
         F.col("radius_m").isNotNull() & (F.col("radius_m") > 0)).select(
         "request_id", F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lon"),
-        "radius_m", "category", F.col("latitude"), F.col("longitude"))
+        "radius_m", "category", key_lat.alias("latitude"), key_lon.alias("longitude"))
     rk = keyed_requests(reqs).drop("latitude", "longitude")
     pk = keyed_points(store)
     j = rk.join(pk, (rk["category"] == pk["condition"]) & (rk["_level"] == pk["_level"])
@@ -144,8 +157,8 @@ def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
         last = i == len(LEVELS) - 1
         r = pending.select("request_id", "category", F.col("latitude").alias("r_lat"),
                            F.col("longitude").alias("r_lon"))
-        cy = _cell_y(F.col("r_lat"), size)
-        cx = _cell_x(F.col("r_lon"), size)
+        key_lat, key_lon = _on_sphere(F.col("r_lat"), F.col("r_lon"))
+        cy, cx = _cell_y(key_lat, size), _cell_x(key_lon, size)
         r = r.withColumn("_cy0", cy).withColumn("_cx0", cx)
         if last:
             r = r.withColumn("_cy", F.lit(0).cast("long")).withColumn("_cx", F.lit(0).cast("long"))
@@ -172,7 +185,7 @@ def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
             break
         # Settled: k candidates, the k-th nearer than anything outside the block.
         per_request = Window.partitionBy("request_id")
-        guard = _guard_m(F.col("r_lat"), F.col("r_lon"), size, F.col("_cy0"), F.col("_cx0"))
+        guard = _guard_m(key_lat, key_lon, size, F.col("_cy0"), F.col("_cx0"))
         settled = ((F.count(F.lit(1)).over(per_request) == k)
                    & (F.max("distance_m").over(per_request) < guard))
         level = cut(ranked.select("request_id", "rank", "p_lat", "p_lon", "country",

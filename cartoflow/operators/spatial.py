@@ -287,26 +287,26 @@ def _ring_contains(method: str, ring: Column, x: Column, y: Column) -> Column:
     return winding != 0
 
 
-def _orientation(px, py, qx, qy, rx, ry) -> Column:
-    return F.signum((qy - py) * (rx - qx) - (qx - px) * (ry - qy))
+def _segments_meet(e: Column, x: Column, y: Column, tx: Column, ty: Column) -> Column:
+    """Whether edge ``e`` meets the ray from (x, y) to (tx, ty), ends included.
 
+    They cross when each has its ends on different sides of the other. A
+    ray along an edge, or one that starts on it, touches instead. The far end
+    (tx, ty) lies beyond every ring, so it never touches.
+    """
+    start, end, point, far = (e["x1"], e["y1"]), (e["x2"], e["y2"]), (x, y), (tx, ty)
 
-def _on_segment(px, py, qx, qy, rx, ry) -> Column:
-    return ((rx <= F.greatest(px, qx)) & (rx >= F.least(px, qx))
-            & (ry <= F.greatest(py, qy)) & (ry >= F.least(py, qy)))
+    def side(a, b, p):
+        return F.signum((b[1] - a[1]) * (p[0] - b[0]) - (b[0] - a[0]) * (p[1] - b[1]))
 
+    def touches(turn, p, a, b):
+        within = [p[i].between(F.least(a[i], b[i]), F.greatest(a[i], b[i])) for i in (0, 1)]
+        return (turn == 0) & within[0] & within[1]
 
-def _segments_meet(e: Column, x: Column, y: Column, tx: Column, ty: Column) -> Column:
-    p1x, p1y, q1x, q1y = e["x1"], e["y1"], e["x2"], e["y2"]
-    o1 = _orientation(p1x, p1y, q1x, q1y, x, y)
-    o2 = _orientation(p1x, p1y, q1x, q1y, tx, ty)
-    o3 = _orientation(x, y, tx, ty, p1x, p1y)
-    o4 = _orientation(x, y, tx, ty, q1x, q1y)
-    return (((o1 != o2) & (o3 != o4))
-            | ((o1 == 0) & _on_segment(p1x, p1y, q1x, q1y, x, y))
-            | ((o2 == 0) & _on_segment(p1x, p1y, q1x, q1y, tx, ty))
-            | ((o3 == 0) & _on_segment(x, y, tx, ty, p1x, p1y))
-            | ((o4 == 0) & _on_segment(x, y, tx, ty, q1x, q1y)))
+    of_point, of_start, of_end = side(start, end, point), side(point, far, start), side(point, far, end)
+    crossing = (of_point != side(start, end, far)) & (of_start != of_end)
+    return (crossing | touches(of_point, point, start, end)
+            | touches(of_start, start, point, far) | touches(of_end, end, point, far))
 
 
 def _segment_ring_contains(ring: Column, x: Column, y: Column) -> Column:
@@ -464,7 +464,7 @@ def bbox_candidates(points: DataFrame, regions: DataFrame, x: str = "longitude",
     boxes = regions.where(F.col("polygons").isNotNull()).select(
         "region_id", F.posexplode("polygons").alias("part", "rings"))
     boxes = boxes.select("region_id", F.col("part").cast("int"),
-                         G.ring_box(F.element_at("rings", 1)).alias("b")).where(
+                         G.ring_box(F.try_element_at("rings", F.lit(1))).alias("b")).where(
         F.col("b")["min_lat"].isNotNull())
     banded = boxes.withColumn(_BAND, F.explode(F.sequence(
         F.floor(F.col("b")["min_lat"] / band_deg), F.floor(F.col("b")["max_lat"] / band_deg))))

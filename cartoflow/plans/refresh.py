@@ -75,7 +75,9 @@ def refresh_store(spark: SparkSession, new_rows: DataFrame, root: str,
     emptied = [k for k in keys if k["emptied"]]
     if emptied:
         view = f"cartoflow_store_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet "
+        # Declared types keep names that look like numbers, such as 001, as they are.
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POI_STORE.fields)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({columns}) USING parquet "
                   f"OPTIONS (path {_sql_string(root)})")
         try:
             for k in emptied:

@@ -31,17 +31,17 @@ def release_refresh(spark: SparkSession, landing: str, shapes_path: str,
                     config: PL.JobConfig = PL.JobConfig()) -> list[str]:
     """Process every new snapshot marker; returns the snapshots rebuilt.
 
-    Markers within one micro-batch are handled in the order of their
-    snapshot locations, so the store ends up built from the last one.
+    Markers within one micro-batch are handled in the order in which they
+    were written, so the store ends up built from the newest snapshot.
     """
     rebuilt: list[str] = []
     markers = (spark.readStream.schema("value string")
-               .option("recursiveFileLookup", "true").text(f"{landing}/{READY_DIR}"))
+               .option("recursiveFileLookup", "true").text(f"{landing}/{READY_DIR}")
+               .select("value", F.col("_metadata.file_modification_time").alias("ready_at")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted({r["value"].strip() for r in batch.select("value").collect()
-                        if r["value"] and r["value"].strip()})
-        for path in paths:
+        ready = batch.groupBy(F.trim("value").alias("path")).agg(F.max("ready_at").alias("ready_at"))
+        for path in [r["path"] for r in ready.orderBy("ready_at", "path").collect()]:
             PL.build_poi_store(spark, path, shapes_path, country_info_path, store_root, config)
             rebuilt.append(path)
 
