@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import read_table, running_total, word_count
+from cartoflow.llm.tables import read_table, running_total, saved, word_count
 
 #: Lengths that batches are padded to, at most so many.
 BUCKETS = 16
@@ -61,14 +61,16 @@ def pack(docs: DataFrame, length: str, order: Column, buckets: int = BUCKETS,
     Null lengths count as 0.
     """
     rows = docs.withColumn(length, F.coalesce(F.col(length), F.lit(0)).cast("long"))
-    counted = rows.groupBy(length).agg(F.count("*").alias("n"))  # takes each document's length once
-    bars = counted.groupBy(_bin(F.col(length)).alias("bar")).agg(F.max(length).alias("longest"), F.sum("n").alias("n"), F.sum(
-        F.col(length) * F.col("n")).alias("words")).orderBy("longest").collect()
+    counted = saved(rows.groupBy(length).agg(F.count("*").alias("pack_count")))
+    bars = counted.groupBy(_bin(F.col(length)).alias("bar")).agg(F.max(length).alias("longest"), F.sum("pack_count").alias("n"), F.sum(
+        F.col(length) * F.col("pack_count")).alias("words")).orderBy("longest").collect()
     table = np.array([(b["longest"], b["n"], b["words"]) for b in bars], dtype=np.float64).reshape(-1, 3)
     bounds = best_bounds(*table.T, buckets) or [0]
     limits = F.array(*(F.lit(b).cast("long") for b in bounds))
     padded = F.element_at(F.filter(limits, lambda b: b >= F.col(length)), 1)
-    rows = rows.withColumn("padded_length", padded).withColumn("pack_order", order)
+    # Joined by length, so that a length computed from a text is not computed again for each bucket.
+    sizes = counted.select(F.col(length).alias("pack_length"), padded.alias("padded_length"))
+    rows = rows.withColumn("pack_order", order).join(sizes, F.col(length) == F.col("pack_length")).drop("pack_length")
     rows = running_total(rows, ["padded_length"], F.pmod("pack_order", F.lit(CELLS)), ["pack_order", length], F.lit(1), "turn")
     room = F.greatest(F.floor(F.lit(batch_words) / F.greatest("padded_length", F.lit(1))), F.lit(1))
     return rows.withColumn("batch", F.floor(F.col("turn") / room)).withColumn("place", F.col("turn") % room).drop(
