@@ -20,8 +20,8 @@ def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
     return docs.select(
         content_key(F.col(text)).alias("key"), F.col(site).cast("string").alias("site"),
         F.posexplode(F.split(F.col(text), "\n")).alias("pos", "value"),
-    ).select("key", "site", "pos", F.when(F.trim(F.translate("value", "\t\r", "  ")) != "", F.xxhash64(
-        F.trim(F.translate("value", "\t\r", "  ")))).alias("line"))
+    ).select("key", "site", "pos", F.btrim("value", F.lit(" \t\r")).alias("value")).select(
+        "key", "site", "pos", F.when(F.col("value") != "", F.xxhash64("value")).alias("line"))
 
 
 def boilerplate(docs: DataFrame, text: str = "text", site: str = "source",
