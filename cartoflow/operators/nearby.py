@@ -5,8 +5,7 @@ plus one cell for the whole globe). A request is keyed on the one level
 whose cells are about the size of its search box, so the equi-join on
 ``(category, level, cell)`` pairs it only with points near it, whatever its
 radius, and the exact great-circle distance is computed on those pairs
-alone. Nothing is broadcast: both sides grow with the data, and adaptive
-execution splits hot cells.
+alone. Adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -22,6 +21,11 @@ from cartoflow.functions import geometry as G
 LEVELS = (0.005, 0.05, 0.5, 5.0, 360.0)
 # A request's search box spans at most this many cells per axis.
 MAX_CELLS_PER_AXIS = 4
+# Cells named by requests are broadcast up to this number, to sift the points before the join.
+MAX_BROADCAST_CELLS = 2_000_000
+# Cell size, in degrees, at which points are counted for requests far from any; at most
+# 2,664 cells cover the globe.
+COUNT_DEG = 5.0
 
 
 def _cols(size: float) -> int:
@@ -116,6 +120,10 @@ def nearby_pois(requests: DataFrame, store: DataFrame) -> DataFrame:
         "radius_m", "category", key_lat.alias("latitude"), key_lon.alias("longitude"))
     rk = keyed_requests(reqs).drop("latitude", "longitude")
     pk = keyed_points(store)
+    named = rk.select(F.col("category").alias("condition"), "_level", "_cy", "_cx").distinct()
+    if named.count() <= MAX_BROADCAST_CELLS:
+        # Only copies of a point in a cell that some request names are shuffled.
+        pk = pk.join(F.broadcast(named), ["condition", "_level", "_cy", "_cx"], "left_semi")
     j = rk.join(pk, (rk["category"] == pk["condition"]) & (rk["_level"] == pk["_level"])
                 & (rk["_cy"] == pk["_cy"]) & (rk["_cx"] == pk["_cx"]), "inner")
     dist = G.haversine_m(F.col("r_lat"), F.col("r_lon"), F.col("latitude"), F.col("longitude"))
@@ -137,6 +145,44 @@ def _guard_m(lat: Column, lon: Column, size: float, cy: Column, cx: Column) -> C
     return F.lit(G.EARTH_RADIUS_M) * F.least(F.radians(d_lat), lon_m)
 
 
+def _with_distance(requests: DataFrame, store: DataFrame, size: float) -> DataFrame:
+    """Requests with every stored point of their category in their cell, and its distance."""
+    p = store.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
+                     "country", "condition",
+                     _cell_y(F.col("latitude"), size).cast("long").alias("_cy"),
+                     _cell_x(F.col("longitude"), size).cast("long").alias("_cx"))
+    r = requests
+    return r.join(p, (r["category"] == p["condition"]) & (r["_cy"] == p["_cy"])
+                  & (r["_cx"] == p["_cx"]), "inner").select(
+        *[r[c] for c in r.columns if c not in ("category", "_cy", "_cx")], "p_lat", "p_lon", "country",
+        G.haversine_m(F.col("r_lat"), F.col("r_lon"), F.col("p_lat"), F.col("p_lon"))
+        .alias("distance_m"))
+
+
+def _cells_in_reach(requests: DataFrame, store: DataFrame, k: int) -> DataFrame:
+    """Each request with the ``COUNT_DEG`` cells that can hold its ``k`` nearest points.
+
+    A cell's points lie within a fixed distance of its centre. Counting cells
+    from the nearest on gives a distance within which ``k`` points surely
+    lie; cells wholly beyond it are left out.
+    """
+    counts = store.groupBy("condition", _cell_y(F.col("latitude"), COUNT_DEG).cast("long").alias("_cy"),
+                           _cell_x(F.col("longitude"), COUNT_DEG).cast("long").alias("_cx")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    r = requests.select("request_id", "category", F.col("latitude").alias("r_lat"),
+                        F.col("longitude").alias("r_lon"))
+    centre = G.haversine_m(F.col("r_lat"), F.col("r_lon"), (F.col("_cy") + 0.5) * COUNT_DEG - 90,
+                           (F.col("_cx") + 0.5) * COUNT_DEG - 180)
+    radius = G.EARTH_RADIUS_M * math.radians(COUNT_DEG) * 0.75  # over half the diagonal
+    cells = r.join(counts, r["category"] == counts["condition"]).drop("condition").withColumn("_centre", centre)
+    nearer = Window.partitionBy("request_id").orderBy("_centre").rangeBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumn("_upto", F.sum("_n").over(nearer))
+    enough = F.min(F.when(F.col("_upto") >= k, F.col("_centre"))).over(Window.partitionBy("request_id"))
+    return cells.withColumn("_enough", enough).where(
+        F.col("_enough").isNull() | (F.col("_centre") <= F.col("_enough") + 2 * radius)).drop(
+        "_n", "_centre", "_upto", "_enough")
+
+
 def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
                  checkpoint=None) -> DataFrame:
     """The ``k`` closest stored points of the requested category, any radius.
@@ -144,7 +190,8 @@ def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
     Requests search the 3 x 3 block of cells around them on successively
     coarser levels. A request is settled on the first level where it has
     ``k`` candidates and the ``k``-th is nearer than anything outside the
-    block can be; the rest move on, and the last level holds every point.
+    block can be. Requests left after the coarsest level are far from their
+    points; counts per cell tell which cells can hold the nearest ones.
     ``checkpoint`` (a function of a DataFrame) cuts the lineage between
     levels; by default ``DataFrame.checkpoint`` is used.
     """
@@ -153,36 +200,18 @@ def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
         "request_id", "latitude", "longitude", "category")
     rank_w = Window.partitionBy("request_id").orderBy("distance_m", "p_lat", "p_lon")
     results = []
-    for i, size in enumerate(LEVELS):
-        last = i == len(LEVELS) - 1
+    for size in LEVELS[:-1]:
         r = pending.select("request_id", "category", F.col("latitude").alias("r_lat"),
                            F.col("longitude").alias("r_lon"))
         key_lat, key_lon = _on_sphere(F.col("r_lat"), F.col("r_lon"))
         cy, cx = _cell_y(key_lat, size), _cell_x(key_lon, size)
         r = r.withColumn("_cy0", cy).withColumn("_cx0", cx)
-        if last:
-            r = r.withColumn("_cy", F.lit(0).cast("long")).withColumn("_cx", F.lit(0).cast("long"))
-        else:
-            offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
-            r = (r.withColumn("_cy", F.explode(F.transform(offs, lambda o: F.col("_cy0") + o)))
-                 .withColumn("_cx", F.explode(F.transform(
-                     offs, lambda o: F.pmod(F.col("_cx0") + o, F.lit(_cols(size)))))))
-        p = store.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
-                         "country", "condition",
-                         (F.lit(0).cast("long") if last else _cell_y(F.col("latitude"), size))
-                         .cast("long").alias("_cy"),
-                         (F.lit(0).cast("long") if last else _cell_x(F.col("longitude"), size))
-                         .cast("long").alias("_cx"))
-        j = r.join(p, (r["category"] == p["condition"]) & (r["_cy"] == p["_cy"])
-                   & (r["_cx"] == p["_cx"]), "inner")
-        dist = G.haversine_m(F.col("r_lat"), F.col("r_lon"), F.col("p_lat"), F.col("p_lon"))
-        cand = j.select("request_id", "r_lat", "r_lon", "_cy0", "_cx0", "p_lat", "p_lon",
-                        "country", dist.alias("distance_m"))
+        offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
+        r = (r.withColumn("_cy", F.explode(F.transform(offs, lambda o: F.col("_cy0") + o)))
+             .withColumn("_cx", F.explode(F.transform(
+                 offs, lambda o: F.pmod(F.col("_cx0") + o, F.lit(_cols(size)))))))
+        cand = _with_distance(r, store, size)
         ranked = cand.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
-        if last:
-            results.append(ranked.select("request_id", "rank", "p_lat", "p_lon", "country",
-                                         "distance_m"))
-            break
         # Settled: k candidates, the k-th nearer than anything outside the block.
         per_request = Window.partitionBy("request_id")
         guard = _guard_m(key_lat, key_lon, size, F.col("_cy0"), F.col("_cx0"))
@@ -193,8 +222,10 @@ def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
         results.append(level.where("_settled").drop("_settled"))
         done = level.where("_settled").select("request_id").distinct()
         pending = cut(pending.join(done, "request_id", "left_anti"))
-    out = results[0]
-    for more in results[1:]:
+    cand = _with_distance(_cells_in_reach(pending, store, k), store, COUNT_DEG)
+    out = cand.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k).select(
+        "request_id", "rank", "p_lat", "p_lon", "country", "distance_m")
+    for more in results:
         out = out.unionByName(more)
     return out.select("request_id", F.col("rank").cast("int").alias("rank"),
                       F.col("p_lat").alias("latitude"), F.col("p_lon").alias("longitude"),
