@@ -106,46 +106,37 @@ def split_quarantine(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, bad
 
 
-NODE_DEFECTS = (
-    "null_latitude", "null_longitude", "null_tags", "empty_tags",
-    "non_finite_coordinate", "out_of_range_coordinate", "duplicate_row",
-    "stale_version", "null_tag_value",
-)
-
-
 def validation_report(nodes: DataFrame) -> DataFrame:
     """Rows per defect, always one row for each of the nine defects.
 
-    Duplicate rows are counted per identical (id, version) group, since rows
-    equal in both are copies; stale versions against the highest version
-    of the id. Rows are hash-partitioned on id once, and both groupings
-    (per version, then per id) run on that partitioning.
+    Defects that a row shows by itself are summed without moving rows. Only
+    ``id`` and ``version`` are shuffled: duplicate rows are counted per
+    identical (id, version) group, since rows equal in both are copies, and
+    stale versions against the highest version of the id.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     finite_both = G.is_finite(lat) & G.is_finite(lon)
-    per_row = nodes.select(
-        "id", "version",
-        lat.isNull().cast("long").alias("null_latitude"),
-        lon.isNull().cast("long").alias("null_longitude"),
-        F.col("tags").isNull().cast("long").alias("null_tags"),
-        (F.col("tags").isNotNull() & (F.size("tags") == 0)).cast("long").alias("empty_tags"),
-        ((lat.isNotNull() & ~G.is_finite(lat)) | (lon.isNotNull() & ~G.is_finite(lon)))
-        .cast("long").alias("non_finite_coordinate"),
-        (finite_both & ((F.abs(lat) > 90) | (F.abs(lon) > 180))).cast("long")
-        .alias("out_of_range_coordinate"),
-        F.coalesce(F.exists("tags", lambda t: t["value"].isNull()), F.lit(False))
-        .cast("long").alias("null_tag_value"))
-    flags = [d for d in NODE_DEFECTS if d not in ("duplicate_row", "stale_version")]
+    by_row = {
+        "null_latitude": lat.isNull(),
+        "null_longitude": lon.isNull(),
+        "null_tags": F.col("tags").isNull(),
+        "empty_tags": F.size("tags") == 0,
+        "non_finite_coordinate": (lat.isNotNull() & ~G.is_finite(lat)) | (lon.isNotNull() & ~G.is_finite(lon)),
+        "out_of_range_coordinate": finite_both & ((F.abs(lat) > 90) | (F.abs(lon) > 180)),
+        "null_tag_value": F.exists("tags", lambda t: t["value"].isNull()),
+    }
+    own = nodes.agg(*[F.count_if(test).alias(d) for d, test in by_row.items()])
     # One exchange on id serves both groupings (per version, then per id).
-    per_version = per_row.repartition("id").groupBy("id", "version").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.sum(d).alias(d) for d in flags])
+    per_version = nodes.select("id", "version").repartition("id").groupBy("id", "version").agg(
+        F.count(F.lit(1)).alias("copies"))
     per_id = per_version.groupBy("id").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"),
-        F.max(F.struct("version", "copies")).alias("top"),
-        *[F.sum(d).alias(d) for d in flags])
-    totals = per_id.agg(
-        *[F.sum(d).alias(d) for d in flags],
-        F.sum(F.col("rows") - F.col("versions")).alias("duplicate_row"),
-        F.sum(F.col("rows") - F.col("top.copies")).alias("stale_version"))
-    stack = ", ".join(f"'{d}', cast(coalesce({d}, 0) as bigint)" for d in NODE_DEFECTS)
-    return totals.selectExpr(f"stack({len(NODE_DEFECTS)}, {stack}) as (defect, n_rows)")
+        F.max(F.struct("version", "copies")).alias("top"))
+    repeated = per_id.agg(F.sum(F.col("rows") - F.col("versions")).alias("duplicate_row"),
+                          F.sum(F.col("rows") - F.col("top.copies")).alias("stale_version"))
+
+    def as_rows(totals: DataFrame) -> DataFrame:
+        stack = ", ".join(f"'{d}', cast(coalesce({d}, 0) as bigint)" for d in totals.columns)
+        return totals.selectExpr(f"stack({len(totals.columns)}, {stack}) as (defect, n_rows)")
+
+    return as_rows(own).unionByName(as_rows(repeated))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartoflow.session import new_work_path
 from cartoflow.sources.readers import read_store
 
 STORE_COLUMNS = ("latitude", "longitude", "country", "condition")
@@ -70,7 +71,9 @@ def export_json_chunks(store: DataFrame, max_points: int = 50_000) -> DataFrame:
     rows are range-partitioned on (country, condition, latitude, longitude)
     and sorted within each partition, so a large selection is spread over
     many tasks and no value or task ever holds more than its chunk; chunk
-    boundaries follow each partition's own row positions.
+    boundaries follow each partition's own row positions. The pieces are
+    written to the work folder once, so that numbering them moves only
+    their keys.
     """
     keys = ["country", "condition", "latitude", "longitude"]
     ranged = store.select(*STORE_COLUMNS).repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -81,7 +84,12 @@ def export_json_chunks(store: DataFrame, max_points: int = 50_000) -> DataFrame:
                            F.floor(pos / max_points).alias("_piece"))
     pieces = tagged.groupBy("country", "condition", "_pid", "_piece").agg(
         F.count(F.lit(1)).alias("n_points"), points_json().alias("points"))
+    spark = store.sparkSession
+    staged = new_work_path(spark, "json-pieces")
+    pieces.write.parquet(staged)
+    pieces = spark.read.schema(pieces.schema).parquet(staged)
     order = Window.partitionBy("country", "condition").orderBy("_pid", "_piece")
-    return pieces.select("country", "condition",
-                         (F.row_number().over(order) - 1).cast("int").alias("chunk"),
-                         "n_points", "points")
+    numbers = pieces.select("country", "condition", "_pid", "_piece",
+                            (F.row_number().over(order) - 1).cast("int").alias("chunk"))
+    return pieces.join(numbers, ["country", "condition", "_pid", "_piece"]).select(
+        "country", "condition", "chunk", "n_points", "points")
