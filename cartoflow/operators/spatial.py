@@ -66,7 +66,8 @@ class RegionIndex:
     ``table`` has one row per band key (``_band``, plus ``_cell`` when the
     index also splits bands into longitude cells) with the candidate list
     ``_cands``. ``scale`` converts degrees to the index's coordinate unit
-    (100 for the quantized grid, 1 otherwise).
+    (100 for the quantized grid, 1 otherwise). ``held`` is the cached table
+    behind it, which ``release`` gives back.
     """
 
     table: DataFrame
@@ -76,6 +77,12 @@ class RegionIndex:
     broadcast: bool
     estimated_bytes: int
     cell: float | None = None
+    held: DataFrame | None = None
+
+    def release(self) -> None:
+        """Free the cached table; the index still works, and is computed again when used."""
+        if self.held is not None:
+            self.held.unpersist()
 
 
 def region_geometry(regions: DataFrame, rings: str = "holes",
@@ -180,7 +187,7 @@ def _band_index(geo: DataFrame, method: str, band_deg: float,
         F.sum("n_edges").alias("_n_edges"))
     table, broadcast, est = _estimate_and_maybe_cache(
         table, F.col("_n_edges"), max_broadcast_bytes)
-    return RegionIndex(table.select(*keys, _CANDS), method, h, scale, broadcast, est, w)
+    return RegionIndex(table.select(*keys, _CANDS), method, h, scale, broadcast, est, w, table)
 
 
 _SEG_EDGE = "struct<x1:double,y1:double,x2:double,y2:double,xhi:double,yhi:double>"
@@ -265,7 +272,7 @@ def _segment_index(geo: DataFrame, band_deg: float, max_broadcast_bytes: int) ->
     table, broadcast, est = _estimate_and_maybe_cache(
         table, F.col("_n_edges"), max_broadcast_bytes)
     return RegionIndex(table.select(_BAND, _CANDS), "segment_ray", band_deg, 1.0,
-                       broadcast, est)
+                       broadcast, est, held=table)
 
 
 # ---------------------------------------------------------------- ring tests

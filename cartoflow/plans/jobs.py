@@ -11,6 +11,7 @@ tables) write them under the session's shared work folder
 from __future__ import annotations
 
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,8 @@ def _pois(spark, d):
         "id", "latitude", "longitude", "condition"))
 
 
+# Tables that a store is built from.
+STORE_TABLES = ("osm_nodes", "shapes", "country_info")
 _INDEX_CACHE: dict = {}
 _STORE_CACHE: dict = {}
 _LOCK = threading.Lock()
@@ -95,32 +98,46 @@ def _session_key(spark):
     return (spark.sparkContext.applicationId, id(spark))
 
 
+def _version(spark, d, *tables):
+    """Number, size and latest change of the files of each table."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(table_path(d, t)).select(F.lit(t).alias("t"), "length", "modificationTime") for t in tables]
+    return tuple(sorted(map(tuple, reduce(DataFrame.unionByName, files).groupBy("t").agg(
+        F.count(F.lit(1)), F.sum("length"), F.unix_micros(F.max("modificationTime"))).collect())))
+
+
 def _index(spark, d, method="crossing", rings="holes") -> SP.RegionIndex:
-    """The region index of a folder, built once per session and method."""
+    """The region index of a folder, built once per session, method and state of its tables."""
     key = (_session_key(spark), d, method, rings)
+    version = _version(spark, d, "shapes", "country_info")
     with _LOCK:
-        if key not in _INDEX_CACHE:
-            _INDEX_CACHE[key] = SP.build_index(_regions(spark, d, rings == "legacy"),
-                                               method, rings)
-        return _INDEX_CACHE[key]
+        known, index = _INDEX_CACHE.get(key, (None, None))
+        if known != version:
+            if index:
+                index.release()
+            index = SP.build_index(_regions(spark, d, rings == "legacy"), method, rings)
+            _INDEX_CACHE[key] = (version, index)
+        return index
 
 
 def _store_root(spark, d, rings="holes") -> str:
-    """Location of the point store built from a folder, built on first use.
+    """Location of the point store built from a folder, built on first use or when a table changed.
 
     The store is the job's materialised view: later lookups and summaries
     in the same session read it instead of recomputing the spatial join.
     """
     key = (_session_key(spark), d, rings)
+    version = _version(spark, d, *STORE_TABLES)
     with _LOCK:
-        if key not in _STORE_CACHE:
+        known, out = _STORE_CACHE.get(key, (None, None))
+        if known != version:
             out = new_work_path(spark, "poi-store")
             config = PL.JobConfig(method="crossing" if rings == "holes" else "angle_sum",
                                   rings=rings)
             PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
                                table_path(d, "country_info"), out, config)
-            _STORE_CACHE[key] = out
-        return _STORE_CACHE[key]
+            _STORE_CACHE[key] = (version, out)
+        return out
 
 
 def _store(spark, d, rings="holes"):
@@ -294,10 +311,11 @@ def build_poi_store(spark: SparkSession, d: str) -> DataFrame:
     session over the same folder.
     """
     out = new_work_path(spark, "poi-store")
+    version = _version(spark, d, *STORE_TABLES)
     store = PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
                                table_path(d, "country_info"), out)
     with _LOCK:
-        _STORE_CACHE.setdefault((_session_key(spark), d, "holes"), out)
+        _STORE_CACHE[(_session_key(spark), d, "holes")] = (version, out)
     return store
 
 

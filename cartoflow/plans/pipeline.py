@@ -84,4 +84,5 @@ def build_poi_store(spark: SparkSession, nodes_path: str, shapes_path: str,
     info = RD.read_country_info(spark, country_info_path, country_info_format)
     index = region_index(shapes, info, config)
     ST.write_store(poi_rows(nodes, index, config.categories, scanned=True), out_path)
+    index.release()
     return RD.read_store(spark, out_path)

@@ -25,6 +25,7 @@ from cartoflow.sources import readers as RD
 from cartoflow.sources.schemas import POI_STORE
 
 _MASK = (1 << 31) - 1
+CHANGED = "country string, condition string, emptied boolean"
 
 
 def partition_fingerprints(rows: DataFrame) -> DataFrame:
@@ -64,32 +65,39 @@ def refresh_store(spark: SparkSession, new_rows: DataFrame, root: str,
         new_rows.select(*ST.STORE_COLUMNS).write.mode("overwrite").parquet(staging)
         new_rows = spark.read.schema(POI_STORE).parquet(staging)
     old = RD.read_store(spark, root)
-    changed = changed_partitions(old, new_rows).cache()
-    keys = changed.collect()
-    rewrite = changed.where(~F.col("emptied")).select("country", "condition")
-    fresh = new_rows.join(F.broadcast(rewrite), ["country", "condition"], "left_semi")
-    if any(not k["emptied"] for k in keys):
+    keys = changed_partitions(old, new_rows).collect()
+    rewrite_partitions(spark, new_rows, root, [tuple(k) for k in keys])
+    return spark.createDataFrame(keys, CHANGED)
+
+
+def rewrite_partitions(spark: SparkSession, rows: DataFrame, root: str,
+                       keys: list[tuple[str, str, bool]]) -> None:
+    """Replace the partitions ``keys`` (country, condition, emptied) by what ``rows`` hold of them.
+
+    Other partitions keep their files, and emptied ones disappear.
+    """
+    if any(not emptied for _, _, emptied in keys):
+        rewrite = spark.createDataFrame(keys, CHANGED).where(~F.col("emptied"))
+        fresh = rows.join(F.broadcast(rewrite), ["country", "condition"], "left_semi")
         (fresh.select(*ST.STORE_COLUMNS).hint("rebalance", "country", "condition")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("country", "condition").parquet(root))
-    emptied = [k for k in keys if k["emptied"]]
-    if emptied:
+    gone = [(country, condition) for country, condition, emptied in keys if emptied]
+    if gone:
         view = f"cartoflow_store_{uuid.uuid4().hex[:8]}"
         # Declared types keep names that look like numbers, such as 001, as they are.
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POI_STORE.fields)
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({columns}) USING parquet "
                   f"OPTIONS (path {_sql_string(root)})")
         try:
-            for k in emptied:
+            for country, condition in gone:
                 spark.sql(
                     f"INSERT OVERWRITE TABLE {view} PARTITION (country = "
-                    f"{_sql_string(k['country'])}, condition = {_sql_string(k['condition'])}) "
+                    f"{_sql_string(country)}, condition = {_sql_string(condition)}) "
                     "SELECT CAST(NULL AS DOUBLE) AS latitude, CAST(NULL AS DOUBLE) AS longitude "
                     "WHERE false")
         finally:
             spark.catalog.dropTempView(view)
-    changed.unpersist()
-    return spark.createDataFrame(keys, "country string, condition string, emptied boolean")
 
 
 def refresh_poi_store(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,

@@ -74,3 +74,23 @@ def test_near_me_search_prunes_store_categories(spark, sf_dir):
     assert "dynamicpruningexpression(condition" in plan
     for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert slow not in plan
+
+
+def test_validation_shuffles_only_ids_and_versions(spark, sf_dir):
+    plan = _plan(jobs.nodes_validation_report(spark, sf_dir))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert sorted("tags" in s for s in scans) == [False, True]
+    assert any("struct<id:bigint,version:int>" in s for s in scans)
+
+
+def test_jobs_notice_changed_tables(spark, sf_dir):
+    import tempfile
+
+    from cartoflow.sources import readers as RD
+    folder = tempfile.mkdtemp(prefix="run-tables-")
+    for table in ("osm_nodes", "shapes", "country_info"):
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    before = jobs.poi_counts(spark, folder).groupBy().sum("n_points").first()[0]
+    nodes = RD.read_nodes(spark, f"{sf_dir}/osm_nodes.parquet", jobs.N_COLUMNS)
+    nodes.write.mode("append").parquet(f"{folder}/osm_nodes.parquet")
+    assert jobs.poi_counts(spark, folder).groupBy().sum("n_points").first()[0] == 2 * before
