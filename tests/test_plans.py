@@ -94,3 +94,8 @@ def test_jobs_notice_changed_tables(spark, sf_dir):
     nodes = RD.read_nodes(spark, f"{sf_dir}/osm_nodes.parquet", jobs.N_COLUMNS)
     nodes.write.mode("append").parquet(f"{folder}/osm_nodes.parquet")
     assert jobs.poi_counts(spark, folder).groupBy().sum("n_points").first()[0] == 2 * before
+
+
+def test_grid_assignment_does_not_shuffle_points(spark, sf_dir):
+    plan = _plan(jobs.assign_region_grid(spark, sf_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
