@@ -4,6 +4,7 @@ import pytest
 
 from cartoflow.plans import jobs
 from cartoflow.plans.reference_sql import available, reference_sql
+from cartoflow.plans.store import lookup
 from tests.helpers import assert_same_multiset, spark_rows
 
 
@@ -12,3 +13,17 @@ def test_job_matches_reference_sql(spark, duck, sf_dir, name):
     want = duck.execute(reference_sql(name)).fetchall()
     df = getattr(jobs, name)(spark, sf_dir)
     assert_same_multiset(spark_rows(df), want)
+
+
+@pytest.mark.parametrize("name", ["points_inside", "points_outside"])
+def test_extract_points_of_another_country(spark, duck, sf_dir, name):
+    sql = reference_sql(name)
+    assert "'slovenia'" in sql
+    want = duck.execute(sql.replace("'slovenia'", "'montenegro'")).fetchall()
+    assert_same_multiset(spark_rows(getattr(jobs, name)(spark, sf_dir, "montenegro")), want)
+
+
+def test_lookup_of_a_name_with_spaces(spark, duck, sf_dir):
+    sql = reference_sql("poi_lookup").replace("'germany'", "'bosnia and herzegovina'").replace("'pub'", "'cafe'")
+    rows = lookup(spark, jobs._store_root(spark, sf_dir), "bosnia and herzegovina", "cafe")
+    assert_same_multiset(spark_rows(rows), duck.execute(sql).fetchall())
