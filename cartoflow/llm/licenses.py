@@ -82,9 +82,10 @@ class NoticeSearch:
         found, done = set(), {}
         for last, (length, uses) in self.seeds.iter(text):
             for notice, at in uses:
-                start = max(0, last + 1 - length - at - notice.edits)
-                if start < done.get(notice.phrase, 0):
+                first = done.get(notice.phrase, 0)
+                if last + 1 - length < first:
                     continue
+                start = max(first, last + 1 - length - at - notice.edits)
                 stop = start + len(notice.phrase) + 2 * notice.edits
                 if match := notice.pattern.search(text, start, stop):
                     found.add((sum(match.fuzzy_counts), match.start(), match.end(), notice.label))

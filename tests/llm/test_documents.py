@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cartoflow.llm.language import document_languages, fit_languages, with_language
-from cartoflow.llm.licenses import find_licenses
+from cartoflow.llm.licenses import NoticeSearch, find_licenses
 from cartoflow.llm.lines import drop_boilerplate
 from cartoflow.llm.mixing import mix
 from cartoflow.llm.packing import best_bounds, pack
@@ -35,6 +35,12 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert {r.language.lang for r in with_language(odd, None).collect()} == {"und"}
 
 
+def test_license_notices_side_by_side():
+    text = " gnu lesser general public license gnu leser general publik license gnu lesser general public license "
+    spans = NoticeSearch({}, {"gnu lesser general public license": "lgpl"}).search(text)
+    assert [(s["word"], s["edits"]) for s in spans] == [(0, 0), (5, 2), (10, 0)]
+
+
 def test_licenses_with_small_edits(spark):
     texts = ["Released under the MIT License.", "released undr the MIT licence", "GNU General Public License, version 3", None, "",
              "under the big tree the mit held a license party", "CC-BY-NC cc by nc"]
