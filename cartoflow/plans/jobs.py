@@ -20,14 +20,17 @@ from cartoflow.functions import geometry as G
 from cartoflow.functions import tags as TG
 from cartoflow.operators import analysis as AN
 from cartoflow.operators import changes as CH
+from cartoflow.operators import cities as CT
 from cartoflow.operators import feed as FD
 from cartoflow.operators import grid as GR
+from cartoflow.operators import history as HI
 from cartoflow.operators import nearby as NB
 from cartoflow.operators import nodes as N
 from cartoflow.operators import regions as R
 from cartoflow.operators import requests as RQ
 from cartoflow.operators import spatial as SP
 from cartoflow.operators import summary as SU
+from cartoflow.operators import tiles as TI
 from cartoflow.plans import pipeline as PL
 from cartoflow.plans import refresh as RF
 from cartoflow.plans import store as ST
@@ -327,6 +330,25 @@ def build_poi_store_legacy(spark: SparkSession, d: str) -> DataFrame:
                               table_path(d, "country_info"), out, config)
 
 
+def _partitioned(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written by country and condition under the work folder and read back."""
+    out = new_work_path(rows.sparkSession, name)
+    ST.write_store(rows, out, columns=rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).option("basePath", out).parquet(out).select(*rows.columns)
+
+
+def build_city_store(spark: SparkSession, d: str) -> DataFrame:
+    """The point store with the nearest settlement of its country for every point."""
+    ensure_checkpoint_dir(spark)
+    places = CT.settlements(_nodes(spark, d, ("id", "version", "latitude", "longitude", "tags")), _index(spark, d))
+    return _partitioned(CT.with_nearest_city(_store(spark, d), places), "city-store")
+
+
+def poi_map_tiles(spark: SparkSession, d: str) -> DataFrame:
+    """Points of every selection per map tile, for all zoom levels of the map."""
+    return _partitioned(TI.map_tiles(_store(spark, d)), "map-tiles")
+
+
 def store_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Store rows written partitioned and read back with an explicit schema."""
     return _store(spark, d)
@@ -573,6 +595,11 @@ def poi_change_feed(spark: SparkSession, d: str) -> DataFrame:
     return FD.poi_change_feed(_all_nodes(spark, d), _changes(spark, d), _index(spark, d))
 
 
+def poi_history(spark: SparkSession, d: str) -> DataFrame:
+    """From when to when each point of interest stood where, in which category."""
+    return HI.poi_history(_all_nodes(spark, d), _changes(spark, d), _index(spark, d))
+
+
 def refresh_poi_store(spark: SparkSession, d: str) -> DataFrame:
     """Refresh a store built from the snapshot with the change feed."""
     root = new_work_path(spark, "poi-store-refresh")

@@ -7,6 +7,8 @@ directory a lookup needs instead of building a path from raw input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from cartoflow.sources.readers import read_store
 STORE_COLUMNS = ("latitude", "longitude", "country", "condition")
 
 
-def write_store(rows: DataFrame, out: str, mode: str = "overwrite") -> None:
-    """Write store rows under ``out/country=<c>/condition=<k>/``.
+def write_store(rows: DataFrame, out: str, mode: str = "overwrite",
+                columns: Sequence[str] = STORE_COLUMNS) -> None:
+    """Write store rows (``columns``) under ``out/country=<c>/condition=<k>/``.
 
     Rows are rebalanced on the partition columns first, so each directory
     is written by few tasks (few files) while adaptive execution still
@@ -25,7 +28,7 @@ def write_store(rows: DataFrame, out: str, mode: str = "overwrite") -> None:
     everything previously under ``out``; Spark's commit protocol makes a
     rerun after a failed run leave the same output.
     """
-    (rows.select(*STORE_COLUMNS)
+    (rows.select(*columns)
      .hint("rebalance", "country", "condition")
      .write.mode(mode).partitionBy("country", "condition").parquet(out))
 
