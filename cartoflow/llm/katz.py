@@ -2,232 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.packets import bucket_count, deal, expand, squeeze
-from cartoflow.llm.tables import fold, read_table, saved
-from cartoflow.llm.words import blocks, mix64, word_codes
+from cartoflow.llm.tables import fold, lower_ascii, read_table
+from cartoflow.session import new_work_path
 
-#: Words fall into 2 ** CLASS_BITS classes by fingerprint; pairs of classes are counted.
-CLASS_BITS = 18
-#: Class of a text's end, and context of its first word.
-EDGE = 1 << CLASS_BITS
+#: Words in the longest n-grams.
+ORDER = 3
 #: Counts up to this are discounted by Good and Turing's rule, larger ones by LARGE in all.
 DISCOUNTED, LARGE = 5, 0.1
-#: Contexts with more than this share of all words are spread over the buckets.
-SPREAD = 1 / 4096
-#: Events that a map task gathers before it sends packets.
-GATHERED = 3_000_000
-PAIR_BITS = 2 * CLASS_BITS + 1
-PACKET = "bucket int, keys binary, trains binary, codes binary, owners binary, counts binary"
-
-
-def _gathered(batches, events, buckets: int, sent_bits: int = 64):
-    """Send each text's events (64-bit codes) to their buckets, equal ones of a text once with their count."""
-    held, count = [], 0
-
-    def send():
-        codes = np.concatenate([c for _, _, c, _ in held])
-        bases = np.cumsum([0] + [len(k) for k, _, _, _ in held])
-        owners = np.concatenate([o + b for (_, _, _, o), b in zip(held, bases)])
-        keys, trains = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-        order = np.argsort(codes, kind="stable")
-        codes, owners = codes[order], owners[order]
-        new = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (owners[1:] != owners[:-1])]))
-        counts = np.diff(np.append(new, len(codes))).astype(np.uint32)
-        codes, owners, rows = codes[new], owners[new], []
-        mask = np.uint64((1 << sent_bits) - 1)
-        for bucket, run in deal(codes, buckets):
-            used, local = np.unique(owners[run], return_inverse=True)
-            rows.append((bucket, *map(squeeze, (keys[used], trains[used], codes[run] & mask, local.astype(np.uint32), counts[run]))))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
-                                          [f.split()[0] for f in PACKET.split(", ")])
-
-    for batch in batches:
-        for rows in blocks(batch):
-            codes, owners = events(rows.column("text"))
-            held.append((rows.column("key").to_numpy(), rows.column("train").to_numpy(zero_copy_only=False).astype(np.uint8), codes, owners))
-            count += len(codes)
-            if count >= GATHERED:
-                yield send()
-                held.clear()
-                count = 0
-    if count:
-        yield send()
-
-
-def _received(batches):
-    """For each bucket of a task: (keys, owner of each event, count, code of each run, run of each event, its training count)."""
-    packets: dict[int, list] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            packets.setdefault(row["bucket"], []).append(row)
-    for bucket in list(packets):
-        rows = packets.pop(bucket)
-        keys, trains, codes, owners, counts = ([expand(r[c], t) for r in rows] for c, t in (
-            ("keys", np.int64), ("trains", np.uint8), ("codes", np.uint64), ("owners", np.uint32), ("counts", np.uint32)))
-        bases = np.cumsum([0] + [len(k) for k in keys])
-        owners = np.concatenate([o + b for o, b in zip(owners, bases)])
-        codes, run = np.unique(np.concatenate(codes), return_inverse=True)
-        counts, trains = np.concatenate(counts), np.concatenate(trains)
-        yield np.concatenate(keys), owners, counts, codes, run, np.bincount(run, counts * trains[owners], len(codes))
-
-
-SUMS = "part int, keys binary, sums binary, unseen binary, owners binary, totals binary"
-
-
-def _summed(parts: list[tuple], buckets: int, unseen: tuple | None = None):
-    """Send sums over equal keys, and contexts of unseen pairs, on to where a text's sums meet."""
-    keys, sums = _by_key(parts)
-    owners, contexts = unseen or (np.empty(0, np.int64), np.empty(0, np.int64))
-    order = np.argsort(owners, kind="stable")
-    owners, contexts = owners[order], contexts[order]
-    signs = np.uint64(1 << 63)  # signed keys in the order of unsigned ones
-    for part, run in deal(keys.view(np.uint64) ^ signs, buckets):
-        first, last = np.searchsorted(owners, [keys[run][0], keys[run][-1] + 1])
-        yield {"part": part, "keys": squeeze(keys[run]), "sums": squeeze(sums[:, run].ravel()), "unseen": squeeze(
-            contexts[first:last].astype(np.uint32)), "owners": squeeze(owners[first:last]), "totals": None}
-
-
-def _by_key(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Sum columns of (keys, column, ...) over equal keys: sorted keys and a row for each column."""
-    keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return keys, np.stack([np.bincount(which, np.concatenate(c), len(keys)) for c in list(zip(*parts))[1:]])
-
-
-def _batch(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32())] + [
-        (n, pa.binary()) for n in ("keys", "sums", "unseen", "owners", "totals")]))
-
-
-def _texts(sums: DataFrame, columns: int, buckets: int) -> DataFrame:
-    """One row for each text: (key, sums, unseen); totals stay apart under a null key."""
-
-    def add(batches):
-        packets: dict[int, list] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["totals"] is None:
-                    packets.setdefault(row["part"], []).append(row)
-                else:
-                    yield pa.RecordBatch.from_pylist([{"key": None, "sums": None, "unseen": None, "totals": row["totals"]}], schema)
-        for rows in packets.values():
-            keys, added = _by_key([(expand(r["keys"], np.int64), *expand(r["sums"], np.float64).reshape(columns, -1)) for r in rows])
-            owners = np.concatenate([expand(r["owners"], np.int64) for r in rows])
-            order = np.argsort(owners, kind="stable")
-            contexts = np.concatenate([expand(r["unseen"], np.uint32) for r in rows])[order].astype(np.int32)
-            cuts = np.append(np.searchsorted(owners[order], keys), len(owners))
-            wide = np.arange(len(keys) + 1) * columns
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys), pa.ListArray.from_arrays(pa.array(wide, pa.int32()), pa.array(added.T.ravel())),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(contexts)), pa.nulls(len(keys), pa.binary())], schema=schema)
-
-    schema = pa.schema([("key", pa.int64()), ("sums", pa.list_(pa.float64())), ("unseen", pa.list_(pa.int32())), ("totals", pa.binary())])
-    return sums.repartition(max(buckets // 4, 1), "part").mapInArrow(add, "key long, sums array<double>, unseen array<int>, totals binary")
-
 
-def word_sums(texts: DataFrame) -> DataFrame:
-    """For each text key the sums of log10(count + 0.5) and of known words; null keys have class totals."""
-    buckets = bucket_count(texts.sparkSession) // 2
 
-    def events(column):
-        words = word_codes(column)
-        return words.codes, words.text_of_word()
+def ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """One row for each word and text end: (key, train, gram), the word last after those before it.
 
-    def count(batches):
-        parts, totals = [], np.zeros((2, EDGE))
-        for keys, owners, counts, codes, run, trained in _received(batches):
-            parts.append((keys, np.bincount(owners, counts * np.log10(trained + 0.5)[run], len(keys)),
-                          np.bincount(owners, counts * (trained > 0)[run], len(keys))))
-            kind = (codes >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-            totals += np.bincount(kind, trained, EDGE), np.bincount(kind, trained > 0, EDGE)
-        if parts:
-            yield _batch(list(_summed(parts, buckets)))
-            yield _batch([{"part": 0, "totals": squeeze(totals.ravel())}])
-
-    packets = texts.mapInArrow(lambda b: _gathered(b, events, buckets), PACKET).repartition(max(buckets // 4, 1), "bucket")
-    return _texts(packets.mapInArrow(count, SUMS), 2, buckets)
-
-
-@dataclass
-class Classes:
-    """Training counts of the word classes and, last, of text ends."""
-
-    counts: np.ndarray
-    mass: np.ndarray
-
-    @property
-    def share(self) -> np.ndarray:
-        """Probability of each class without context."""
-        return self.mass / self.mass.sum()
-
-
-def pair_sums(texts: DataFrame, classes: Classes) -> DataFrame:
-    """For each text key what its class pairs add to the score, as far as known before discounts.
-
-    ``sums`` has a sum of logarithms, then the number of pairs seen once to
-    DISCOUNTED times in training; ``unseen`` lists the contexts of pairs never
-    seen. Null keys have how often each context was followed by what.
+    Words are joined by spaces; the empty word stands before and after a text.
     """
-    buckets = bucket_count(texts.sparkSession) // 2
-    often = classes.counts > SPREAD * classes.counts.sum()
-
-    def events(column):
-        words = word_codes(column)
-        ends = words.first[1:] + np.arange(len(column))
-        follows = np.full(len(words.codes) + len(column), EDGE, np.uint64)
-        inside = np.ones(len(follows), bool)
-        inside[ends] = False
-        follows[inside] = words.codes >> np.uint64(64 - CLASS_BITS)
-        context = np.concatenate([[np.uint64(EDGE)], follows[:-1]])
-        pair = context * np.uint64(EDGE + 1) + follows
-        spread = mix64(np.where(often[context.astype(np.int64)], pair, context))
-        owners = np.repeat(np.arange(len(column)), np.diff(words.first) + 1)
-        return (spread & ~np.uint64((1 << PAIR_BITS) - 1)) | pair, owners
-
-    def count(batches):
-        parts, missing, contexts, once_more = [], [], np.zeros((DISCOUNTED + 2, EDGE + 1)), 0
-        share, inner = np.log10(classes.share), np.log10(classes.mass)
-        inner[EDGE] = 0
-        total = np.log10(np.maximum(classes.counts, 1))
-        for keys, owners, counts, pairs, run, trained in _received(batches):
-            context, follows = (x.astype(np.int64) for x in np.divmod(pairs, np.uint64(EDGE + 1)))
-            large = np.log10(np.maximum(trained - LARGE, 0.5))
-            known = np.where(trained > DISCOUNTED, large, np.log10(np.maximum(trained, 1))) - total[context]
-            value = np.where(trained > 0, known, share[follows]) - inner[follows]
-            seen = [np.bincount(owners, counts * (trained == r)[run], len(keys)) for r in range(1, DISCOUNTED + 1)]
-            parts.append((keys, np.bincount(owners, counts * value[run], len(keys)), *seen))
-            new = np.flatnonzero((trained == 0)[run])
-            missing.append((np.repeat(keys[owners[new]], counts[new]), np.repeat(context[run[new]], counts[new])))
-            for r in range(1, DISCOUNTED + 2):
-                chosen = trained == r if r <= DISCOUNTED else trained > DISCOUNTED
-                contexts[r - 1] += np.bincount(context[chosen], minlength=EDGE + 1)
-            contexts[-1] += np.bincount(context, classes.share[follows] * (trained > 0), EDGE + 1)
-            once_more += int(np.sum(trained == DISCOUNTED + 1))  # the last discount needs it
-        if parts:
-            yield _batch(list(_summed(parts, buckets, tuple(np.concatenate(c) for c in zip(*missing)))))
-            yield _batch([{"part": 0, "totals": squeeze(np.append(contexts.ravel(), once_more))}])
+    words = F.array_remove(F.split(lower_ascii(F.col("text")), r"[\x20\x09-\x0D]+"), "")
+    rows = texts.select("key", "train", F.concat(F.array_repeat(F.lit(""), order - 1), words, F.array(F.lit(""))).alias("words"))
+    places = [F.slice("words", i + 1, F.size("words") - order + 1).alias(f"w{i}") for i in range(order)]
+    rows = rows.select("key", "train", F.explode(F.arrays_zip(*places)).alias("gram"))
+    return rows.select("key", "train", F.concat_ws(" ", *(F.col(f"gram.w{i}") for i in range(order))).alias("gram"))
 
-    packets = texts.mapInArrow(lambda b: _gathered(b, events, buckets, PAIR_BITS), PACKET).repartition(
-        max(buckets // 4, 1), "bucket")
-    return _texts(packets.mapInArrow(count, SUMS), DISCOUNTED + 1, buckets)
 
-
-def _added(sums: DataFrame, size: int) -> np.ndarray:
-    """Add up the tasks' totals, one at a time; their size is fixed by the number of classes."""
-    out = np.zeros(size)
-    for row in sums.where("key is null").select("totals").toLocalIterator():
-        out += expand(row["totals"], np.float64)
-    return out
+def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """(gram, n): how often each n-gram of any text is in the training texts."""
+    return ngrams(texts, order).groupBy("gram").agg(F.sum(F.col("train").cast("long")).alias("n"))
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
-    """Good-Turing discount of each count up to DISCOUNTED; ``seen[r - 1]`` pairs were seen r times.
+    """Good-Turing discount of each count up to DISCOUNTED; ``seen[r - 1]`` n-grams were seen r times.
 
     Tables too small for the rule subtract a constant from every count.
     """
@@ -240,50 +46,73 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return 1 - 0.5 / r
 
 
-def backoff(contexts: np.ndarray, counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
-    """Weight of each context that makes its probabilities sum to one."""
-    r = np.arange(1, DISCOUNTED + 1)
-    left = (r * (1 - discount)) @ contexts[:DISCOUNTED] + LARGE * contexts[DISCOUNTED]
-    return np.where(counts > 0, left / np.maximum(counts, 1) / np.maximum(1 - contexts[-1], 1e-9), 1.0)
+def _discounted(counts: DataFrame) -> Column:
+    """Column ``n`` after its discount."""
+    few = {r["n"]: r["grams"] for r in counts.where(F.col("n").between(1, DISCOUNTED + 1)).groupBy("n").agg(
+        F.count("*").alias("grams")).collect()}
+    discount = discounts(np.array([few.get(r, 0) for r in range(1, DISCOUNTED + 2)], float))
+    kept = F.array(*(F.lit(float(r * d)) for r, d in enumerate(discount, 1)))
+    return F.when(F.col("n") <= DISCOUNTED, F.get(kept, F.col("n").cast("int") - 1)).otherwise(F.col("n") - LARGE)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def longer(texts: DataFrame, shorter: DataFrame, order: int, path: str) -> DataFrame:
+    """(gram, p, word_n) for n-grams of ``order`` words, given those of one word less.
+
+    Seen n-grams have their discounted share of the context's count; others
+    have the probability after the shorter context, times the backoff weight
+    that makes the context sum to one. Writes the tables ``counts`` and
+    ``backoff`` under ``path``, partitioned by order.
+    """
+    context, tail = F.substring_index("gram", " ", order - 1), F.expr("substring(gram, locate(' ', gram) + 1)")
+    below = shorter.select(F.col("gram").alias("tail"), F.col("p").alias("lower_p"), "word_n")
+    counts = _written(count_ngrams(texts, order).withColumn("tail", tail).join(below, "tail").drop("tail"),
+                      f"{path}/counts/order={order}")
+    kept = _discounted(counts)
+    left = 1 - F.sum(kept) / F.sum("n")
+    backoff = _written(counts.where("n > 0").groupBy(context.alias("context")).agg(
+        F.sum("n").alias("total"), (left / F.greatest(1 - F.sum("lower_p"), F.lit(1e-9))).alias("weight")),
+        f"{path}/backoff/order={order}")
+    return counts.withColumn("context", context).join(backoff, "context", "left").select(
+        "gram", F.when(F.col("n") > 0, kept / F.col("total")).otherwise(
+            F.coalesce("weight", F.lit(1.0)) * F.col("lower_p")).alias("p"), "word_n")
 
 
 def score_texts(docs: DataFrame, train, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``train``.
 
-    The model gives a word class by the class before it, with Good-Turing
-    discounted pair counts, and backs off to the class alone with a weight
-    that makes each context sum to one; inside a class a word has its share
-    of the training counts, with half a count for one unknown word. Gives
-    (doc_id, train, n_tokens, n_known, train_tokens, base_score, score), one
-    row per input row; ``base_score`` is that of single words. A text's end is
-    a token; null texts have only that. Counts cover all rows and whole texts.
+    The model gives a word by the ORDER - 1 words before it, with Good-Turing
+    discounted counts, and backs off to one word less at a time; a single
+    word has its share of the training counts, with half a count more for
+    each word and for one unknown word. Gives (doc_id, train, n_tokens,
+    n_known, train_tokens, base_score, score), one row per input row;
+    ``base_score`` is that of single words. A text's end is a token; null
+    texts have only that. Counts cover all rows and whole texts.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), train.alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "key", F.xxhash64("text"))
-    texts = rows.select("key", "train", "text")
-    ends = texts.where("train").count()
-    words = saved(word_sums(texts))
-    totals = _added(words, 2 * EDGE).reshape(2, EDGE)
-    counts = np.append(totals[0], ends)
-    classes = Classes(counts, np.append(totals[0] + 0.5 * (totals[1] + 1), ends + 0.5))
-    pairs = saved(pair_sums(texts, classes))
-    found = _added(pairs, (DISCOUNTED + 2) * (EDGE + 1) + 1)
-    contexts, once_more = found[:-1].reshape(-1, EDGE + 1), found[-1]
-    discount = discounts(np.append(contexts[:DISCOUNTED].sum(axis=1), once_more))
-    weights = np.log10(backoff(contexts, counts, discount))
-    add_up = F.arrow_udf(lambda lists: pa.array([weights[v.values.to_numpy()].sum() if len(v.values) else 0.0 for v in lists], pa.float64()), "double")
-    fixed = sum(F.get("sums", i + 1) * float(np.log10(d)) for i, d in enumerate(discount)) + F.get("sums", 0)
+    texts, path = rows.select("key", "train", "text"), new_work_path(docs.sparkSession, "ngrams")
+    words = _written(count_ngrams(texts, 1), f"{path}/counts/order=1")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+
+    def share(n):
+        return (F.col(n) + 0.5) / F.lit(total + 0.5 * (distinct + 1))
+
+    model = words.select("gram", share("n").alias("p"), F.col("n").alias("word_n"))
+    for order in range(2, ORDER + 1):
+        model = longer(texts, model, order, path)
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
-    scores = copies.join(words.select("key", F.get("sums", 0).alias("base"), F.get("sums", 1).alias("known")), "key", "left").join(
-        pairs.withColumn("model", fixed + add_up("unseen")).select("key", "model"), "key", "left")
-    total, distinct = counts.sum(), totals[1].sum() + (ends > 0)
-    end = float(np.log10(ends + 0.5))
-    return rows.select("doc_id", "train", "key", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")).alias("n")).join(scores, "key").select(
-        "doc_id", "train", (F.col("n") + 1).cast("long").alias("n_tokens"),
-        (F.round(F.coalesce("known", F.lit(0)) / F.col("copies")) + int(ends > 0)).cast("long").alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.coalesce("base", F.lit(0.0)) / F.col("copies") + end - (F.col("n") + 1) * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"),
-        ((F.coalesce("base", F.lit(0.0)) + F.col("model")) / F.col("copies")).alias("score"))
+    sums = ngrams(texts, ORDER).select("key", "gram").join(model, "gram").groupBy("key").agg(
+        F.count("*").alias("tokens"), F.count_if(F.col("word_n") > 0).alias("known"),
+        F.sum(F.log10(share("word_n"))).alias("base"), F.sum(F.log10("p")).alias("model"))
+    return rows.select("doc_id", "train", "key").join(sums.join(copies, "key"), "key").select(
+        "doc_id", "train", F.expr("tokens div copies").alias("n_tokens"), F.expr("known div copies").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") / F.col("copies")).alias("base_score"),
+        (F.col("model") / F.col("copies")).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

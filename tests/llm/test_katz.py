@@ -5,22 +5,20 @@ import re
 from collections import Counter
 from math import log10
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartoflow.llm.katz import CLASS_BITS, DISCOUNTED, EDGE, LARGE, discounts, score_texts
-from cartoflow.llm.words import word_codes
-
-import numpy as np
+from cartoflow.llm.katz import DISCOUNTED, LARGE, ORDER, discounts, score_texts
 
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def kind(word):
-    return EDGE if word is None else int(word_codes(pa.array([word])).codes[0]) >> (64 - CLASS_BITS)
+def grams_of(text, n):
+    tokens = [""] * (n - 1) + words_of(text) + [""]
+    return list(zip(*(tokens[i:] for i in range(n))))
 
 
 def test_scores_equal_a_plain_model(spark):
@@ -29,42 +27,39 @@ def test_scores_equal_a_plain_model(spark):
     texts = [" ".join(rng.choices(vocabulary, weights=[1 / (i + 1) for i in range(62)], k=rng.randrange(80))) for _ in range(120)]
     texts += [None, "", " \n", "never seen before", texts[0], texts[0], texts[1]]
     rows = [(i, t, i % 5 != 1) for i, t in enumerate(texts)]
-    tokens = {i: words_of(t) + [None] for i, t, _ in rows}
-    single = Counter(w for i, _, train in rows if train for w in tokens[i])
-    total, kinds = sum(single.values()), Counter()
-    names = {w: kind(w) for t in tokens.values() for w in t}
-    mass = {c: 0.5 for c in range(EDGE + 1)}
-    for w, n in single.items():
-        kinds[names[w]] += n
-        mass[names[w]] += n + (0.5 if w else 0)
-    whole = sum(mass.values())
-    pairs = Counter((names[a], names[b]) for i, _, train in rows if train for a, b in zip([None, *tokens[i]], tokens[i]))
-    discount = discounts(np.array([sum(n == r for n in pairs.values()) for r in range(1, DISCOUNTED + 2)], float))
-
-    def seen(pair):
-        n = pairs[pair]
-        return (n * discount[n - 1] if n <= DISCOUNTED else n - LARGE) / kinds[pair[0]]
-
-    weight = {}
-    for context in kinds:
-        after = [p for p in pairs if p[0] == context]
-        weight[context] = (1 - sum(map(seen, after))) / (1 - sum(mass[b] / whole for _, b in after))
-
-    def score(text):
-        out = 0
-        for a, b in zip([None, *text], text):
-            pair = names[a], names[b]
-            out += log10(seen(pair) if pairs[pair] else weight.get(pair[0], 1) * mass[pair[1]] / whole)
-            out += log10((single[b] + 0.5) / mass[pair[1]]) if b else 0
-        return out
+    counts = {n: Counter(g for _, t, train in rows if train for g in grams_of(t, n)) for n in range(1, ORDER + 1)}
+    single, total = counts[1], sum(counts[1].values())
+    discount = {n: discounts(np.array([sum(c == r for c in counts[n].values()) for r in range(1, DISCOUNTED + 2)], float))
+                for n in counts}
+    totals, after = Counter(), {}
+    for n in range(2, ORDER + 1):
+        for gram, count in counts[n].items():
+            totals[gram[:-1]] += count
+            after.setdefault(gram[:-1], []).append(gram)
+    weights = {}
+
+    def seen(gram):
+        n = counts[len(gram)][gram]
+        return (n * discount[len(gram)][n - 1] if n <= DISCOUNTED else n - LARGE) / totals[gram[:-1]]
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (single[gram] + 0.5) / (total + 0.5 * (len(single) + 1))
+        if counts[len(gram)][gram]:
+            return seen(gram)
+        context = gram[:-1]
+        if context not in weights:
+            known = after.get(context, [])
+            weights[context] = (1 - sum(map(seen, known))) / (1 - sum(probability(g[1:]) for g in known))
+        return weights[context] * probability(gram[1:])
 
     got = score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean").repartition(3), F.col("train")).collect()
     assert len(got) == len(rows)
     for r in got:
-        text = tokens[r.doc_id]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(text), sum(single[w] > 0 for w in text), total)
-        assert r.base_score == pytest.approx(sum(log10((single[w] + 0.5) / (total + 0.5 * (len(single) + 1))) for w in text))
-        assert r.score == pytest.approx(score(text), rel=1e-4)
+        words = grams_of(texts[r.doc_id], 1)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(single[w] > 0 for w in words), total)
+        assert r.base_score == pytest.approx(sum(log10(probability(w)) for w in words))
+        assert r.score == pytest.approx(sum(log10(probability(g)) for g in grams_of(texts[r.doc_id], ORDER)))
 
 
 def test_empty_table(spark):
