@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from cartoflow.llm.tables import read_table
 
-#: Characters before a match that are searched for context words.
+#: Characters on each side of a match that are searched for context words.
 CONTEXT = 40
+#: Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                 for length, names in IBAN_COUNTRIES.items())
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,7 @@ KINDS = (
     Kind("card", "[0-9]", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,}+",
          r"card|visa|master|amex|credit|debit|payment", 0.7),
     Kind("phone", "\\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", r"phone|tel|call|mobile|fax|whatsapp", 0.7),
-    Kind("iban", "[A-Z][A-Z][0-9][0-9]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", "[A-Z][A-Z][0-9][0-9]", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
          r"iban|account|bank|transfer", 0.8),
     Kind("ssn", "[0-9]-[0-9][0-9]-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          r"ssn|social security|tax id|taxpayer", 0.3, always=False),
@@ -84,21 +94,38 @@ def _valid(kind: str, value: Column) -> Column:
     return mod97(value) if kind == "iban" else F.lit(True)
 
 
+def _running(values: Column, kind: str, first, step) -> Column:
+    """Results of ``step(result before, value)`` for each of ``values``."""
+    return F.aggregate(values, F.array().cast(f"array<{kind}>"), lambda done, value: F.concat(
+        done, F.array(step(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(first)), value))))
+
+
+def _contexts(gaps: Column, join, cut) -> Column:
+    """Text next to each match without other matches; all members of a list have the context of the list."""
+    def step(context, gap):
+        listed = (F.length(gap) <= CONTEXT) & ~gap.rlike(r"\p{L}")
+        return F.when(listed, context).otherwise(cut(join(context, gap), F.lit(CONTEXT)))
+
+    return _running(gaps, "string", "", step)
+
+
 def _spans(kind: Kind, rank: int, text: Column, found: Column) -> Column:
     """Spans of the matches ``found``; the text between them gives position and context."""
-    gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(found))
+    pieces = F.split(text, kind.pattern, -1)
+    gaps, rest = F.slice(pieces, F.lit(1), F.size(found)), F.slice(pieces, F.lit(2), F.size(found))
     lengths = F.zip_with(found, gaps, lambda value, gap: F.length(value) + F.length(gap))
-    ends = F.aggregate(lengths, F.array().cast("array<int>"), lambda done, n: F.concat(
-        done, F.array(n + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)))))
+    ends = _running(lengths, "int", 0, lambda end, n: end + n)
+    before = _contexts(gaps, lambda context, gap: F.concat_ws(" ", context, gap), F.right)
+    after = F.reverse(_contexts(F.reverse(rest), lambda context, gap: F.concat_ws(" ", gap, context), F.left))
 
     def span(match):
         value, end = match["value"], match["end"]
-        near = F.lower(F.right(match["gap"], F.lit(CONTEXT))).rlike(kind.context)
+        near = F.lower(F.concat_ws("\n", match["before"], match["after"])).rlike(kind.context)
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0))
         return F.struct((end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         end.alias("end"), value.alias("value"), score.alias("score"))
 
-    matches = F.arrays_zip(found.alias("value"), gaps.alias("gap"), ends.alias("end"))
+    matches = F.arrays_zip(found.alias("value"), before.alias("before"), after.alias("after"), ends.alias("end"))
     valid = F.filter(matches, lambda m: _valid(kind.name, m["value"]))
     return F.filter(F.transform(valid, span), lambda s: F.lit(kind.always) | (s["score"] >= MIN_SCORE)).cast(SPANS)
 
@@ -110,7 +137,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``personal_data``: spans (start, rank, kind, end, value, score).
 
     Patterns propose spans; number ranges, the Luhn check (cards) and the
-    mod-97 check (bank accounts) confirm them; context words before a span
+    mod-97 check (bank accounts) confirm them; context words near a span
     raise its score, and kinds that look like ordinary numbers are reported
     only with such a word. Positions count characters, ``end`` is exclusive,
     spans are sorted by start and kind. Null and empty texts have none.

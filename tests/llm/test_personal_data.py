@@ -59,6 +59,18 @@ def test_account_numbers_and_context(spark):
     assert [[s.kind for s in r.personal_data] for r in found] == [["iban"], [], ["ssn"], []]
 
 
+def test_account_numbers_before_words_and_context_on_both_sides(spark):
+    # Made up for the test; the numbers belong to nobody.
+    iban = "GB82WEST12345698765432"
+    many = ", ".join(f"123-45-{i}" for i in range(1000, 1030))
+    texts = {f"{iban} Please": [iban], "GB82 WEST 1234 5698 7654 32 BIC": ["GB82 WEST 1234 5698 7654 32"],
+             "NO93 8601 1117 947 A": ["NO93 8601 1117 947"], "SSN: 123-45-6789, 987-65-4321": ["123-45-6789", "987-65-4321"],
+             "123-45-6789 (SSN)": ["123-45-6789"], f"SSN: {many}": many.split(", "), f"{many} (SSN)": many.split(", "),
+             "part 123-45-6789, 987-65-4321 in stock": [], f"SSN {'of no one ' * 5} 123-45-6789": []}
+    found = find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [s.value for s in r.personal_data] for r in found} == texts
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_documents(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
