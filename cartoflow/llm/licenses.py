@@ -35,19 +35,27 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification": "bsd",
 }
 EDIT_EVERY = 12
+#: Words a few edits away from another license's; like numbers, they must stand unchanged.
+EXACT_WORDS = {"mit", "nc"}
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b < 91 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 @dataclass
 class Notice:
-    """A notice with the pattern that checks a candidate and its exact pieces."""
+    """A notice with the pattern that checks a candidate, its pieces and the words that allow no edit."""
 
     label: str
     phrase: str
     edits: int
     pattern: regex.Pattern
     pieces: list[tuple[int, str]]
+    exact: list[regex.Pattern]
+
+    def names(self, text: str, match: regex.Match) -> bool:
+        """Whether the words that tell licenses apart stand unchanged in a match."""
+        found = (word.search(text, match.start()) for word in self.exact)
+        return all(m and m.end() <= match.end() for m in found)
 
 
 def notices(phrases: dict[str, str]) -> list[Notice]:
@@ -57,8 +65,10 @@ def notices(phrases: dict[str, str]) -> list[Notice]:
         phrase = phrase.encode().decode("latin-1")
         edits = len(phrase) // EDIT_EVERY
         cuts = [len(phrase) * i // (edits + 1) for i in range(edits + 2)]
+        exact = [regex.compile(f"(?<!{'[0-9]' if word.isdigit() else '[^ ]'}){word}(?![^ ])")
+                 for word in phrase.split() if word.isdigit() or word in EXACT_WORDS]
         out.append(Notice(label, phrase, edits, regex.compile(f"(?b)(?:{regex.escape(phrase, literal_spaces=True)}){{e<={edits}}}"),
-                          [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:])]))
+                          [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:])], exact))
     return out
 
 
@@ -87,7 +97,7 @@ class NoticeSearch:
                     continue
                 start = max(first, last + 1 - length - at - notice.edits)
                 stop = start + len(notice.phrase) + 2 * notice.edits
-                if match := notice.pattern.search(text, start, stop):
+                if (match := notice.pattern.search(text, start, stop)) and notice.names(text, match):
                     found.add((sum(match.fuzzy_counts), match.start(), match.end(), notice.label))
                     done[notice.phrase] = match.end()
         kept: list[tuple[int, int, str, int]] = []
@@ -128,7 +138,7 @@ def find_licenses(docs: DataFrame, text: str = "text", exact: dict[str, str] | N
     whether it is one of the ``exact`` phrases, and a score. A ``fuzzy``
     notice is cut into one piece more than it may have edits, so one piece
     must occur unchanged; around each such piece the whole notice is matched
-    with bounded errors. Null and empty texts have no words and no spans.
+    with bounded errors, none of them in numbers and EXACT_WORDS. Null and empty texts have no words and no spans.
     """
     exact, fuzzy = PHRASES if exact is None else exact, NOTICES if fuzzy is None else fuzzy
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cartoflow.llm.language import document_languages, fit_languages, with_language
-from cartoflow.llm.licenses import NoticeSearch, find_licenses
+from cartoflow.llm.licenses import NOTICES, NoticeSearch, find_licenses
 from cartoflow.llm.lines import drop_boilerplate
 from cartoflow.llm.mixing import mix
 from cartoflow.llm.packing import best_bounds, pack
@@ -41,6 +41,20 @@ def test_license_notices_side_by_side():
     assert [(s["word"], s["edits"]) for s in spans] == [(0, 0), (5, 2), (10, 0)]
 
 
+def test_edits_do_not_turn_one_license_into_another():
+    search = NoticeSearch({}, NOTICES)
+    texts = {
+        "mozilla public license version 1 1": [], "licensed under the apache license version 1 1": [],
+        "gnu general public license version 1": [], "gnu general public license version 25": [],
+        "released under the mpl license": [], "licensed under cc by nd": [],
+        "mozila public license version 2 0": ["mpl-2"], "licenced under the apache license version 2 0": ["apache-2"],
+        "gnu general public license version 1 gnu general public licence version 2": ["gpl-2"],
+        "gnu general public licence version 3": ["gpl-3"], "relesed under the mit licence": ["mit"],
+        "creative commons attribution non commercial": ["cc-by-nc"],
+    }
+    assert {t: [s["label"] for s in search.search(f" {t} ")] for t in texts} == texts
+
+
 def test_licenses_with_small_edits(spark):
     texts = ["Released under the MIT License.", "released undr the MIT licence", "GNU General Public License, version 3", None, "",
              "under the big tree the mit held a license party", "CC-BY-NC cc by nc"]
