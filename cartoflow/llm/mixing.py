@@ -11,16 +11,16 @@ from cartoflow.llm.tables import content_key, read_table, running_total, saved,
 WEIGHTS = (5, 2, 1)
 #: A source is repeated so many times at most.
 MAX_PASSES = 3
-#: Words in a block; the schedule hands out whole blocks.
+#: Words in a block, at most; the schedule hands out whole blocks.
 BLOCK_WORDS = 128
 #: Golden ratio as a fraction of PERIOD: multiples spread evenly over the circle.
 STEP, PERIOD = 1327217885, 1 << 31
-#: Ranges that the shuffled order of a source and the unit interval are cut into.
+#: Ranges that the shuffled order of a source and the schedule are cut into.
 CELLS = 4096
 
 
 def source_targets(units: DataFrame) -> DataFrame:
-    """One row per source: its number, size, target in words, and share of the schedule.
+    """One row per source: its number, size and target in words.
 
     Targets follow WEIGHTS and sum to all words. A source stops at
     MAX_PASSES times its size; what it leaves goes to the others by weight.
@@ -39,34 +39,40 @@ def source_targets(units: DataFrame) -> DataFrame:
     rows = rows.withColumn("level", level)
     rows = rows.withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(
         everything))
-    target = F.least(F.col("weight") * F.col("level"), F.col("cap").cast("double"))
-    rows = rows.withColumn("target", target)
-    upto = Window.partitionBy(F.lit(0)).orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
-    high = F.coalesce(F.sum("target").over(upto) / F.col("total"), F.lit(0.0))
-    return rows.withColumn("high", high).select(
-        "source", "source_no", "source_size", "target", "total", "high",
-        F.coalesce(F.lag("high").over(Window.partitionBy(F.lit(0)).orderBy("source_no")), F.lit(0.0)).alias("low"))
+    return rows.withColumn("target", F.least(F.col("weight") * F.col("level"), F.col("cap").cast("double"))).select(
+        "source", "source_no", "source_size", "target")
 
 
-def schedule(spark: SparkSession, sources: DataFrame, words: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+def with_turns(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Add each source's number of ``blocks``, all of one size, its ``turns`` and the turns of sources before it."""
+    rows = sources.withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+    turns = F.greatest(F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"), F.lit(1))
+    before = Window.partitionBy(F.lit(0)).orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("turns", F.when(F.col("source_size") > 0, turns).otherwise(0)).withColumn(
+        "turns_before", F.coalesce(F.sum("turns").over(before), F.lit(0)))
+
+
+def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
     """The order in which the mix takes blocks: (slot, source_no, block, lap).
 
-    Slot n gets the point frac(n * golden ratio); the source whose share of
-    the unit interval holds it gives its next block, so every stretch of the
-    schedule is close to the target weights. Blocks start again when a source
-    is used up, for MAX_PASSES laps at most.
+    Slot n gets the point frac(n * golden ratio). In the order of their
+    points, slots go to the sources by their turns, so each source has
+    exactly its turns and every stretch of the schedule is close to the
+    target weights. Blocks start again when a source is used up.
     """
-    slots = spark.range(-(-words // block_words)).withColumnRenamed("id", "slot")
-    point = (F.col("slot") % PERIOD * STEP % PERIOD) / F.lit(float(PERIOD))
-    slots = slots.withColumn("point", point).withColumn("cell", F.floor(F.col("point") * CELLS))
-    shares = sources.where("high > low").select(
-        "source_no", "low", "high", F.ceil(F.col("source_size") / block_words).alias("blocks"),
-        F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell"))
-    last = F.when(F.col("high") > 1 - 1e-9, 2.0).otherwise(F.col("high"))
-    slots = slots.join(shares, "cell").where((F.col("point") >= F.col("low")) & (F.col("point") < last))
+    turns = sources.agg(F.sum("turns")).first()[0] or 0
+    point = F.col("slot") % PERIOD * STEP % PERIOD
+    slots = spark.range(turns).withColumnRenamed("id", "slot").withColumn("point", point)
+    slots = running_total(slots, [], F.floor(F.col("point") / (PERIOD // CELLS)), ["point", "slot"], F.lit(1), "rank")
+    width = max(-(-turns // CELLS), 1)
+    last = F.col("turns_before") + F.col("turns") - 1
+    shares = sources.where("turns > 0").select("source_no", "turns_before", last.alias("last"), "blocks", F.explode(
+        F.sequence(F.floor(F.col("turns_before") / width), F.floor(last / width))).alias("cell"))
+    slots = slots.withColumn("cell", F.floor(F.col("rank") / width)).join(shares, "cell").where(
+        F.col("rank").between(F.col("turns_before"), F.col("last")))
     slots = running_total(slots, ["source_no"], F.floor(F.col("slot") / 65536), ["slot"], F.lit(1), "turn")
     return slots.select("slot", "source_no", (F.col("turn") % F.col("blocks")).alias("block"),
-                        F.floor(F.col("turn") / F.col("blocks")).alias("lap")).where(F.col("lap") < MAX_PASSES)
+                        F.floor(F.col("turn") / F.col("blocks")).alias("lap"))
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
@@ -75,36 +81,48 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
 
     Documents of a source are lined up in a shuffled order that depends on
     their content alone, cut into blocks of equal words and joined with the
-    schedule. Gives (doc_id, source, size, source_size, target, taken, key),
-    one row per input row; ``key`` is the row's content key. Documents
-    without words are never taken. A null source is a source of its own.
+    schedule. Gives (doc_id, source, size, source_size, target, taken, key,
+    start), one row per input row; ``key`` is the row's content key and
+    ``start`` the number of words before it in its source. Every source with
+    words has a turn. Documents without words are never taken. A null source is a source of its own.
     """
     units = saved(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         content_key(F.col(doc_id), F.col(source), F.col(text)).alias("key")))
-    sources = saved(source_targets(units))
-    words = (sources.agg(F.max("total")).first()[0] or 0)
-    times = schedule(docs.sparkSession, sources, words, block_words).groupBy("source_no", "block").agg(
+    sources = saved(with_turns(source_targets(units), block_words))
+    times = schedule(docs.sparkSession, sources).groupBy("source_no", "block").agg(
         F.count("*").alias("times"))
     rows = units.withColumnRenamed("source", "name").join(
-        sources.select("source", "source_no", "source_size", "target"), F.col("name").eqNullSafe(F.col("source"))).drop("name")
+        sources.select("source", "source_no", "source_size", "target", "blocks"), F.col("name").eqNullSafe(F.col("source"))).drop("name")
     placed = running_total(rows.where("size > 0"), ["source_no"], F.pmod(F.col("key.a"), F.lit(CELLS)), ["key"],
                            F.col("size"), "start")
     end = F.col("start") + F.col("size")
-    first, last = F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)
-    parts = placed.withColumn("block", F.explode(F.sequence(first, last)))
-    inside = F.least(end, (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
+    # The first ``longer`` blocks have one word more than the others.
+    placed = placed.withColumn("words", F.expr("source_size div blocks")).withColumn("longer", F.expr("source_size % blocks"))
+
+    def block_of(word):
+        return F.when(word < F.col("longer") * (F.col("words") + 1), F.floor(word / (F.col("words") + 1))).otherwise(
+            F.floor((word - F.col("longer")) / F.col("words")))
+
+    def start_of(block):
+        return block * F.col("words") + F.least(block, F.col("longer"))
+
+    parts = placed.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(end - 1))))
+    inside = F.least(end, start_of(F.col("block") + 1)) - F.greatest(F.col("start"), start_of(F.col("block")))
     keys = ["doc_id", "source", "size", "source_size", "target", "key"]
     taken = parts.withColumn("inside", inside).join(times, ["source_no", "block"], "left").groupBy(
         *keys, "source_no", "start").agg(F.sum(F.col("inside") * F.coalesce("times", F.lit(0))).cast("long").alias("taken"))
-    return taken.select(*keys, "taken").unionByName(
-        rows.where("size = 0").select(*keys, F.lit(0).cast("long").alias("taken")))
+    return taken.select(*keys, "taken", "start").unionByName(
+        rows.where("size = 0").select(*keys, F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("start")))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` as the mix takes them: a document comes as often as the share of its words rounds to."""
+    """``docs`` as the mix takes them: a document comes as often as the share of its words rounds to.
+
+    The first document of each source comes at least once.
+    """
     copies = mix(docs, text, source, doc_id).where("taken > 0").groupBy(F.col("key").alias("mix_key")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("mix_copies")).where("mix_copies > 0")
+        F.greatest(F.round(F.sum("taken") / F.sum("size")), F.max(F.col("start") == 0).cast("int")).cast("int").alias("mix_copies")).where("mix_copies > 0")
     key = content_key(F.col(doc_id), F.col(source), F.col(text))
     return docs.join(copies, key == F.col("mix_key")).withColumn(
         "mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*(docs[c] for c in docs.columns))

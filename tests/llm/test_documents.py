@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartoflow.llm.language import document_languages, fit_languages, with_language
 from cartoflow.llm.licenses import NOTICES, NoticeSearch, find_licenses
 from cartoflow.llm.lines import drop_boilerplate
-from cartoflow.llm.mixing import mix
+from cartoflow.llm.mixing import mix, mixed_documents
 from cartoflow.llm.packing import best_bounds, pack
 
 
@@ -80,6 +80,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(i, "w " * 400, "a") for i in range(40)] + [(100 + n, "w " * n, f"b{n:03}") for n in (1, 5, 40, 43, 129, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix(docs).groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(got) == 7 and all(abs(r.taken - r.target) <= 64 for r in got)
+    assert {r.source_size: r.taken for r in got if r.source != "a"} == {n: 3 * n for n in (1, 5, 40, 43, 129, 300)}
+    rare = [(i, "w " * 1000, f"s{i}") for i in range(2)] + [(9, "w " * 10, "s9")]
+    kept = mixed_documents(spark.createDataFrame(rare, "doc_id long, text string, source string"))
+    assert {r.source for r in kept.collect()} == {"s0", "s1", "s9"}
+
+
 def test_buckets_have_the_least_padding(spark):
     rng = np.random.default_rng(1)
     lengths = np.unique(rng.integers(1, 200, 11)).astype(float)
