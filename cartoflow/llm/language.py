@@ -132,12 +132,16 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents in a recognised language; a missing ``lang`` is filled in.
+    """Documents with letters; a missing ``lang`` is filled in with the predicted language.
 
-    Texts that are null or have no letter go. Ambiguous ones stay.
+    Only texts that are null or have no letter are rejected. No prediction
+    rejects a text, ambiguous ones stay too. If no document has a ``lang`` to
+    learn from, it stays missing.
     """
-    model = fit_languages(docs)
-    found = with_language(docs, model).where(F.col("language.lang") != UNKNOWN)
+    model, written = fit_languages(docs), docs.where(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return written
+    found = with_language(written, model)
     return found.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
 
 

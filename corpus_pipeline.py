@@ -1,6 +1,6 @@
 """From raw documents to training batches.
 
-Documents in no known language go, boilerplate lines are cut, one document
+Documents without a letter go, boilerplate lines are cut, one document
 of each group of near copies stays, sources are mixed to their target weights
 and what is left is packed into batches with little padding. Each stage
 takes (spark, docs, folder of tables) and returns a DataFrame.

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartoflow.llm.language import document_languages, fit_languages, with_language
+from cartoflow.llm.language import document_languages, fit_languages, keep_known_languages, with_language
 from cartoflow.llm.licenses import NOTICES, NoticeSearch, find_licenses
 from cartoflow.llm.lines import drop_boilerplate
 from cartoflow.llm.mixing import mix, mixed_documents
@@ -35,6 +35,11 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert {r.language.lang for r in with_language(odd, None).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(spark):
+    rows = spark.createDataFrame([("a few words", None), ("ein paar Worte", None), ("12 !?", None), (None, None)], "text string, lang string")
+    assert {tuple(r) for r in keep_known_languages(rows).collect()} == {("a few words", None), ("ein paar Worte", None)}
+
+
 def test_license_notices_side_by_side():
     text = " gnu lesser general public license gnu leser general publik license gnu lesser general public license "
     spans = NoticeSearch({}, {"gnu lesser general public license": "lgpl"}).search(text)
