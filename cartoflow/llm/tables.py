@@ -9,6 +9,7 @@ from cartoflow.session import new_work_path, table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x20\x09-\x0D]++"
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +27,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name`` for a new column, with a number behind it if ``docs`` has such a column.
+
+    Columns that a table comes with thus keep their names and values.
+    """
+    taken, free, n = {c.lower() for c in docs.columns}, name, 1
+    while free.lower() in taken:
+        n += 1
+        free = f"{name}_{n}"
+    return free
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, UPPER, LOWER)
@@ -36,6 +49,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def words_of(text: Column) -> Column:
+    """Runs without space, tab or line break, in order."""
+    return F.array_remove(F.split(text, SPACES), "")
+
+
 def fold(doc_id: Column, folds: int = 5) -> Column:
     """Fold of a document, from the checksum of its id written as text."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0))
