@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from cartoflow.llm.tables import saved
 
@@ -74,8 +73,8 @@ class Trie:
         return node
 
 
-def _flag(batches: Iterator[pa.RecordBatch], by_range: bool) -> Iterator[pa.RecordBatch]:
-    """Set ``repeated`` where a smaller id in the same trie has the same text, and drop the text there.
+def _flag(batches: Iterator[pa.RecordBatch], names: list[str], by_range: bool) -> Iterator[pa.RecordBatch]:
+    """Columns ``names`` with ``repeated`` set where a smaller id in the same trie has the same text.
 
     A trie ends after TRIE_BYTES; with ``by_range`` only where the prefix changes.
     """
@@ -88,8 +87,7 @@ def _flag(batches: Iterator[pa.RecordBatch], by_range: bool) -> Iterator[pa.Reco
         for r in rows:
             flags = pa.array(repeated[start:start + r.num_rows])
             start += r.num_rows
-            r = r.set_column(r.schema.get_field_index("repeated"), "repeated", flags)
-            yield r.set_column(r.schema.get_field_index("text"), "text", pc.if_else(flags, None, r.column("text")))
+            yield r.set_column(r.schema.get_field_index("repeated"), "repeated", flags).select(names)
 
     held: list[pa.RecordBatch] = []
     size, last = 0, None
@@ -135,11 +133,11 @@ def flag_repeated_texts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> Data
     many copies only a few go on. These are partitioned by ranges of
     prefixes; all texts with one prefix meet in one trie.
     """
-    def nullable(rows: DataFrame) -> StructType:
-        return StructType([StructField(f.name, f.dataType) for f in rows.schema])
-
     rows = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("repeated", F.lit(False))
-    own = saved(rows.mapInArrow(lambda batches: _flag(batches, False), nullable(rows)))
+    flags, columns = rows.drop("text"), rows.columns
+    names = flags.columns
+    own = rows.mapInArrow(lambda batches: _flag(batches, columns, False), rows.schema)
+    own = saved(own.withColumn("text", F.when(~F.col("repeated"), F.col("text"))))
     left = with_prefixes(own.where("not repeated"), range_bytes).repartitionByRange("prefix").sortWithinPartitions("prefix")
-    found = left.mapInArrow(lambda batches: _flag(batches, True), nullable(left))
-    return found.drop("text", "prefix").unionByName(own.where("repeated").drop("text"))
+    found = left.mapInArrow(lambda batches: _flag(batches, names, True), flags.schema)
+    return found.unionByName(own.where("repeated").drop("text"))

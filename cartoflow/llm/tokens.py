@@ -4,33 +4,26 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartoflow.llm.tables import free_name, read_table
+from cartoflow.llm.words import blocks
 
 #: Tokenizer that documents are counted with; the folder is named by the environment of each worker.
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
 #: Documents with more tokens are over the limit of a training window.
 WINDOW = 2048
-#: Bytes that are encoded at once, and characters after which a long text is cut.
-BATCH_BYTES, PIECE = 256 * 1024, 64 * 1024
+#: Bytes of texts that are cut at once, and characters that are encoded at once.
+BLOCK_BYTES, BATCH_CHARS = 1_000_000, 256 * 1024
+#: Counts of pieces that a worker remembers, at most, before it starts again.
+REMEMBERED = 1_000_000
 #: No token reaches over a single space between two letters.
-SAFE = re.compile("[A-Za-z] [A-Za-z]")
-
-
-def pieces(text: str, size: int = PIECE) -> Iterator[tuple[int, int]]:
-    """Cut a long text (start, end) before the first safe space after every ``size`` characters."""
-    start = 0
-    while len(text) - start > size and (cut := SAFE.search(text, start + size)):
-        yield start, cut.start() + 1
-        start = cut.start() + 1
-    yield start, len(text)
+SAFE = re.compile("(?<=[A-Za-z])(?= [A-Za-z])")
 
 
 def load_counter(path: str) -> Callable[[list[str]], list[int]]:
@@ -55,29 +48,27 @@ def load_counter(path: str) -> Callable[[list[str]], list[int]]:
     return lambda texts: [len(e) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def count_batch(texts: pa.Array, count: Callable[[list[str]], list[int]]) -> np.ndarray:
-    """Tokens of each text, encoded in runs of about BATCH_BYTES whatever the lengths of the texts."""
-    total = np.zeros(len(texts), np.int64)
-    held: list[str] = []
-    owners: list[int] = []
-    size = 0
+def batches_of(pieces: Iterable[str]) -> Iterator[list[str]]:
+    """Runs of pieces with about BATCH_CHARS characters, whatever their lengths."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
+        if size >= BATCH_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
-    def add() -> None:
-        np.add.at(total, owners, count(held))
-        held.clear()
-        owners.clear()
 
-    for i, value in enumerate(pc.fill_null(texts, "").cast(pa.large_binary())):
-        text = value.as_py().decode("utf-8", "replace")
-        for start, end in pieces(text):
-            held.append(text[start:end])
-            owners.append(i)
-            size += end - start
-            if size >= BATCH_BYTES:
-                add()
-                size = 0
-    add()
-    return total
+def count_texts(texts: pa.Array, count: Callable[[list[str]], list[int]], known: dict[str, int]) -> list[int]:
+    """Tokens of each text, cut at every safe place; each different piece is encoded once and kept in ``known``."""
+    cut = [SAFE.split(t.as_py().decode("utf-8", "replace")) for t in pc.fill_null(texts, "").cast(pa.large_binary())]
+    if len(known) > REMEMBERED:
+        known.clear()
+    for batch in batches_of(set().union(*cut) - known.keys()):
+        known.update(zip(batch, count(batch)))
+    return [sum(map(known.__getitem__, pieces)) for pieces in cut]
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str = TOKENIZER, text: str = "text") -> DataFrame:
@@ -88,9 +79,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str = TOKENIZER, text: str = "
     ``docs`` has a column ``n_tokens``, the new one is ``n_tokens_2``.
     """
     def encode(batches):
-        count = load_counter(tokenizer)
+        count, known = load_counter(tokenizer), {}
         for texts in batches:
-            yield pa.array(count_batch(texts, count))
+            rows = blocks(pa.record_batch([texts], ["text"]), limit=BLOCK_BYTES)
+            yield pa.array([n for r in rows for n in count_texts(r.column(0), count, known)], pa.int64())
 
     return docs.withColumn(free_name(docs, "n_tokens"), F.arrow_udf(encode, "long", F.ArrowUDFType.SCALAR_ITER)(F.col(text)))
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from cartoflow.llm.tokens import load_counter, pieces, with_token_counts
+from cartoflow.llm.tokens import SAFE, load_counter, with_token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not os.path.isdir(FOLDER), reason="no tokenizer files")
@@ -29,8 +29,7 @@ def test_counts_equal_those_of_whole_texts(spark):
 def test_cuts_change_no_count(name):
     count = load_counter(f"$TOKENIZER_DIR/{name}")
     for text in ODD:
-        for size in (1, 50, 4000):
-            cut = [text[a:b] for a, b in pieces(text[:20000], size)]
-            assert "".join(cut) == text[:20000]
-            if not text.startswith(" "):
-                assert sum(count(cut)) == count([text[:20000]])[0]
+        cut = SAFE.split(text)
+        assert "".join(cut) == text
+        if not text.startswith(" "):
+            assert sum(count(cut)) == count([text])[0]
