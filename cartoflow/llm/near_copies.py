@@ -14,12 +14,16 @@ from cartoflow.llm.words import blocks, joined_codes, word_codes
 
 #: Words in a shingle, and percent of their union that two linked sets share.
 WORDS, PERCENT = 5, 80
-#: Shingles that a map task gathers before it sends packets.
-GATHERED = 1_500_000
-#: Documents that are searched together, on average at most.
-CHUNK = 256
+#: Shingles that a map task gathers before it sends packets, and text bytes that it reads at once.
+GATHERED, BLOCK_BYTES = 300_000, 500_000
+#: Text bytes whose shingles are counted in one bucket, about.
+BUCKET_BYTES = 4_000_000
+#: Shingles of the texts that are searched together, about; a text with over LONG of them is searched by itself.
+CHUNK, LONG = 100_000, 25_000
 #: Texts that have one of their so many rarest common shingles in common are likely relatives.
 RELATIVES = 4
+#: Texts of each group of likely relatives that all others are compared with first.
+CENTRES = 4
 #: Broadcast the keys of repeated texts up to so many; beyond it they are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
@@ -46,67 +50,82 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.nd
     return codes[new], docs[new]
 
 
+def _owners(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of shingle and text, by shingle, and whether the shingle has several texts."""
+    order = np.lexsort((owners, codes))
+    codes, owners = codes[order], owners[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[1:] != codes[:-1]
+    first = new.copy()
+    first[1:] |= owners[1:] != owners[:-1]
+    codes, owners, run = codes[first], owners[first], np.cumsum(new[first]) - 1
+    return codes, owners, (np.bincount(run) > 1)[run] if len(run) else np.empty(0, bool)
+
+
 def shared_shingles(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """For each distinct text with words: (key, n, shared).
 
-    ``n`` is the number of its shingles and ``shared`` how many of them
-    another text has too. Expects (key, text), ``key`` being a hash of the text.
+    ``n`` is the number of its shingles and ``shared`` tells how many of them
+    another text has too; it may be too high for a text with copies, never too
+    low. Expects (key, text), ``key`` being a hash of the text.
+
+    Shingles that several texts of one packet have are counted at once and
+    sent on without their texts, so a very common one takes little room anywhere.
     """
-    buckets = bucket_count(docs.sparkSession)
-
-    def send(keys, sizes, codes, owners):
-        codes, owners = np.concatenate(codes), np.concatenate(owners).astype(np.uint32)
-        order = np.argsort(codes)
-        codes, owners = codes[order], owners[order]
-        rows, keys, sizes = [], np.concatenate(keys), np.concatenate(sizes).astype(np.uint32)
-        for bucket, run in deal(codes, buckets):
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(bucket_count(docs.sparkSession), size // BUCKET_BYTES)
+    kinds = {"keys": np.int64, "sizes": np.uint32, "shared": np.uint32, "owner_keys": np.int64, "codes": np.uint64,
+             "owners": np.uint32, "common": np.uint64}
+    columns = list(kinds)
+
+    def send(keys, codes, owners):
+        keys, which = np.unique(np.concatenate(keys), return_inverse=True)
+        codes, owners, several = _owners(np.concatenate(codes), which[np.concatenate(owners)])
+        sizes, shared = np.bincount(owners, minlength=len(keys)), np.bincount(owners[several], minlength=len(keys))
+        told = [keys[sizes > 0], sizes[sizes > 0].astype(np.uint32), shared[sizes > 0].astype(np.uint32)]
+        common, codes, owners = np.unique(codes[several]), codes[~several], owners[~several]
+        commons, rows = dict(deal(common, buckets)), []
+        singles = dict(deal(codes, buckets))
+        for bucket in sorted(commons.keys() | singles.keys()):
+            run = singles.get(bucket, slice(0, 0))
             used, local = np.unique(owners[run], return_inverse=True)
-            rows.append((bucket, squeeze(keys[used]), squeeze(sizes[used]), squeeze(codes[run]), squeeze(local.astype(np.uint32))))
-            sizes[used] = 0  # told once
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                                          ["bucket", "keys", "sizes", "codes", "owners"])
+            row = [*told, keys[used], codes[run], local.astype(np.uint32), common[commons.get(bucket, slice(0, 0))]]
+            rows.append((bucket, *map(squeeze, row)))
+            told = [t[:0] for t in told]  # told once
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * len(columns))],
+                                          ["bucket", *columns])
 
     def gather(batches):
-        held: tuple[list, ...] = ([], [], [], [])
+        held: tuple[list, ...] = ([], [], [])
         count = base = 0
         for batch in batches:
-            for rows in blocks(batch):
+            for rows in blocks(batch, limit=BLOCK_BYTES):
                 codes, owners = shingle_sets(rows.column("text"), words)
-                parts = (rows.column("key").to_numpy(), np.bincount(owners, minlength=rows.num_rows), codes, owners + base)
-                for values, part in zip(held, parts):
+                for values, part in zip(held, (rows.column("key").to_numpy(), codes, owners + base)):
                     values.append(part)
                 count, base = count + len(codes), base + rows.num_rows
                 if count >= GATHERED:
                     yield send(*held)
-                    held, count, base = ([], [], [], []), 0, 0
+                    held, count, base = ([], [], []), 0, 0
         if count:
             yield send(*held)
 
     def count_shared(table: pa.Table) -> pa.Table:
-        packets = [[expand(v.as_py(), t) for v in table.column(c)] for c, t in (
-            ("keys", np.int64), ("sizes", np.uint32), ("codes", np.uint64), ("owners", np.uint32))]
-        starts = np.cumsum([0] + [len(k) for k in packets[0]])
-        keys, which = np.unique(np.concatenate(packets[0]), return_inverse=True)
-        sizes = np.zeros(len(keys), np.int64)
-        np.maximum.at(sizes, which, np.concatenate(packets[1]))
-        codes = np.concatenate(packets[2])
-        owners = which[np.concatenate([o + s for o, s in zip(packets[3], starts)])]
-        order = np.lexsort((owners, codes))
-        codes, owners = codes[order], owners[order]
-        same = codes[1:] == codes[:-1]
-        other = same & (owners[1:] != owners[:-1])  # equal texts count as one
-        new = np.ones(len(codes), bool)
-        new[1:] = ~same
-        run = np.cumsum(new) - 1
-        many = np.zeros(run[-1] + 1, bool)
-        many[run[1:][other]] = True
-        first = np.ones(len(codes), bool)
-        first[1:] = new[1:] | (owners[1:] != owners[:-1])
-        shared = np.bincount(owners[first & many[run]], minlength=len(keys))
-        told = (sizes > 0) | (shared > 0)
-        return pa.table({"key": keys[told], "n": sizes[told], "shared": shared[told]})
-
-    packets = docs.mapInArrow(gather, "bucket int, keys binary, sizes binary, codes binary, owners binary")
+        packets = {c: [expand(v.as_py(), t) for v in table.column(c)] for c, t in kinds.items()}
+        starts = np.cumsum([0] + [len(k) for k in packets["owner_keys"]])
+        owner_keys, which = np.unique(np.concatenate(packets["owner_keys"]), return_inverse=True)
+        owners = which[np.concatenate([o + s for o, s in zip(packets["owners"], starts)]).astype(np.int64)]
+        common = np.concatenate(packets["common"])
+        codes = np.concatenate([*packets["codes"], common])
+        nobody = len(owner_keys)  # stands for the texts of a shingle that was common in its packet
+        _, owners, several = _owners(codes, np.append(owners, np.full(len(common), nobody)))
+        shared = np.bincount(owners[several], minlength=nobody + 1)[:nobody]
+        keys, sizes, before = (np.concatenate(packets[c]).astype(np.int64) for c in ("keys", "sizes", "shared"))
+        some = shared > 0
+        return pa.table({"key": np.append(keys, owner_keys[some]), "n": np.append(sizes, np.zeros(some.sum(), np.int64)),
+                         "shared": np.append(before, shared[some])})
+
+    packets = docs.mapInArrow(gather, "bucket int, " + ", ".join(f"{c} binary" for c in columns))
     parts = packets.groupBy("bucket").applyInArrow(count_shared, "key long, n long, shared long")
     return parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("shared").alias("shared"))
 
@@ -164,64 +183,97 @@ def _forest(pairs: list[tuple[int, int]], keys: np.ndarray) -> list[dict]:
     return kept
 
 
+def _sets(texts: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Keys and shingles of a list of texts (key, codes)."""
+    if not texts.is_valid or not len(texts.values):
+        return np.empty(0, np.int64), []
+    keys, codes = texts.values.flatten()
+    cuts = codes.offsets.to_numpy()
+    values = codes.values.to_numpy().view(np.uint64)
+    return keys.to_numpy(), [values[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _search(pairs: DataFrame, within: bool, percent: int) -> DataFrame:
+    """Links (a, b) between ``texts`` and ``others`` of each row, and ``within`` the texts."""
+    def search(batches):
+        for batch in batches:
+            for texts, others in zip(batch.column("texts"), batch.column("others")):
+                (keys, own), (other_keys, other) = _sets(texts), _sets(others)
+                found = _occurrences(own, own, percent) if within else []
+                if other:
+                    found += [(q, s + len(own)) for q, s in _occurrences(other, own, percent)]
+                if kept := _forest(found, np.append(keys, other_keys)):
+                    yield pa.RecordBatch.from_pylist(kept, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return pairs.select("texts", "others").mapInArrow(search, "a long, b long")
+
+
 def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between keys of distinct texts that join all that belong together.
 
     Only texts that share ``percent`` of their shingles with any others can
     have a partner. Shingles are ordered from rare to frequent, so a partner
-    must share one of a text's first few (prefix filter). Texts are put in
-    chunks of likely relatives; a chunk is searched against itself and
-    against those that have such a shingle in common with it.
+    must share one of a text's first few (prefix filter). Likely relatives
+    are put in chunks of bounded size. A chunk is searched against itself and
+    the centres of its family, the texts with the commonest shingles. What
+    that joins need not be compared again: chunks meet only for texts that have such a
+    shingle in common and are not yet joined.
     """
     likely = saved(counts.where(F.col("shared") * 100 >= F.col("n") * percent).select("key"))
     few = likely.count() <= BROADCAST_KEYS
 
     def sets(batches):
         for batch in batches:
-            for rows in blocks(batch):
+            for rows in blocks(batch, limit=BLOCK_BYTES):
                 codes, owners = shingle_sets(rows.column("text"), words)
                 cuts = np.searchsorted(owners, np.arange(rows.num_rows + 1))
-                parts = pa.array([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-                single = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(codes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows.column("key"), parts, single], ["key", "codes", "single"])
+                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.ListArray.from_arrays(
+                    pa.array(cuts, pa.int32()), pa.array(codes.view(np.int64)))], ["key", "codes"])
 
     chosen = docs.join(F.broadcast(likely) if few else likely, "key").dropDuplicates(["key"])
-    texts = saved(chosen.select("key", "text").mapInArrow(sets, "key long, codes binary, single array<long>"))
-    each = texts.select("key", F.size("single").alias("n"), F.explode("single").alias("code"))
+    texts = saved(chosen.select("key", "text").mapInArrow(sets, "key long, codes array<long>"))
+    each = texts.select("key", F.size("codes").alias("n"), F.explode("codes").alias("code"))
     repeated = each.groupBy("code").agg(F.count("*").alias("texts")).where("texts > 1")
     by_text = Window.partitionBy("key")
     ranked = each.join(repeated, "code").withColumn("shared", F.count("*").over(by_text)).withColumn(
+        "common", F.sum("texts").over(by_text) / F.col("n")).withColumn(
         "place", F.row_number().over(by_text.orderBy("texts", "code")))
     prefix = F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1  # shingles of no other text come first
     lists = saved(ranked.where((F.col("place") <= prefix) | (F.col("place") <= RELATIVES)).select(
-        "key", "code", "place", (F.col("place") <= prefix).alias("searched")))
+        "key", "code", "place", "n", "common", (F.col("place") <= prefix).alias("searched")))
     near = lists.where(F.col("place") <= RELATIVES)
     stars = near.join(near.groupBy("code").agg(F.min("key").alias("b")), "code").select(F.col("key").alias("a"), "b")
     family = components(stars).select(F.col("node").alias("key"), F.col("root").alias("family"))
-    family = texts.select("key").join(family, "key", "left").withColumn("family", F.coalesce("family", "key"))
-    room = family.groupBy("family").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    place = saved(family.join(room, "family").select(
-        "key", F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("chunks"))).alias("chunk")))
-    lists = lists.where("searched").join(place, "key").select("code", "chunk").distinct()
-    pairs = lists.join(lists.select("code", F.col("chunk").alias("with")), "code").where("chunk < with").select(
-        "chunk", "with").distinct()
-    chunks = saved(texts.join(place, "key").groupBy("chunk").agg(F.collect_list(F.struct("key", "codes")).alias("texts")))
-    others = chunks.select(F.col("chunk").alias("with"), F.col("texts").alias("others"))
-    pairs = pairs.join(chunks, "chunk").join(others, "with").select("texts", "others").unionByName(
-        chunks.where(F.size("texts") > 1).select("texts", F.array().cast(chunks.schema["texts"].dataType).alias("others")))
-
-    def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                own, others = row["texts"], row["others"]
-                keys = np.array([t["key"] for t in own + others], np.int64)
-                own, others = ([np.frombuffer(t["codes"], np.uint64) for t in side] for side in (own, others))
-                start = len(own) if others else 0  # without others, a chunk is searched against itself
-                found = [(q, s + start) for q, s in _occurrences(others or own, own, percent)]
-                if kept := _forest(found, keys):
-                    yield pa.RecordBatch.from_pylist(kept, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
-
-    return pairs.mapInArrow(search, "a long, b long")
+    family = lists.where("place = 1").select("key", "n", "common").join(family, "key", "left").withColumn(
+        "family", F.coalesce("family", "key"))
+    room = family.groupBy("family").agg(F.count("*").alias("texts"), F.ceil(
+        F.sum(F.when(F.col("n") <= LONG, F.col("n"))) / CHUNK).alias("chunks")).where("texts > 1")
+    chunk = F.when(F.col("n") > LONG, F.xxhash64("key", F.lit(1))).otherwise(
+        F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("chunks"))))
+    place = saved(family.join(room, "family").select("key", "family", "common", "n", chunk.alias("chunk")))
+
+    def gathered(keys: DataFrame, by: str, name: str) -> DataFrame:
+        return texts.join(keys, "key").groupBy(by).agg(F.collect_list(F.struct("key", "codes")).alias(name))
+
+    spread = place.groupBy("family").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low <> high")
+    rank = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("common"), "key"))
+    centres = place.join(spread, "family").withColumn("rank", rank).where(F.col("rank") <= CENTRES).select("key", "family")
+    chunks = gathered(place.select("key", F.struct("family", "chunk").alias("at")), "at", "texts").withColumn("family", F.col("at.family"))
+    links = saved(_search(chunks.join(gathered(centres, "family", "others"), "family", "left"), True, percent))
+
+    joined = saved(components(links))
+    found = lists.where("searched").select("key", "code").join(
+        lists.where("place = 1").select("key").join(place.select("key", "chunk"), "key", "left"), "key").join(
+        joined.withColumnRenamed("node", "key"), "key", "left").select(
+        "key", "code", F.coalesce("chunk", "key").alias("chunk"), F.coalesce("root", "key").alias("root"))
+    apart = found.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("code")
+    found = saved(found.join(apart, "code"))
+    spots = found.select("code", "chunk", "root").distinct()
+    pairs = spots.join(spots.select("code", F.col("chunk").alias("with"), F.col("root").alias("other")), "code").where(
+        "chunk < with and root <> other").select("chunk", "with").distinct()
+    open_texts = saved(gathered(found.select("key", "chunk").distinct(), "chunk", "texts"))
+    pairs = pairs.join(open_texts, "chunk").join(open_texts.select(F.col("chunk").alias("with"), F.col("texts").alias("others")), "with")
+    return _search(pairs, False, percent).unionByName(joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS,

@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from cartoflow.llm.graph import components
 from cartoflow.llm.near_copies import near_copies, without_near_copies
 
@@ -58,6 +60,31 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert kept == {i for i in ids if not sets[i] or want[i] == i}
 
 
+@pytest.mark.parametrize("chunk, long", [(300, 100), (5000, 2000)])
+def test_one_large_family_and_a_very_long_text(spark, monkeypatch, chunk, long):
+    monkeypatch.setattr("cartoflow.llm.near_copies.CHUNK", chunk)
+    monkeypatch.setattr("cartoflow.llm.near_copies.LONG", long)
+    monkeypatch.setattr("cartoflow.llm.near_copies.GATHERED", 2000)
+    rng = random.Random(6)
+    base = [f"v{rng.randrange(5000)}" for _ in range(150)]
+    texts = []
+    for _ in range(250):  # each near to the base, many not near to each other
+        copy = list(base)
+        for _ in range(rng.randrange(1, 5)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(copy))
+    far = list(base)
+    for i in range(0, 150, 14):
+        far[i] = "other"
+    texts += [" ".join(far), " ".join(base)]
+    book = [f"u{rng.randrange(9000)}" for _ in range(40_000)]
+    texts += [" ".join(book), " ".join(book[:-50]), " ".join(book[20_000:])]
+    sets = [plain_shingles(t) for t in texts]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)).collect()
+    assert {r.doc_id: r.component_id for r in got} == plain_components(range(len(texts)), links)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (7, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
