@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import acos, ceil, log, log2, pi
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +16,30 @@ from cartoflow.llm.vectors import matrix, units, usable_vectors
 
 #: Smallest cosine of linked vectors.
 COSINE = 0.98
-#: Hash tables and sign bits in each: a pair at COSINE is missed once in 100,000 times.
-TABLES, BITS = 16, 10
+#: Share of the pairs at COSINE that may meet in no hash table; nearer pairs are missed less often.
+MISSED = 1e-5
+#: Vectors of one label in a bucket, about.
+BUCKET = 16
 #: Vectors of a bucket that are compared at once; larger buckets are cut up.
 CELL = 1024
 
 
-def signatures(rows: np.ndarray) -> np.ndarray:
-    """For each vector and table, on which sides of BITS random planes it lies."""
-    planes = np.random.default_rng(11).standard_normal((rows.shape[1], TABLES * BITS))
-    sides = (rows @ planes > 0).reshape(len(rows), TABLES, BITS)
-    return sides @ (1 << np.arange(BITS))
+def tables_and_bits(rows: int) -> tuple[int, int]:
+    """Hash tables, and sign bits in each, for labels with up to so many vectors.
+
+    Bits grow with the logarithm of the rows, so buckets stay small; the
+    tables make up for the pairs that more bits part.
+    """
+    bits = min(max(ceil(log2(max(rows, 1) / BUCKET)), 4), 60)
+    together = (1 - acos(COSINE) / pi) ** bits
+    return ceil(log(MISSED) / log(1 - together)), bits
+
+
+def signatures(rows: np.ndarray, tables: int, bits: int) -> np.ndarray:
+    """For each vector and table, on which sides of ``bits`` random planes it lies."""
+    planes = np.random.default_rng(11).standard_normal((rows.shape[1], tables * bits))
+    sides = (rows @ planes > 0).reshape(len(rows), tables, bits)
+    return sides @ (1 << np.arange(bits))
 
 
 def _linked(rows: np.ndarray, marks: np.ndarray, part: np.ndarray, across: bool, table: int) -> np.ndarray:
@@ -54,7 +69,7 @@ def near_vectors(rows: DataFrame, vector: str = "embedding", label: str = "label
 
     Vectors meet when they lie on the same sides of all planes of a table;
     their cosine is then taken in double precision. A pair that meets in
-    several tables counts in the first. Equal vectors are one node with a
+    several tables counts in the first; one at COSINE in 1 / MISSED meets in none. Equal vectors are one node with a
     weight, and buckets of more than CELL vectors are compared cell by cell.
     Vectors with a null label, and null, zero or non-finite ones, have no links.
     """
@@ -64,15 +79,18 @@ def near_vectors(rows: DataFrame, vector: str = "embedding", label: str = "label
     nodes = saved(good.groupBy("key").agg(F.first("label").alias("label"), F.first("vector").alias("vector"),
                                           F.count("*").alias("weight"), F.min("vec_id").alias("smallest")))
 
+    most = nodes.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
+    tables, bits = tables_and_bits(most)
+
     def sign(vectors: pa.Array) -> pa.Array:
         sizes = np.array([len(v) for v in vectors])
-        out = np.zeros((len(vectors), TABLES), np.int64)
+        out = np.zeros((len(vectors), tables), np.int64)
         for size in np.unique(sizes):
             same = np.flatnonzero(sizes == size)
-            out[same] = signatures(matrix(vectors.take(pa.array(same))))
-        return pa.array(out.tolist(), pa.list_(pa.int32()))
+            out[same] = signatures(matrix(vectors.take(pa.array(same))), tables, bits)
+        return pa.array(out.tolist(), pa.list_(pa.int64()))
 
-    marked = saved(nodes.withColumn("marks", F.arrow_udf(sign, "array<int>")("vector")))
+    marked = saved(nodes.withColumn("marks", F.arrow_udf(sign, "array<long>")("vector")))
     placed = marked.select("key", "weight", "vector", "marks", F.posexplode("marks").alias("table", "mark"), F.xxhash64(
         "label", F.size("vector")).alias("kind")).withColumn("bucket", F.xxhash64("kind", "table", "mark"))
     parts = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
@@ -88,12 +106,12 @@ def near_vectors(rows: DataFrame, vector: str = "embedding", label: str = "label
         table = table.sort_by("cell").combine_chunks()
         cell = table.column("cell").to_numpy()
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)]])
-        keys, weights, part, across, tables = (table.column(c).to_numpy() for c in ("key", "weight", "part", "across", "table"))
-        marks = np.array(table.column("marks").to_pylist(), dtype=np.int32)
+        keys, weights, part, across, numbers = (table.column(c).to_numpy() for c in ("key", "weight", "part", "across", "table"))
+        marks = np.array(table.column("marks").to_pylist(), dtype=np.int64)
         found = []
         for a, b in zip(cuts, cuts[1:]):
             if b - a > 1:
-                near = _linked(units(matrix(table.column("vector").slice(a, b - a))), marks[a:b], part[a:b], across[a], tables[a])
+                near = _linked(units(matrix(table.column("vector").slice(a, b - a))), marks[a:b], part[a:b], across[a], numbers[a])
                 if near.any():
                     some = near.any(axis=1)
                     found.append((keys[a:b][some], (near @ weights[a:b])[some], keys[a:b][_roots(near)][some]))

@@ -94,10 +94,28 @@ def _valid(kind: str, value: Column) -> Column:
     return mod97(value) if kind == "iban" else F.lit(True)
 
 
+#: Matches whose running results are gathered in one array before the next is begun.
+GROUP = 256
+
+
 def _running(values: Column, kind: str, first, step) -> Column:
-    """Results of ``step(result before, value)`` for each of ``values``."""
-    return F.aggregate(values, F.array().cast(f"array<{kind}>"), lambda done, value: F.concat(
-        done, F.array(step(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(first)), value))))
+    """Results of ``step(result before, value)`` for each of ``values``.
+
+    An array grows by being copied, so results are gathered in groups; the
+    work is then in proportion to the number of matches.
+    """
+    groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / GROUP).cast("int")), lambda g: F.slice(
+        values, g * GROUP + 1, F.lit(GROUP)))
+
+    def last(done, start):
+        return F.coalesce(F.try_element_at(done, F.lit(-1)), start)
+
+    def add(done, group):
+        start = last(last(done, F.array().cast(f"array<{kind}>")), F.lit(first))
+        return F.concat(done, F.array(F.aggregate(group, F.array().cast(f"array<{kind}>"), lambda part, value: F.concat(
+            part, F.array(step(last(part, start), value))))))
+
+    return F.flatten(F.aggregate(groups, F.array().cast(f"array<array<{kind}>>"), add))
 
 
 def _contexts(gaps: Column, join, cut) -> Column:

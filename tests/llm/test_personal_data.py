@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 
@@ -71,6 +72,14 @@ def test_account_numbers_before_words_and_context_on_both_sides(spark):
     assert {r.text: [s.value for s in r.personal_data] for r in found} == texts
 
 
+def test_many_matches_in_one_text(spark):
+    log = "\n".join(f"10.{i // 250}.{i % 250}.7 GET" for i in range(40_000))
+    start = time.time()
+    row = find_personal_data(spark.createDataFrame([(log,)], "text string")).first()
+    assert ",".join(f"{s.kind}:{s.start}:{s.end}" for s in row.personal_data) == plain_spans(log)
+    assert time.time() - start < 60
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_documents(spark, data_root, scale):
     folder = os.path.join(data_root, scale)

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from cartoflow.llm.near_vectors import near_vectors
-from cartoflow.llm.neighbours import nearest
+from cartoflow.llm.near_vectors import near_vectors, signatures, tables_and_bits
+from cartoflow.llm.neighbours import Centroids, nearest
+from cartoflow.llm.vectors import units
 from pyspark.sql import functions as F
 
 from tests.llm.test_near_copies import plain_components
@@ -66,3 +67,43 @@ def test_neighbours_against_all_pairs(spark):
     assert not got
     assert hits >= 0.9 * 5 * sum(r[0] % 5 == 0 for r in good)
     assert nearest(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_every_length_is_searched(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(8 if i % 5 < 3 else 6).astype(np.float32).tolist(), 0) for i in range(1500)] + [(1500, [1.0], 0)]
+    got = {}
+    for r in nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(range(0, 1500, 20))
+    hits = 0
+    for i, found in got.items():
+        same = np.array([r[0] for r in rows if len(r[1]) == len(rows[i][1]) and r[0] != i])
+        close = units(np.array([rows[j][1] for j in same])) @ np.array(rows[i][1])
+        hits += len(found & set(same[np.argsort(-close)[:5]].tolist()))
+    assert hits >= 0.9 * 5 * len(got)
+
+
+def test_the_graph_leads_to_near_centroids_past_few_others():
+    rng = np.random.default_rng(7)
+    groups = rng.standard_normal((60, 32)) * 3
+    sample = units(np.repeat(groups, 80, axis=0) + rng.standard_normal((4800, 32)))
+    fitted = Centroids(sample, 300)
+    looked = []
+    for vector in sample[::97]:
+        reached = fitted.walk(vector)
+        looked.append(len(reached))
+        assert fitted.nearest(vector[None], 1)[0][0, 0] in fitted.search(vector)
+    assert np.mean(looked) < 150
+
+
+@pytest.mark.parametrize("rows", [10, 5_000, 10 ** 6, 10 ** 9])
+def test_pairs_at_the_threshold_meet(rows):
+    tables, bits = tables_and_bits(rows)
+    rng = np.random.default_rng(9)
+    a = units(rng.standard_normal((4000, 24)))
+    side = rng.standard_normal(a.shape)
+    side = units(side - (side * a).sum(axis=1, keepdims=True) * a)
+    b = 0.98 * a + np.sqrt(1 - 0.98 ** 2) * side
+    met = (signatures(a, tables, bits) == signatures(b, tables, bits)).any(axis=1)
+    assert met.sum() >= 3998
