@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import fold, read_table
+from cartoflow.llm.tables import fold, free_name, read_table
 from cartoflow.llm.words import blocks, text_bytes
 
 #: Labelled texts that the classifiers are fitted on, at most.
@@ -109,7 +109,8 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
     """``docs`` with ``language``: (lang, score, ambiguous).
 
     Texts that are null or have no letter are UNKNOWN with score 0; so are
-    all texts without a model. Whole texts are read.
+    all texts without a model. Whole texts are read. If ``docs`` has a column
+    ``language``, the new one is ``language_2``.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
@@ -127,8 +128,9 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "tex
     if model is not None:
         guess = F.arrow_udf(predict, "lang string, score double")(F.col(text))
         unknown = F.when(F.col(text).rlike(r"\p{L}"), guess).otherwise(unknown)
-    return docs.withColumn("language", unknown).withColumn(
-        "language", F.col("language").withField("ambiguous", F.col("language.score") < CLEAR_SCORE))
+    name = free_name(docs, "language")
+    return docs.withColumn(name, unknown).withColumn(
+        name, F.col(name).withField("ambiguous", F.col(name)["score"] < CLEAR_SCORE))
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     if model is None:
         return written
     found = with_language(written, model)
-    return found.withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", F.col(free_name(docs, "language"))["lang"])).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

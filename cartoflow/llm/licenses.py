@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import read_table
+from cartoflow.llm.tables import free_name, read_table
 
 #: Phrases that name a license when their words stand side by side.
 PHRASES = {
@@ -29,6 +29,10 @@ NOTICES = {
     "creative commons attribution sharealike": "cc-by-sa",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu library general public license": "lgpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license version 2": "mpl-2",
@@ -43,19 +47,25 @@ _WORD_BYTES = bytes(b + 32 if 65 <= b < 91 else b if b >= 128 or chr(b).isalnum(
 
 @dataclass
 class Notice:
-    """A notice with the pattern that checks a candidate, its pieces and the words that allow no edit."""
+    """A notice with the pattern that checks a candidate, its pieces and a pattern for each of its words."""
 
     label: str
     phrase: str
     edits: int
     pattern: regex.Pattern
     pieces: list[tuple[int, str]]
-    exact: list[regex.Pattern]
+    words: list[regex.Pattern]
 
-    def names(self, text: str, match: regex.Match) -> bool:
-        """Whether the words that tell licenses apart stand unchanged in a match."""
-        found = (word.search(text, match.start()) for word in self.exact)
-        return all(m and m.end() <= match.end() for m in found)
+    def says(self, found: str) -> bool:
+        """Whether a match has the notice's words, each with few edits, or just other spaces between them."""
+        words = found.split()
+        if len(words) != len(self.words):
+            return "".join(words) == self.phrase.replace(" ", "")
+        return all(pattern.fullmatch(word) for pattern, word in zip(self.words, words))
+
+
+def _edits_of(word: str) -> int:
+    return 0 if word.isdigit() or word in EXACT_WORDS else (len(word) + 1) // 4
 
 
 def notices(phrases: dict[str, str]) -> list[Notice]:
@@ -65,10 +75,9 @@ def notices(phrases: dict[str, str]) -> list[Notice]:
         phrase = phrase.encode().decode("latin-1")
         edits = len(phrase) // EDIT_EVERY
         cuts = [len(phrase) * i // (edits + 1) for i in range(edits + 2)]
-        exact = [regex.compile(f"(?<!{'[0-9]' if word.isdigit() else '[^ ]'}){word}(?![^ ])")
-                 for word in phrase.split() if word.isdigit() or word in EXACT_WORDS]
-        out.append(Notice(label, phrase, edits, regex.compile(f"(?b)(?:{regex.escape(phrase, literal_spaces=True)}){{e<={edits}}}"),
-                          [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:])], exact))
+        words = [regex.compile(f"(?:{regex.escape(word)}){{e<={_edits_of(word)}}}") for word in phrase.split()]
+        out.append(Notice(label, phrase, edits, regex.compile(f"(?b) (?:{regex.escape(phrase, literal_spaces=True)}){{e<={edits}}} "),
+                          [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:])], words))
     return out
 
 
@@ -95,11 +104,12 @@ class NoticeSearch:
                 first = done.get(notice.phrase, 0)
                 if last + 1 - length < first:
                     continue
-                start = max(first, last + 1 - length - at - notice.edits)
-                stop = start + len(notice.phrase) + 2 * notice.edits
-                if (match := notice.pattern.search(text, start, stop)) and notice.names(text, match):
-                    found.add((sum(match.fuzzy_counts), match.start(), match.end(), notice.label))
-                    done[notice.phrase] = match.end()
+                start = max(first, last - length - at - notice.edits)
+                stop = start + len(notice.phrase) + 2 * notice.edits + 2
+                # The spaces around a notice belong to the match, so it begins and ends with whole words.
+                if (match := notice.pattern.search(text, start, stop)) and notice.says(match[0]):
+                    found.add((sum(match.fuzzy_counts), match.start() + 1, match.end() - 1, notice.label))
+                    done[notice.phrase] = match.end() - 1
         kept: list[tuple[int, int, str, int]] = []
         for edits, start, end, label in sorted(found):
             if all(end <= a or start >= b for a, b, _, _ in kept):
@@ -138,7 +148,9 @@ def find_licenses(docs: DataFrame, text: str = "text", exact: dict[str, str] | N
     whether it is one of the ``exact`` phrases, and a score. A ``fuzzy``
     notice is cut into one piece more than it may have edits, so one piece
     must occur unchanged; around each such piece the whole notice is matched
-    with bounded errors, none of them in numbers and EXACT_WORDS. Null and empty texts have no words and no spans.
+    with bounded errors, none of them in numbers, very short words and
+    EXACT_WORDS, and no word may be missing or more. Null and empty texts have
+    no words and no spans. If ``docs`` has a column ``licenses``, the new one is ``licenses_2``.
     """
     exact, fuzzy = PHRASES if exact is None else exact, NOTICES if fuzzy is None else fuzzy
 
@@ -153,7 +165,7 @@ def find_licenses(docs: DataFrame, text: str = "text", exact: dict[str, str] | N
             yield pa.StructArray.from_arrays([pa.array(counts), pa.array(spans, pa.list_(SPAN))], ["n_words", "spans"])
 
     kind = "n_words long, spans array<struct<label:string,word:long,words:long,edits:long,exact:boolean,score:double>>"
-    return docs.withColumn("licenses", F.arrow_udf(scan, kind, F.ArrowUDFType.SCALAR_ITER)(F.col(text)))
+    return docs.withColumn(free_name(docs, "licenses"), F.arrow_udf(scan, kind, F.ArrowUDFType.SCALAR_ITER)(F.col(text)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from math import sqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import content_key, read_table, saved
+from cartoflow.llm.tables import aside, content_key, read_table, saved, spread_out
 
 #: A line on so many distinct sites is boilerplate.
 MIN_SITES = 10
@@ -52,17 +52,18 @@ def drop_boilerplate(docs: DataFrame, text: str = "text", site: str = "source",
     One text keeps each such line, so nothing leaves the collection
     altogether; equal texts are treated alike. Lines are compared without
     surrounding blanks, and blank lines always stay. A null text stays null.
+    If ``docs`` has a column ``n_removed``, the new one is ``n_removed_2``.
     """
     found = saved(boilerplate(docs, text, site, min_sites))
     flags = _lines(docs, text, site).join(found, "line", "left").groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("pos", F.coalesce(F.col("keeper") != F.col("key"), F.lit(False)).alias(
             "cut")))).alias("cuts")).where(F.exists("cuts", lambda c: c["cut"])).select(
         F.col("key").alias("cut_key"), F.transform("cuts", lambda c: c["cut"]).alias("cuts"))
-    left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.get("cuts", i)), "\n")
-    return docs.join(flags, content_key(F.col(text)) == F.col("cut_key"), "left").select(
-        *(F.when(F.col("cuts").isNull(), F.col(text)).otherwise(left).alias(text) if c == text else docs[c]
-          for c in docs.columns),
-        F.coalesce(F.size(F.filter("cuts", lambda c: c)), F.lit(0)).alias("n_removed"))
+    whole = F.col("doc")[text]
+    left = F.array_join(F.filter(F.split(whole, "\n"), lambda _, i: ~F.get("cuts", i)), "\n")
+    rows = aside(docs).join(flags, content_key(whole) == F.col("cut_key"), "left").withColumn(
+        "doc", F.col("doc").withField(text, F.when(F.col("cuts").isNull(), whole).otherwise(left)))
+    return spread_out(rows, docs, n_removed=F.coalesce(F.size(F.filter("cuts", lambda c: c)), F.lit(0)))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

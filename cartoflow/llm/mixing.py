@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import content_key, read_table, running_total, saved, word_count
+from cartoflow.llm.tables import aside, content_key, read_table, running_total, saved, spread_out, word_count
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -76,22 +76,24 @@ def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
-        block_words: int = BLOCK_WORDS) -> DataFrame:
+        block_words: int = BLOCK_WORDS, by_weight: bool = True) -> DataFrame:
     """Words that the mix takes of each document.
 
     Documents of a source are lined up in a shuffled order that depends on
     their content alone, cut into blocks of equal words and joined with the
-    schedule. Gives (doc_id, source, size, source_size, target, taken, key,
-    start), one row per input row; ``key`` is the row's content key and
-    ``start`` the number of words before it in its source. Every source with
-    words has a turn. Documents without words are never taken. A null source is a source of its own.
+    schedule. Gives (doc_id, source, size, source_size, target, taken, slot,
+    key, start), one row per input row; ``slot`` is the first slot that takes
+    some of the document, null for none, ``key`` the row's content key and
+    ``start`` the number of words before it in its source. Targets follow the
+    weights, or without ``by_weight`` the sizes. Every source with words has a turn. Documents without words are never taken. A null source is a source of its own.
     """
     units = saved(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         content_key(F.col(doc_id), F.col(source), F.col(text)).alias("key")))
-    sources = saved(with_turns(source_targets(units), block_words))
+    targets = source_targets(units)
+    sources = saved(with_turns(targets if by_weight else targets.withColumn("target", F.col("source_size")), block_words))
     times = schedule(docs.sparkSession, sources).groupBy("source_no", "block").agg(
-        F.count("*").alias("times"))
+        F.count("*").alias("times"), F.min("slot").alias("first"))
     rows = units.withColumnRenamed("source", "name").join(
         sources.select("source", "source_no", "source_size", "target", "blocks"), F.col("name").eqNullSafe(F.col("source"))).drop("name")
     placed = running_total(rows.where("size > 0"), ["source_no"], F.pmod(F.col("key.a"), F.lit(CELLS)), ["key"],
@@ -111,9 +113,10 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     inside = F.least(end, start_of(F.col("block") + 1)) - F.greatest(F.col("start"), start_of(F.col("block")))
     keys = ["doc_id", "source", "size", "source_size", "target", "key"]
     taken = parts.withColumn("inside", inside).join(times, ["source_no", "block"], "left").groupBy(
-        *keys, "source_no", "start").agg(F.sum(F.col("inside") * F.coalesce("times", F.lit(0))).cast("long").alias("taken"))
-    return taken.select(*keys, "taken", "start").unionByName(
-        rows.where("size = 0").select(*keys, F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("start")))
+        *keys, "source_no", "start").agg(F.sum(F.col("inside") * F.coalesce("times", F.lit(0))).cast("long").alias("taken"),
+        F.min("first").alias("slot"))
+    return taken.select(*keys, "taken", "slot", "start").unionByName(
+        rows.where("size = 0").select(*keys, F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("slot"), F.lit(None).cast("long").alias("start")))
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
@@ -122,13 +125,24 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     The first document of each source comes at least once.
     """
     copies = mix(docs, text, source, doc_id).where("taken > 0").groupBy(F.col("key").alias("mix_key")).agg(
-        F.greatest(F.round(F.sum("taken") / F.sum("size")), F.max(F.col("start") == 0).cast("int")).cast("int").alias("mix_copies")).where("mix_copies > 0")
-    key = content_key(F.col(doc_id), F.col(source), F.col(text))
-    return docs.join(copies, key == F.col("mix_key")).withColumn(
-        "mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*(docs[c] for c in docs.columns))
+        F.greatest(F.round(F.sum("taken") / F.sum("size")), F.max(F.col("start") == 0).cast("int")).cast("int").alias("copies")).where("copies > 0")
+    doc = F.col("doc")
+    rows = aside(docs).join(copies, content_key(doc[doc_id], doc[source], doc[text]) == F.col("mix_key"))
+    return spread_out(rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
+
+
+def in_schedule(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with ``slot``: their order in a schedule that takes all sources in proportion to their sizes.
+
+    Documents without words come first. If ``docs`` has a column ``slot``, the new one is ``slot_2``.
+    """
+    slots = mix(docs, text, source, doc_id, by_weight=False).groupBy(F.col("key").alias("mix_key")).agg(F.min("slot").alias("slot"))
+    doc = F.col("doc")
+    rows = aside(docs).join(slots, content_key(doc[doc_id], doc[source], doc[text]) == F.col("mix_key"))
+    return spread_out(rows, docs, slot=F.coalesce("slot", F.lit(0)))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What the mix takes of every document: (doc_id, size, source_size, target, taken)."""
+    """What the mix takes of every document: (doc_id, size, source_size, target, taken, slot)."""
     return mix(read_table(spark, folder, "documents").select("doc_id", "source", "text")).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", "slot")

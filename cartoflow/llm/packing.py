@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import read_table, running_total, saved, word_count
+from cartoflow.llm.mixing import in_schedule
+from cartoflow.llm.tables import free_name, read_table, running_total, saved, spread_out, word_count
 
 #: Lengths that batches are padded to, at most so many.
 BUCKETS = 16
@@ -14,7 +15,8 @@ BUCKETS = 16
 BATCH_WORDS = 65536
 #: Lengths up to this are counted one by one, longer ones in steps of 1/64 of a power of two.
 EXACT_LENGTHS = 1024
-CELLS = 4096
+#: Slots of the mix whose documents are put in order by one task.
+SLOTS = 4096
 
 
 def _bin(length: Column) -> Column:
@@ -50,36 +52,43 @@ def best_bounds(lengths: np.ndarray, counts: np.ndarray, words: np.ndarray, buck
     return bounds[::-1]
 
 
-def pack(docs: DataFrame, length: str, order: Column, buckets: int = BUCKETS,
+def pack(docs: DataFrame, length: str, order: Column, cell: Column | None = None, buckets: int = BUCKETS,
          batch_words: int = BATCH_WORDS) -> DataFrame:
     """``docs`` with (padded_length, batch, place): where each document is trained.
 
     The histogram of all lengths, at most 64 bars per doubling, gives the
-    ``buckets`` lengths with the least padding. Inside a bucket, documents in
-    the order of the 64-bit hash ``order`` fill batches whose padded size
-    stays within ``batch_words``; a longer document is a batch of its own.
-    Null lengths count as 0.
+    ``buckets`` lengths with the least padding. Inside a bucket, documents
+    in the order of ``order`` fill batches whose padded size stays within
+    ``batch_words``; a longer document is a batch of its own. ``cell`` is a
+    number that rises with the order and cuts it into ranges of bounded size;
+    by default ``order`` is a 64-bit hash. Null lengths count as 0. If
+    ``docs`` has one of the new columns, the name of the new one ends in ``_2``.
     """
-    rows = docs.withColumn(length, F.coalesce(F.col(length), F.lit(0)).cast("long"))
-    counted = saved(rows.groupBy(length).agg(F.count("*").alias("pack_count")))
-    bars = counted.groupBy(_bin(F.col(length)).alias("bar")).agg(F.max(length).alias("longest"), F.sum("pack_count").alias("n"), F.sum(
-        F.col(length) * F.col("pack_count")).alias("words")).orderBy("longest").collect()
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(length), F.lit(0)).cast("long").alias("length"),
+                       order.alias("order"), (F.shiftright(order, 52) if cell is None else cell).alias("cell"))
+    counted = saved(rows.groupBy("length").agg(F.count("*").alias("n")))
+    bars = counted.groupBy(_bin(F.col("length")).alias("bar")).agg(F.max("length").alias("longest"), F.sum("n").alias("n"), F.sum(
+        F.col("length") * F.col("n")).alias("words")).orderBy("longest").collect()
     table = np.array([(b["longest"], b["n"], b["words"]) for b in bars], dtype=np.float64).reshape(-1, 3)
     bounds = best_bounds(*table.T, buckets) or [0]
     limits = F.array(*(F.lit(b).cast("long") for b in bounds))
-    padded = F.element_at(F.filter(limits, lambda b: b >= F.col(length)), 1)
+    padded = F.element_at(F.filter(limits, lambda b: b >= F.col("length")), 1)
     # Joined by length, so that a length computed from a text is not computed again for each bucket.
-    sizes = counted.select(F.col(length).alias("pack_length"), padded.alias("padded_length"))
-    rows = rows.withColumn("pack_order", order).join(sizes, F.col(length) == F.col("pack_length")).drop("pack_length")
-    rows = running_total(rows, ["padded_length"], F.pmod("pack_order", F.lit(CELLS)), ["pack_order", length], F.lit(1), "turn")
-    room = F.greatest(F.floor(F.lit(batch_words) / F.greatest("padded_length", F.lit(1))), F.lit(1))
-    return rows.withColumn("batch", F.floor(F.col("turn") / room)).withColumn("place", F.col("turn") % room).drop(
-        "turn", "pack_order")
+    rows = rows.join(counted.select("length", padded.alias("padded")), "length")
+    rows = running_total(rows, ["padded"], F.col("cell"), ["order", "length"], F.lit(1), "turn")
+    room = F.greatest(F.floor(F.lit(batch_words) / F.greatest("padded", F.lit(1))), F.lit(1))
+    return spread_out(rows, docs, padded_length=F.col("padded"), batch=F.floor(F.col("turn") / room), place=F.col("turn") % room)
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
-    """Documents with their text, length in words and place in the batches."""
-    return pack(docs.withColumn("n_words", word_count(F.col("text"))), "n_words", F.xxhash64("doc_id", "text"))
+    """Documents with their slot in the mix of sources, length in words and place in the batches.
+
+    Batches follow the slots, so each has the sources in proportion.
+    """
+    rows = in_schedule(docs)
+    slot, length = F.col(rows.columns[-1]), free_name(rows, "n_words")
+    return pack(rows.withColumn(length, word_count(F.col("text"))), length,
+                F.struct(slot, F.xxhash64("doc_id", "text")), F.floor(slot / SLOTS))
 
 
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartoflow.llm.tables import read_table
+from cartoflow.llm.tables import free_name, read_table
 
 #: Characters on each side of a match that are searched for context words.
 CONTEXT = 40
@@ -158,15 +158,16 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     mod-97 check (bank accounts) confirm them; context words near a span
     raise its score, and kinds that look like ordinary numbers are reported
     only with such a word. Positions count characters, ``end`` is exclusive,
-    spans are sorted by start and kind. Null and empty texts have none.
+    spans are sorted by start and kind. Null and empty texts have none. If
+    ``docs`` has a column ``personal_data``, the new one is ``personal_data_2``.
     """
-    names = [f"_{k.name}_found" for k in KINDS]
+    names = [free_name(docs, f"{k.name}_found") for k in KINDS]
     value = F.col(text)
     rows = docs.withColumns({n: F.when(value.rlike(k.hint), F.regexp_extract_all(value, F.lit(k.pattern), F.lit(0)))
                              for n, k in zip(names, KINDS)})
     spans = [F.when(F.size(n) > 0, _spans(k, i, value, F.col(n))).otherwise(F.array().cast(SPANS))
              for i, (n, k) in enumerate(zip(names, KINDS))]
-    return rows.withColumn("personal_data", F.sort_array(F.concat(*spans))).drop(*names)
+    return rows.withColumn(free_name(docs, "personal_data"), F.sort_array(F.concat(*spans))).drop(*names)
 
 
 def _joined(spans: Column) -> Column:

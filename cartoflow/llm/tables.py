@@ -39,6 +39,17 @@ def free_name(docs: DataFrame, name: str) -> str:
     return free
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """Whole rows as one column ``doc``, so that columns added for a while clash with none."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
+def spread_out(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """Undo ``aside`` and add columns ``new`` under names that are free in ``docs``."""
+    return rows.select(*(F.col("doc")[c].alias(c) for c in docs.columns),
+                       *(column.alias(free_name(docs, name)) for name, column in new.items()))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, UPPER, LOWER)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cartoflow.llm.language import document_languages, fit_languages, keep_known_languages, with_language
 from cartoflow.llm.licenses import NOTICES, NoticeSearch, find_licenses
 from cartoflow.llm.lines import drop_boilerplate
-from cartoflow.llm.mixing import mix, mixed_documents
-from cartoflow.llm.packing import best_bounds, pack
+from cartoflow.llm.mixing import in_schedule, mix, mixed_documents, schedule, source_targets, with_turns
+from cartoflow.llm.packing import best_bounds, pack, packed_documents
 
 
 def test_lines_on_many_sites_stay_in_one_text(spark):
@@ -56,6 +56,11 @@ def test_edits_do_not_turn_one_license_into_another():
         "gnu general public license version 1 gnu general public licence version 2": ["gpl-2"],
         "gnu general public licence version 3": ["gpl-3"], "relesed under the mit licence": ["mit"],
         "creative commons attribution non commercial": ["cc-by-nc"],
+        "gnu library general public license version 2": ["lgpl"],
+        "permission is not hereby granted free of charge to any person obtaining a copy": [],
+        "permission is hereby granted free of charge to any persn obtaining a copy": ["mit"],
+        "gnu general public license as published by the free software foundation either version 3 of the license": ["gpl-3"],
+        "gnu general public license as published by the free software foundation version 2": ["gpl-2"],
     }
     assert {t: [s["label"] for s in search.search(f" {t} ")] for t in texts} == texts
 
@@ -85,6 +90,22 @@ def test_mix_comes_near_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_schedule_is_mixed(spark):
+    rows = [(i, "w " * 640, s) for i, s in enumerate(["a"] * 60 + ["b"] * 25 + ["c"] * 15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sources = with_turns(source_targets(docs.select("source", F.lit(640).cast("long").alias("size")))).persist()
+    turns = {r.source_no: r.turns for r in sources.collect()}
+    order = [r.source_no for r in schedule(spark, sources).orderBy("slot").collect()]
+    assert len(order) == sum(turns.values())
+    for start in range(0, len(order) - 50, 10):
+        for source, n in turns.items():
+            assert abs(order[start:start + 50].count(source) - 50 * n / len(order)) <= 4
+    slots = sorted((r.slot, r.source) for r in in_schedule(docs).collect())
+    assert all(abs(sum(s == "a" for _, s in slots[i:i + 20]) - 12) <= 3 for i in range(80))
+    batches = packed_documents(docs).groupBy("batch").pivot("source").count().na.fill(0).collect()
+    assert len(batches) == 1 and batches[0].a == 60
+
+
 def test_small_sources_meet_their_targets(spark):
     rows = [(i, "w " * 400, "a") for i in range(40)] + [(100 + n, "w " * n, f"b{n:03}") for n in (1, 5, 40, 43, 129, 300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -109,7 +130,7 @@ def test_buckets_have_the_least_padding(spark):
     assert padding(best_bounds(lengths, counts, lengths * counts, 4)) == best
     rows = spark.createDataFrame([(i, int(n)) for i, n in enumerate(rng.integers(0, 3000, 400))] + [(900, None), (901, 9000)], "id long, n long")
     got = pack(rows, "n", F.xxhash64("id"), buckets=5, batch_words=8000).collect()
-    assert len(got) == 402 and all(r.n <= r.padded_length for r in got)
+    assert len(got) == 402 and all((r.n or 0) <= r.padded_length for r in got)
     places = {(r.padded_length, r.batch, r.place) for r in got}
     assert len(places) == 402
     assert all(r.place == 0 or (r.place + 1) * r.padded_length <= 8000 for r in got)
