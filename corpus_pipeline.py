@@ -27,8 +27,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut boilerplate lines; ``n_chars`` follows the text, and documents left without any text go."""
     cut = drop_boilerplate(docs)
-    kept = cut.where((F.col("n_removed") == 0) | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
-    return kept.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(
+    removed = F.col(cut.columns[-1])
+    kept = cut.where((removed == 0) | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
+    return kept.withColumn("n_chars", F.when(removed == 0, F.col("n_chars")).otherwise(
         F.length("text").cast("long"))).select(docs.columns)
 
 
