@@ -183,29 +183,24 @@ def _forest(pairs: list[tuple[int, int]], keys: np.ndarray) -> list[dict]:
     return kept
 
 
-def _sets(texts: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Keys and shingles of a list of texts (key, codes)."""
-    if not texts.is_valid or not len(texts.values):
-        return np.empty(0, np.int64), []
-    keys, codes = texts.values.flatten()
-    cuts = codes.offsets.to_numpy()
-    values = codes.values.to_numpy().view(np.uint64)
-    return keys.to_numpy(), [values[a:b] for a, b in zip(cuts, cuts[1:])]
-
-
-def _search(pairs: DataFrame, within: bool, percent: int) -> DataFrame:
-    """Links (a, b) between ``texts`` and ``others`` of each row, and ``within`` the texts."""
-    def search(batches):
-        for batch in batches:
-            for texts, others in zip(batch.column("texts"), batch.column("others")):
-                (keys, own), (other_keys, other) = _sets(texts), _sets(others)
-                found = _occurrences(own, own, percent) if within else []
-                if other:
-                    found += [(q, s + len(own)) for q, s in _occurrences(other, own, percent)]
-                if kept := _forest(found, np.append(keys, other_keys)):
-                    yield pa.RecordBatch.from_pylist(kept, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+def _search(rows: DataFrame, within: bool, percent: int) -> DataFrame:
+    """Links (a, b) between texts (at, key, codes, other) of one place ``at``.
+
+    Texts where ``other`` is false are compared with those where it is true, and ``within`` also with each other.
+    """
+    def search(table: pa.Table) -> pa.Table:
+        codes = table.column("codes").combine_chunks()
+        cuts, values = codes.offsets.to_numpy(), codes.values.to_numpy().view(np.uint64)
+        sets = [values[a:b] for a, b in zip(cuts, cuts[1:])]
+        keys, other = table.column("key").to_numpy(), table.column("other").to_numpy()
+        own, others = np.flatnonzero(~other), np.flatnonzero(other)
+        found = []
+        for side in ([own] if within else []) + ([others] if len(others) else []):
+            pairs = _occurrences([sets[i] for i in side], [sets[i] for i in own], percent) if len(own) else []
+            found += [(own[q], side[s]) for q, s in pairs]
+        return pa.Table.from_pylist(_forest(found, keys), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    return pairs.select("texts", "others").mapInArrow(search, "a long, b long")
+    return rows.groupBy("at").applyInArrow(search, "a long, b long")
 
 
 def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -246,20 +241,19 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
     family = components(stars).select(F.col("node").alias("key"), F.col("root").alias("family"))
     family = lists.where("place = 1").select("key", "n", "common").join(family, "key", "left").withColumn(
         "family", F.coalesce("family", "key"))
-    room = family.groupBy("family").agg(F.count("*").alias("texts"), F.ceil(
-        F.sum(F.when(F.col("n") <= LONG, F.col("n"))) / CHUNK).alias("chunks")).where("texts > 1")
-    chunk = F.when(F.col("n") > LONG, F.xxhash64("key", F.lit(1))).otherwise(
-        F.xxhash64("family", F.pmod(F.xxhash64("key"), F.col("chunks"))))
+    room = family.groupBy("family").agg(F.count("*").alias("texts"), F.coalesce(F.ceil(
+        F.sum(F.when(F.col("n") <= LONG, F.col("n"))) / CHUNK), F.lit(1)).alias("chunks")).where("texts > 1")
+    bins = -(-(family.agg(F.sum("n")).first()[0] or 1) // CHUNK)  # small families share chunks
+    chunk = F.when(F.col("n") > LONG, F.xxhash64("key", F.lit(1))).when(F.col("chunks") > 1, F.xxhash64(
+        "family", F.pmod(F.xxhash64("key"), F.col("chunks")))).otherwise(F.pmod(F.xxhash64("family"), F.lit(bins)))
     place = saved(family.join(room, "family").select("key", "family", "common", "n", chunk.alias("chunk")))
 
-    def gathered(keys: DataFrame, by: str, name: str) -> DataFrame:
-        return texts.join(keys, "key").groupBy(by).agg(F.collect_list(F.struct("key", "codes")).alias(name))
-
     spread = place.groupBy("family").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high")).where("low <> high")
     rank = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("common"), "key"))
     centres = place.join(spread, "family").withColumn("rank", rank).where(F.col("rank") <= CENTRES).select("key", "family")
-    chunks = gathered(place.select("key", F.struct("family", "chunk").alias("at")), "at", "texts").withColumn("family", F.col("at.family"))
-    links = saved(_search(chunks.join(gathered(centres, "family", "others"), "family", "left"), True, percent))
+    visits = centres.join(place.select("family", "chunk").distinct(), "family").select("key", F.col("chunk").alias("at"), F.lit(True).alias("other"))
+    visits = place.select("key", F.col("chunk").alias("at"), F.lit(False).alias("other")).unionByName(visits)
+    links = saved(_search(texts.join(visits, "key"), True, percent))
 
     joined = saved(components(links))
     found = lists.where("searched").select("key", "code").join(
@@ -271,9 +265,12 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
     spots = found.select("code", "chunk", "root").distinct()
     pairs = spots.join(spots.select("code", F.col("chunk").alias("with"), F.col("root").alias("other")), "code").where(
         "chunk < with and root <> other").select("chunk", "with").distinct()
-    open_texts = saved(gathered(found.select("key", "chunk").distinct(), "chunk", "texts"))
-    pairs = pairs.join(open_texts, "chunk").join(open_texts.select(F.col("chunk").alias("with"), F.col("texts").alias("others")), "with")
-    return _search(pairs, False, percent).unionByName(joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    pairs = pairs.withColumn("at", F.xxhash64("chunk", "with"))
+    still = found.select("key", "chunk").distinct()
+    visits = still.join(pairs, "chunk").select("key", "at", F.lit(False).alias("other")).unionByName(
+        still.join(pairs, still.chunk == pairs["with"]).select("key", "at", F.lit(True).alias("other")))
+    return _search(texts.join(visits, "key"), False, percent).unionByName(
+        joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS,

@@ -15,9 +15,9 @@ from cartoflow.llm.tables import saved
 #: First characters of a prefix, and how much longer it gets where too many texts share it.
 FIRST, LONGER = 12, 8
 #: Texts that share a prefix have at most so many bytes, unless the prefix has LONGEST characters.
-RANGE_BYTES, LONGEST = 32_000_000, 50_000
+RANGE_BYTES, LONGEST = 4_000_000, 50_000
 #: A trie takes texts up to so many bytes, and then the rest of its range.
-TRIE_BYTES = 8_000_000
+TRIE_BYTES = 4_000_000
 #: Broadcast up to so many crowded prefixes; beyond it they are joined by a shuffle.
 BROADCAST_PREFIXES = 10_000
 
