@@ -16,8 +16,6 @@ from cartoflow.llm.words import blocks, joined_codes, word_codes
 WORDS, PERCENT = 5, 80
 #: Shingles that a map task gathers before it sends packets, and text bytes that it reads at once.
 GATHERED, BLOCK_BYTES = 300_000, 500_000
-#: Text bytes whose shingles are counted in one bucket, about.
-BUCKET_BYTES = 4_000_000
 #: Shingles of the texts that are searched together, about; a text with over LONG of them is searched by itself.
 CHUNK, LONG = 100_000, 25_000
 #: Texts that have one of their so many rarest common shingles in common are likely relatives.
@@ -72,8 +70,7 @@ def shared_shingles(docs: DataFrame, words: int = WORDS) -> DataFrame:
     Shingles that several texts of one packet have are counted at once and
     sent on without their texts, so a very common one takes little room anywhere.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(bucket_count(docs.sparkSession), size // BUCKET_BYTES)
+    buckets = bucket_count(docs.sparkSession)
     kinds = {"keys": np.int64, "sizes": np.uint32, "shared": np.uint32, "owner_keys": np.int64, "codes": np.uint64,
              "owners": np.uint32, "common": np.uint64}
     columns = list(kinds)
@@ -260,11 +257,16 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
         lists.where("place = 1").select("key").join(place.select("key", "chunk"), "key", "left"), "key").join(
         joined.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "code", F.coalesce("chunk", "key").alias("chunk"), F.coalesce("root", "key").alias("root"))
-    apart = found.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("code")
-    found = saved(found.join(apart, "code"))
-    spots = found.select("code", "chunk", "root").distinct()
-    pairs = spots.join(spots.select("code", F.col("chunk").alias("with"), F.col("root").alias("other")), "code").where(
-        "chunk < with and root <> other").select("chunk", "with").distinct()
+    spots = saved(found.groupBy("code", "chunk").agg(F.min("root").alias("low"), F.max("root").alias("high")))
+    # Of shingles that are in the same chunks, one is enough to bring those together.
+    apart = spots.groupBy("code").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.struct(*(F.sum(F.shiftright(
+        F.xxhash64(F.lit(i), "chunk", "low", "high"), 20)).alias(f"sum{i}") for i in range(3))).alias("spots")).where("low <> high")
+    codes = saved(apart.select("code", "spots"))
+    found = found.join(codes, "code")
+    spots = spots.join(codes.groupBy("spots").agg(F.min("code").alias("code")), "code")
+    pairs = spots.join(spots.select("code", F.col("chunk").alias("with"), F.col("low").alias("other_low"), F.col("high").alias(
+        "other_high")), "code").where("chunk < with and (least(low, other_low) <> greatest(high, other_high))").select(
+        "chunk", "with").distinct()
     pairs = pairs.withColumn("at", F.xxhash64("chunk", "with"))
     still = found.select("key", "chunk").distinct()
     visits = still.join(pairs, "chunk").select("key", "at", F.lit(False).alias("other")).unionByName(
