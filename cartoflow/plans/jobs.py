@@ -600,6 +600,11 @@ def poi_history(spark: SparkSession, d: str) -> DataFrame:
     return HI.poi_history(_all_nodes(spark, d), _changes(spark, d), _index(spark, d))
 
 
+def requests_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """What each logged selection request would have returned when it was made."""
+    return RQ.answers_as_of(_selection_requests(spark, d), poi_history(spark, d))
+
+
 def refresh_poi_store(spark: SparkSession, d: str) -> DataFrame:
     """Refresh a store built from the snapshot with the change feed."""
     root = new_work_path(spark, "poi-store-refresh")

@@ -9,8 +9,8 @@ node rows (``pts``) and their crossing-rule containment (``region_in``).
 ``-- prelude: extracts`` numbers the extract rows instead,
 ``-- prelude: store`` adds the point-store rows of ``_store_prelude.sql`` and
 ``-- prelude: merged store`` builds them from nodes merged with the change
-feed; ``-- prelude: versions`` numbers every version of a node that either
-holds; the ``legacy`` preludes add angle-sum containment over legacy
+feed; ``-- prelude: history`` numbers every version of a node that either
+holds and forms its ``periods``; the ``legacy`` preludes add angle-sum containment over legacy
 polygons (``legacy_in``) and the ``methods`` preludes all four rules
 (``m_in``).
 """
@@ -29,8 +29,8 @@ _PRELUDES = {
                                  "_store_prelude.sql"),
     "-- prelude: feed store": ("_regions_prelude.sql", "_points_feed.sql", "_crossing.sql",
                                "_store_prelude.sql"),
-    "-- prelude: versions": ("_regions_prelude.sql", "_points_versions.sql", "_crossing.sql",
-                             "_store_prelude.sql"),
+    "-- prelude: history": ("_regions_prelude.sql", "_points_versions.sql", "_crossing.sql",
+                            "_store_prelude.sql", "_history.sql"),
     "-- prelude: methods": ("_regions_prelude.sql", "_points_nodes.sql", "_crossing.sql",
                             "_methods.sql"),
     "-- prelude: extract methods": ("_regions_prelude.sql", "_points_extracts.sql",
