@@ -262,15 +262,14 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
     apart = spots.groupBy("code").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.struct(*(F.sum(F.shiftright(
         F.xxhash64(F.lit(i), "chunk", "low", "high"), 20)).alias(f"sum{i}") for i in range(3))).alias("spots")).where("low <> high")
     codes = saved(apart.select("code", "spots"))
-    found = found.join(codes, "code")
     spots = spots.join(codes.groupBy("spots").agg(F.min("code").alias("code")), "code")
-    pairs = spots.join(spots.select("code", F.col("chunk").alias("with"), F.col("low").alias("other_low"), F.col("high").alias(
-        "other_high")), "code").where("chunk < with and (least(low, other_low) <> greatest(high, other_high))").select(
-        "chunk", "with").distinct()
-    pairs = pairs.withColumn("at", F.xxhash64("chunk", "with"))
-    still = found.select("key", "chunk").distinct()
-    visits = still.join(pairs, "chunk").select("key", "at", F.lit(False).alias("other")).unionByName(
-        still.join(pairs, still.chunk == pairs["with"]).select("key", "at", F.lit(True).alias("other")))
+    pairs = saved(spots.join(spots.select("spots", F.col("chunk").alias("with"), F.col("low").alias("other_low"), F.col("high").alias(
+        "other_high")), "spots").where("chunk < with and (least(low, other_low) <> greatest(high, other_high))").select(
+        "spots", "chunk", "with", F.xxhash64("chunk", "with").alias("at")))
+    # Only the texts that have such a shingle go to the chunks' meeting.
+    still = saved(found.join(codes, "code").select("spots", "key", "chunk").distinct())
+    visits = still.join(pairs, ["spots", "chunk"]).select("key", "at", F.lit(False).alias("other")).unionByName(
+        still.withColumnRenamed("chunk", "with").join(pairs, ["spots", "with"]).select("key", "at", F.lit(True).alias("other"))).distinct()
     return _search(texts.join(visits, "key"), False, percent).unionByName(
         joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
