@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartoflow.functions import geometry as G
 from cartoflow.functions import tags as TG
 from cartoflow.operators import analysis as AN
+from cartoflow.operators import borders as BO
 from cartoflow.operators import changes as CH
 from cartoflow.operators import cities as CT
 from cartoflow.operators import feed as FD
@@ -473,6 +474,11 @@ def unassigned_pois(spark: SparkSession, d: str) -> DataFrame:
     return SP.points_in_region(pois, _index(spark, d), inside=False)
 
 
+def nearest_border(spark: SparkSession, d: str) -> DataFrame:
+    """Points of interest that no region contains, with the nearest region and its distance."""
+    return BO.nearest_border(unassigned_pois(spark, d), _regions(spark, d))
+
+
 def assign_region_grid(spark: SparkSession, d: str) -> DataFrame:
     """Approximate region per valid node through a 0.01 degree cell lookup."""
     return GR.assign_region_grid(_finite(_valid_points(spark, d)), _index(spark, d))
