@@ -66,13 +66,12 @@ def late_changes(changes: DataFrame) -> DataFrame:
                        F.col("_best.version").alias("newer_version"), lag.alias("lag_seconds"))
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge the change feed into the node snapshot.
+def newest_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """``id, _b``: the row that counts for each node, deleted nodes included.
 
-    Per id the row with the highest version wins; at equal versions a change
-    beats the snapshot and the earliest-received change beats later ones.
-    Deleted nodes are removed. Arrival order never lets a lower version
-    overwrite a higher one.
+    The highest version wins; at equal versions a change beats the snapshot
+    and the earliest-received change beats later ones, so the order of
+    arrival never matters. Both inputs may be streams.
     """
     payload = [c for c in NODE_COLUMNS if c not in ("id", "version")]
     snap = snapshot.select(
@@ -82,7 +81,15 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         "id", "version", F.lit(1).alias("_is_change"),
         (-F.unix_micros("received_at")).alias("_neg_rx"), "action", *payload)
     best = F.max(F.struct("version", "_is_change", "_neg_rx", "action", *payload))
-    merged = snap.unionByName(chg).groupBy("id").agg(best.alias("_b"))
-    return (merged.where(F.col("_b.action") != "delete")
-            .select("id", *[F.col(f"_b.{c}").alias(c) for c in ["version", *payload]])
-            .select(*NODE_COLUMNS))
+    return snap.unionByName(chg).groupBy("id").agg(best.alias("_b"))
+
+
+def remaining_nodes(newest: DataFrame) -> DataFrame:
+    """Node rows of ``newest_versions`` without the deleted nodes."""
+    return newest.where(F.col("_b.action") != "delete").select(
+        *[F.col("id") if c == "id" else F.col(f"_b.{c}").alias(c) for c in NODE_COLUMNS])
+
+
+def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge the change feed into the node snapshot; deleted nodes are removed."""
+    return remaining_nodes(newest_versions(snapshot, changes))

@@ -626,9 +626,8 @@ def refresh_poi_store_stream(spark: SparkSession, d: str) -> DataFrame:
     root = f"{work}/store"
     PL.build_poi_store(spark, table_path(d, "osm_nodes"), table_path(d, "shapes"),
                        table_path(d, "country_info"), root)
-    nodes = N.latest_versions(_all_nodes(spark, d)).select(*N_COLUMNS)
-    SC.refresh_store_stream(spark, table_path(d, "node_changes"), nodes, _index(spark, d), root,
-                         f"{work}/state", f"{work}/checkpoint")
+    SC.refresh_store_stream(spark, table_path(d, "osm_nodes"), table_path(d, "node_changes"), _index(spark, d),
+                            root, f"{work}/points", f"{work}/checkpoint")
     return RD.read_store(spark, root)
 
 

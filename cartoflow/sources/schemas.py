@@ -62,6 +62,8 @@ POI_STORE = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("condition", T.StringType()),
 ])
+# The stored points with the node that each one comes from.
+POINTS = T.StructType([T.StructField("id", T.LongType()), *POI_STORE.fields])
 
 
 def subset(schema: T.StructType, columns) -> T.StructType:

@@ -86,3 +86,32 @@ def test_refresh_rewrites_only_changed_partitions(spark):
         sorted(map(tuple, new.collect()))
     assert sorted(os.listdir(f"{root}/country=a/condition=pub")) == keep_files
     assert RF.refresh_store(spark, new, root).count() == 0
+
+
+def test_points_of_named_nodes_are_replaced_and_a_broken_run_can_be_repeated(spark):
+    work = tempfile.mkdtemp(prefix="run-points-")
+    points, store = f"{work}/points", f"{work}/store"
+    schema = "id long, latitude double, longitude double, country string, condition string"
+    old = spark.createDataFrame([(1, 1.0, 1.0, "a", "pub"), (2, 1.0, 1.0, "a", "pub"), (3, 3.0, 3.0, "b", "bar"),
+                                 (4, 4.0, 4.0, "c", "cafe"), (5, 5.0, 5.0, "c", "cafe")], schema)
+    ST.write_store(old.limit(1), store)
+    RF.start_points(spark, old, points, store)
+    untouched = sorted(os.listdir(f"{store}/country=c/condition=cafe"))
+    # Node 2 moves to a new selection, 3 goes, 4 stays as it is and 9 is no point.
+    nodes = spark.createDataFrame([(2,), (3,), (4,), (9,)], "id long")
+    new = spark.createDataFrame([(2, 2.0, 2.0, "d", "pub"), (4, 4.0, 4.0, "c", "cafe")], schema)
+    want = [(1, 1.0, 1.0, "a", "pub"), (2, 2.0, 2.0, "d", "pub"), (4, 4.0, 4.0, "c", "cafe"), (5, 5.0, 5.0, "c", "cafe")]
+
+    def check():
+        assert sorted(map(tuple, RF.read_points(spark, points).collect())) == want
+        assert sorted(map(tuple, RD.read_store(spark, store).collect())) == sorted(r[1:] for r in want)
+        assert sorted(os.listdir(f"{store}/country=c/condition=cafe")) == untouched
+
+    changed = RF.replace_points(spark, nodes, new, points, store)
+    assert sorted(changed) == [("a", "pub", False), ("b", "bar", True), ("d", "pub", False)]
+    check()
+    assert RF.replace_points(spark, nodes, new, points, store) == []
+    # As after a run that ended with the store written and only one selection of points.
+    RF.rewrite_partitions(spark, old, points, [("a", "pub", False)], RF.POINTS)
+    assert RF.replace_points(spark, nodes, new, points, store) == [("a", "pub", False)]
+    check()
