@@ -22,6 +22,8 @@ CHUNK, LONG = 100_000, 25_000
 RELATIVES = 4
 #: Texts of each group of likely relatives that all others are compared with first.
 CENTRES = 4
+#: Shared shingles are told apart by so many marks when texts are sent to other chunks; equal marks only send a text in vain.
+MARKS = 4096
 #: Broadcast the keys of repeated texts up to so many; beyond it they are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
@@ -263,13 +265,16 @@ def near_copy_links(docs: DataFrame, counts: DataFrame, words: int = WORDS, perc
         F.xxhash64(F.lit(i), "chunk", "low", "high"), 20)).alias(f"sum{i}") for i in range(3))).alias("spots")).where("low <> high")
     codes = saved(apart.select("code", "spots"))
     spots = spots.join(codes.groupBy("spots").agg(F.min("code").alias("code")), "code")
+    mark = F.pmod(F.xxhash64("spots"), F.lit(MARKS)).cast("int")
     pairs = saved(spots.join(spots.select("spots", F.col("chunk").alias("with"), F.col("low").alias("other_low"), F.col("high").alias(
-        "other_high")), "spots").where("chunk < with and (least(low, other_low) <> greatest(high, other_high))").select(
-        "spots", "chunk", "with", F.xxhash64("chunk", "with").alias("at")))
-    # Only the texts that have such a shingle go to the chunks' meeting.
-    still = saved(found.join(codes, "code").select("spots", "key", "chunk").distinct())
-    visits = still.join(pairs, ["spots", "chunk"]).select("key", "at", F.lit(False).alias("other")).unionByName(
-        still.withColumnRenamed("chunk", "with").join(pairs, ["spots", "with"]).select("key", "at", F.lit(True).alias("other"))).distinct()
+        "other_high")), "spots").where("chunk < with and (least(low, other_low) <> greatest(high, other_high))").groupBy(
+        "chunk", "with").agg(F.collect_set(mark).alias("marks")).withColumn("at", F.xxhash64("chunk", "with")))
+    # Only texts that have a shingle of both chunks go to their meeting, each once however many it has.
+    still = saved(found.join(codes, "code").groupBy("key", "chunk").agg(F.collect_set(mark).alias("own")))
+    meet = F.arrays_overlap("own", "marks")
+    visits = still.join(pairs.withColumnRenamed("chunk", "one"), (F.col("chunk") == F.col("one")) & meet).select(
+        "key", "at", F.lit(False).alias("other")).unionByName(
+        still.join(pairs.drop("chunk"), (F.col("chunk") == F.col("with")) & meet).select("key", "at", F.lit(True).alias("other")))
     return _search(texts.join(visits, "key"), False, percent).unionByName(
         joined.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
