@@ -23,9 +23,10 @@ LEVELS = (0.005, 0.05, 0.5, 5.0, 360.0)
 MAX_CELLS_PER_AXIS = 4
 # Cells named by requests are broadcast up to this number, to sift the points before the join.
 MAX_BROADCAST_CELLS = 2_000_000
-# Cell size, in degrees, at which points are counted for requests far from any; at most
-# 2,664 cells cover the globe.
-COUNT_DEG = 5.0
+# Cells of the search for the nearest points are divided by STEP along each axis, from 45 degrees
+# down to about 750 m.
+STEP = 3
+STEPS = tuple(45.0 / STEP ** i for i in range(9))
 
 
 def _cols(size: float) -> int:
@@ -132,101 +133,63 @@ def nearby_pois(requests: DataFrame, store: DataFrame) -> DataFrame:
             .where(F.col("distance_m") <= F.col("radius_m")).drop("radius_m"))
 
 
-def _guard_m(lat: Column, lon: Column, size: float, cy: Column, cx: Column) -> Column:
-    """Lower bound of the distance from a request to any point outside the
-    3 x 3 block of cells around its own cell."""
-    south = (cy - 1) * size - 90.0
-    north = (cy + 2) * size - 90.0
-    west = (cx - 1) * size - 180.0
-    east = (cx + 2) * size - 180.0
-    d_lat = F.least(lat - south, north - lat)
-    d_lon = F.least(F.least(lon - west, east - lon), F.lit(90.0))
-    lon_m = F.asin(F.sin(F.radians(d_lon)) * F.cos(F.radians(lat)))
-    return F.lit(G.EARTH_RADIUS_M) * F.least(F.radians(d_lat), lon_m)
-
-
-def _with_distance(requests: DataFrame, store: DataFrame, size: float) -> DataFrame:
-    """Requests with every stored point of their category in their cell, and its distance."""
-    p = store.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"),
-                     "country", "condition",
-                     _cell_y(F.col("latitude"), size).cast("long").alias("_cy"),
-                     _cell_x(F.col("longitude"), size).cast("long").alias("_cx"))
-    r = requests
-    return r.join(p, (r["category"] == p["condition"]) & (r["_cy"] == p["_cy"])
-                  & (r["_cx"] == p["_cx"]), "inner").select(
-        *[r[c] for c in r.columns if c not in ("category", "_cy", "_cx")], "p_lat", "p_lon", "country",
-        G.haversine_m(F.col("r_lat"), F.col("r_lon"), F.col("p_lat"), F.col("p_lon"))
-        .alias("distance_m"))
-
-
-def _cells_in_reach(requests: DataFrame, store: DataFrame, k: int) -> DataFrame:
-    """Each request with the ``COUNT_DEG`` cells that can hold its ``k`` nearest points.
+def _counted_cells(places: DataFrame, step: int) -> DataFrame:
+    """Cells of one step that hold places: their number of points and the cell of the step before."""
+    size = STEPS[step]
+    lat, lon = _on_sphere(F.col("latitude"), F.col("longitude"))
+    cells = places.groupBy("condition", _cell_y(lat, size).alias("_y"), _cell_x(lon, size).alias("_x")).agg(F.sum("_n").alias("_n"))
+    return cells.select("condition", "_y", "_x", "_n", F.floor(F.col("_y") / STEP).alias("_cy"), F.floor(F.col("_x") / STEP).alias("_cx"))
+
+
+def _in_reach(cells: DataFrame, size: float, k: int) -> DataFrame:
+    """The cells of each request that can hold one of its ``k`` nearest points.
 
     A cell's points lie within a fixed distance of its centre. Counting cells
     from the nearest on gives a distance within which ``k`` points surely
     lie; cells wholly beyond it are left out.
     """
-    counts = store.groupBy("condition", _cell_y(F.col("latitude"), COUNT_DEG).cast("long").alias("_cy"),
-                           _cell_x(F.col("longitude"), COUNT_DEG).cast("long").alias("_cx")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    r = requests.select("request_id", "category", F.col("latitude").alias("r_lat"),
-                        F.col("longitude").alias("r_lon"))
-    centre = G.haversine_m(F.col("r_lat"), F.col("r_lon"), (F.col("_cy") + 0.5) * COUNT_DEG - 90,
-                           (F.col("_cx") + 0.5) * COUNT_DEG - 180)
-    radius = G.EARTH_RADIUS_M * math.radians(COUNT_DEG) * 0.75  # over half the diagonal
-    cells = r.join(counts, r["category"] == counts["condition"]).drop("condition").withColumn("_centre", centre)
+    centre = G.haversine_m(F.col("r_lat"), F.col("r_lon"), (F.col("_cy") + 0.5) * size - 90, (F.col("_cx") + 0.5) * size - 180)
+    radius = G.EARTH_RADIUS_M * math.radians(size) * 0.75  # over half the diagonal
     nearer = Window.partitionBy("request_id").orderBy("_centre").rangeBetween(Window.unboundedPreceding, 0)
-    cells = cells.withColumn("_upto", F.sum("_n").over(nearer))
+    cells = cells.withColumn("_centre", centre).withColumn("_upto", F.sum("_n").over(nearer))
     enough = F.min(F.when(F.col("_upto") >= k, F.col("_centre"))).over(Window.partitionBy("request_id"))
     return cells.withColumn("_enough", enough).where(
-        F.col("_enough").isNull() | (F.col("_centre") <= F.col("_enough") + 2 * radius)).drop(
-        "_n", "_centre", "_upto", "_enough")
+        F.col("_enough").isNull() | (F.col("_centre") <= F.col("_enough") + 2 * radius)).select(
+        "request_id", "category", "r_lat", "r_lon", "_cy", "_cx")
 
 
 def nearest_pois(requests: DataFrame, store: DataFrame, k: int = 5,
                  checkpoint=None) -> DataFrame:
     """The ``k`` closest stored points of the requested category, any radius.
 
-    Requests search the 3 x 3 block of cells around them on successively
-    coarser levels. A request is settled on the first level where it has
-    ``k`` candidates and the ``k``-th is nearer than anything outside the
-    block can be. Requests left after the coarsest level are far from their
-    points; counts per cell tell which cells can hold the nearest ones.
-    ``checkpoint`` (a function of a DataFrame) cuts the lineage between
-    levels; by default ``DataFrame.checkpoint`` is used.
+    Each request starts with the few largest cells of the globe and goes on to
+    the smaller cells inside those that can hold its nearest points, by the
+    number of points in each. Only points of the last, smallest cells are
+    compared, so work for a request hardly depends on the size of the store.
+    Of points at one place, no more than ``k`` take part. ``checkpoint`` (a
+    function of a DataFrame) cuts the lineage after every third step, as long
+    plans take long to optimise; by default ``DataFrame.checkpoint`` is used.
     """
     cut = checkpoint or (lambda df: df.checkpoint())
-    pending = _answerable(requests.dropDuplicates(["request_id"])).select(
-        "request_id", "latitude", "longitude", "category")
-    rank_w = Window.partitionBy("request_id").orderBy("distance_m", "p_lat", "p_lon")
-    results = []
-    for size in LEVELS[:-1]:
-        r = pending.select("request_id", "category", F.col("latitude").alias("r_lat"),
-                           F.col("longitude").alias("r_lon"))
-        key_lat, key_lon = _on_sphere(F.col("r_lat"), F.col("r_lon"))
-        cy, cx = _cell_y(key_lat, size), _cell_x(key_lon, size)
-        r = r.withColumn("_cy0", cy).withColumn("_cx0", cx)
-        offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
-        r = (r.withColumn("_cy", F.explode(F.transform(offs, lambda o: F.col("_cy0") + o)))
-             .withColumn("_cx", F.explode(F.transform(
-                 offs, lambda o: F.pmod(F.col("_cx0") + o, F.lit(_cols(size)))))))
-        cand = _with_distance(r, store, size)
-        ranked = cand.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
-        # Settled: k candidates, the k-th nearer than anything outside the block.
-        per_request = Window.partitionBy("request_id")
-        guard = _guard_m(key_lat, key_lon, size, F.col("_cy0"), F.col("_cx0"))
-        settled = ((F.count(F.lit(1)).over(per_request) == k)
-                   & (F.max("distance_m").over(per_request) < guard))
-        level = cut(ranked.select("request_id", "rank", "p_lat", "p_lon", "country",
-                                  "distance_m", settled.alias("_settled")))
-        results.append(level.where("_settled").drop("_settled"))
-        done = level.where("_settled").select("request_id").distinct()
-        pending = cut(pending.join(done, "request_id", "left_anti"))
-    cand = _with_distance(_cells_in_reach(pending, store, k), store, COUNT_DEG)
-    out = cand.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k).select(
-        "request_id", "rank", "p_lat", "p_lon", "country", "distance_m")
-    for more in results:
-        out = out.unionByName(more)
-    return out.select("request_id", F.col("rank").cast("int").alias("rank"),
-                      F.col("p_lat").alias("latitude"), F.col("p_lon").alias("longitude"),
-                      "country", "distance_m")
+    places = store.groupBy("condition", "latitude", "longitude", "country").agg(
+        F.least(F.count(F.lit(1)), F.lit(k)).alias("_n"))
+    found = _answerable(requests.dropDuplicates(["request_id"])).select(
+        "request_id", "category", F.col("latitude").alias("r_lat"), F.col("longitude").alias("r_lon"))
+    for step, size in enumerate(STEPS):
+        cells = _counted_cells(places, step)
+        inside = found["category"] == cells["condition"]
+        if step:
+            inside &= (found["_cy"] == cells["_cy"]) & (found["_cx"] == cells["_cx"])
+        found = _in_reach(found.join(cells, inside).select(
+            "request_id", "category", "r_lat", "r_lon", F.col("_y").alias("_cy"), F.col("_x").alias("_cx"), "_n"), size, k)
+        if step % 3 == 2:
+            found = cut(found)
+    lat, lon = _on_sphere(F.col("latitude"), F.col("longitude"))
+    points = places.withColumn("_y", _cell_y(lat, STEPS[-1])).withColumn("_x", _cell_x(lon, STEPS[-1]))
+    near = found.join(points, (found["category"] == points["condition"]) & (found["_cy"] == points["_y"]) & (found["_cx"] == points["_x"]))
+    near = near.select("request_id", "latitude", "longitude", "country", G.haversine_m(
+        F.col("r_lat"), F.col("r_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"),
+        F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy("distance_m", "latitude", "longitude"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "request_id", F.col("rank").cast("int").alias("rank"), "latitude", "longitude", "country", "distance_m")
