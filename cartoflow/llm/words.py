@@ -32,9 +32,12 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=_U64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    def row(base: int, n: int) -> np.ndarray:
+        out = np.full(n, base, dtype=_U64)
+        out[:1] = 1
+        return np.multiply.accumulate(out)
+
+    return np.multiply.outer(row(pow(base, 4096, 1 << 64), n // 4096 + 1), row(base, 4096)).reshape(-1)[:n]
 
 
 _BYTE_CODES = mix64(np.arange(1, 257, dtype=_U64))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from math import log10
 
@@ -65,3 +66,19 @@ def test_scores_equal_a_plain_model(spark):
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(rows, F.lit(True)).count() == 0
+
+
+def test_shuffles_do_not_stay_on_disk(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.length()))
+
+    words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("doc_id", i), F.lit(5000))))
+    docs = spark.range(1000).withColumnRenamed("id", "doc_id").withColumn("text", F.array_join(words, " "))
+    before = shuffled()
+    score_texts(docs, F.lit(True))
+    for _ in range(20):
+        if (left := shuffled() - before) < 100_000:
+            break
+        time.sleep(0.5)
+    assert left < 100_000
