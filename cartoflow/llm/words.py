@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; numpy needs about 40 bytes for each of them.
 BLOCK_BYTES = 2_000_000
+#: Bytes fingerprinted at once, few enough for the processor's cache.
+PIECE_BYTES = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -42,8 +44,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _BYTE_CODES = mix64(np.arange(1, 257, dtype=_U64))
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_BYTE_CODES[[9, 10, 11, 12, 13, 32]] = 0
 
 
 @dataclass
@@ -87,19 +88,24 @@ def word_codes(texts: pa.Array) -> Words:
     raw, offsets = text_bytes(texts)
     if not len(raw):
         return Words(np.zeros(len(offsets), np.int64), np.empty(0, _U64))
-    inside = ~_IS_SPACE[raw]
+    inside = (raw != 32) & (raw - np.uint8(9) > 4)  # numbers below 9 wrap around
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cut = offsets[:-1][offsets[:-1] < len(raw)]
     starts[cut] = inside[cut]  # words do not run over from one text to the next
     starts = np.flatnonzero(starts)
-    total = np.zeros(len(raw) + 1, dtype=_U64)
-    codes = _BYTE_CODES[raw]
-    codes *= _powers(_BASE, len(raw))
-    codes[~inside] = 0
-    np.cumsum(codes, out=total[1:])
-    ends = np.append(starts[1:], len(raw))
-    codes = (total[ends] - total[starts]) * _powers(_INVERSE, len(raw))[starts]
+    codes = np.empty(len(starts), dtype=_U64)
+    cuts = np.flatnonzero(np.diff(starts // PIECE_BYTES, prepend=-1, append=-1))
+    bounds = np.append(starts, len(raw))
+    longest = int(np.diff(bounds[cuts]).max(initial=0))
+    up, down = _powers(_BASE, longest), _powers(_INVERSE, longest)
+    total = np.zeros(longest + 1, dtype=_U64)
+    for a, b in zip(cuts[:-1], cuts[1:]):  # a piece is whole words and the spaces after them
+        at = bounds[a:b + 1] - bounds[a]
+        piece = _BYTE_CODES.take(raw[bounds[a]:bounds[b]], mode="wrap")  # the fastest mode; bytes are all in range
+        piece *= up[:len(piece)]
+        np.cumsum(piece, out=total[1:len(piece) + 1])
+        codes[a:b] = np.diff(total[at]) * down[at[:-1]]
     return Words(np.searchsorted(starts, offsets), mix64(codes))
 
 

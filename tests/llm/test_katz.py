@@ -7,10 +7,13 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartoflow.llm.katz import DISCOUNTED, LARGE, ORDER, discounts, score_texts
+from cartoflow.llm.katz import (
+    DISCOUNTED, LARGE, ORDER, Heavy, count_pairs, count_words, discounts, score_round, score_texts, sorting, text_sums)
+from cartoflow.llm.words import PIECE_BYTES, word_codes
 
 
 def words_of(text):
@@ -82,3 +85,28 @@ def test_shuffles_do_not_stay_on_disk(spark):
             break
         time.sleep(0.5)
     assert left < 100_000
+
+
+def test_buckets_make_no_row_for_each_text(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("key", i), F.lit(500))))
+    texts = spark.range(400).select(F.col("id").alias("key"), F.lit(True).alias("train"), F.array_join(words, " ").alias("text"))
+    heavy, constant = Heavy(10, np.empty(0, np.uint64), np.empty(0, np.int64)), 1 - 0.5 / np.arange(1, DISCOUNTED + 1)
+    pairs = count_pairs(texts, count_words(texts), heavy, 1)
+    sums = score_round(texts, pairs, heavy, 1, {2: constant, 3: constant}, 400 * 61, 501, 4).cache()
+    assert sums.count() <= 10 * 4
+    assert text_sums(sums).count() == 400
+
+
+def test_codes_that_differ_in_their_lowest_bits_are_sorted():
+    codes = np.array([7, 5, 6, 5, 2**64 - 1, 2**64 - 2, 0, 5], np.uint64)
+    assert codes[sorting(codes)].tolist() == sorted(codes.tolist())
+
+
+def test_a_word_has_one_code_wherever_it_stands():
+    long = "x" * (PIECE_BYTES + 5)
+    words = ["a", "Bc", long, "é"] * 3 + ["word"] * PIECE_BYTES
+    alone = {w: word_codes(pa.array([w])).codes[0] for w in set(words)}
+    found = word_codes(pa.array([None, " \t".join(words[:5]), "", "\n" + " ".join(words[5:])]))
+    assert found.first.tolist() == [0, 0, 5, 5, len(words)]
+    assert found.codes.tolist() == [alone[w] for w in words]
+    assert len(set(alone.values())) == len(alone)
