@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartoflow.llm.packets import expand, squeeze
 from cartoflow.llm.tables import fold, free_name, read_table
 from cartoflow.llm.words import blocks, text_bytes
 
@@ -89,19 +90,20 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   rows: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Fit on at most ``rows`` whole texts, spread evenly over the languages; None without any.
 
-    Texts are drawn by a hash of their content, copies once.
+    Texts are drawn by a hash of their content, copies once. Their vectors are
+    mostly zeros and reach the driver compressed.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("n")
-    vector = F.arrow_udf(lambda texts: pa.array([v.tobytes() for v in triples(texts).astype(np.float16)], pa.binary()), "binary")
+    vector = F.arrow_udf(lambda texts: pa.array([squeeze(v) for v in triples(texts).astype(np.float16)], pa.binary()), "binary")
     drawn = known.join(F.broadcast(sizes) if sizes.count() < 10_000 else sizes, "lang").withColumn("draw", draw)
     drawn = drawn.where(F.col("draw") < rows).dropDuplicates(["draw", "lang"]).orderBy("draw", "lang").limit(rows)
     found = drawn.select("lang", vector("text").alias("vector")).collect()
     if not found:
         return None
-    vectors = np.stack([np.frombuffer(r["vector"], np.float16) for r in found]).astype(np.float32)
+    vectors = np.stack([expand(r["vector"], np.float16) for r in found], dtype=np.float32)
     return LanguageModel(vectors, np.array([r["lang"] for r in found]))
 
 

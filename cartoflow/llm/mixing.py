@@ -63,7 +63,7 @@ def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
     turns = sources.agg(F.sum("turns")).first()[0] or 0
     point = F.col("slot") % PERIOD * STEP % PERIOD
     slots = spark.range(turns).withColumnRenamed("id", "slot").withColumn("point", point)
-    slots = running_total(slots, [], F.floor(F.col("point") / (PERIOD // CELLS)), ["point", "slot"], F.lit(1), "rank")
+    slots = saved(running_total(slots, [], F.floor(F.col("point") / (PERIOD // CELLS)), ["point", "slot"], F.lit(1), "rank"))
     width = max(-(-turns // CELLS), 1)
     last = F.col("turns_before") + F.col("turns") - 1
     shares = sources.where("turns > 0").select("source_no", "turns_before", last.alias("last"), "blocks", F.explode(
@@ -92,12 +92,12 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
         content_key(F.col(doc_id), F.col(source), F.col(text)).alias("key")))
     targets = source_targets(units)
     sources = saved(with_turns(targets if by_weight else targets.withColumn("target", F.col("source_size")), block_words))
-    times = schedule(docs.sparkSession, sources).groupBy("source_no", "block").agg(
-        F.count("*").alias("times"), F.min("slot").alias("first"))
+    times = saved(schedule(docs.sparkSession, sources).groupBy("source_no", "block").agg(
+        F.count("*").alias("times"), F.min("slot").alias("first")))
     rows = units.withColumnRenamed("source", "name").join(
         sources.select("source", "source_no", "source_size", "target", "blocks"), F.col("name").eqNullSafe(F.col("source"))).drop("name")
-    placed = running_total(rows.where("size > 0"), ["source_no"], F.pmod(F.col("key.a"), F.lit(CELLS)), ["key"],
-                           F.col("size"), "start")
+    placed = saved(running_total(rows.where("size > 0"), ["source_no"], F.pmod(F.col("key.a"), F.lit(CELLS)), ["key"],
+                                 F.col("size"), "start"))
     end = F.col("start") + F.col("size")
     # The first ``longer`` blocks have one word more than the others.
     placed = placed.withColumn("words", F.expr("source_size div blocks")).withColumn("longer", F.expr("source_size % blocks"))
@@ -132,14 +132,18 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
 
 
 def in_schedule(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with ``slot``: their order in a schedule that takes all sources in proportion to their sizes.
+    """``docs`` with ``slot`` and ``n_words``: their order in a schedule that takes all sources in proportion, and their size.
 
-    Documents without words come first. If ``docs`` has a column ``slot``, the new one is ``slot_2``.
+    Documents without words come first. If ``docs`` has a column ``slot`` or
+    ``n_words``, the new one ends in ``_2``. Slots are worked out once and
+    joined by a key, so that steps which need no text move none.
     """
-    slots = mix(docs, text, source, doc_id, by_weight=False).groupBy(F.col("key").alias("mix_key")).agg(F.min("slot").alias("slot"))
+    slots = saved(mix(docs, text, source, doc_id, by_weight=False).groupBy(F.col("key").alias("mix_key")).agg(
+        F.min("slot").alias("slot"), F.max("size").alias("size")))
     doc = F.col("doc")
-    rows = aside(docs).join(slots, content_key(doc[doc_id], doc[source], doc[text]) == F.col("mix_key"))
-    return spread_out(rows, docs, slot=F.coalesce("slot", F.lit(0)))
+    rows = aside(docs).withColumn("doc_key", content_key(doc[doc_id], doc[source], doc[text]))
+    return spread_out(rows.join(slots, F.col("doc_key") == F.col("mix_key")), docs,
+                      slot=F.coalesce("slot", F.lit(0)), n_words=F.col("size"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

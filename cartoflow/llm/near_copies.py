@@ -296,7 +296,7 @@ def near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", wor
     classes = ids.join(counts.select("key"), "key").groupBy("key").agg(F.min("doc_id").alias("smallest")).join(
         joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     smallest = classes.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    classes = classes.join(smallest, "root").join(counts.select("key", "n"), "key").select("key", "n", "component_id")
+    classes = saved(classes.join(smallest, "root").join(counts.select("key", "n"), "key").select("key", "n", "component_id"))
     return ids.join(classes, "key", "left").select(
         "doc_id", F.col("key").alias("text_key"), F.coalesce("n", F.lit(0)).alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartoflow.llm.mixing import in_schedule
-from cartoflow.llm.tables import free_name, read_table, running_total, saved, spread_out, word_count
+from cartoflow.llm.tables import read_table, running_total, saved, spread_out, word_count
 
 #: Lengths that batches are padded to, at most so many.
 BUCKETS = 16
@@ -86,9 +86,8 @@ def packed_documents(docs: DataFrame) -> DataFrame:
     Batches follow the slots, so each has the sources in proportion.
     """
     rows = in_schedule(docs)
-    slot, length = F.col(rows.columns[-1]), free_name(rows, "n_words")
-    return pack(rows.withColumn(length, word_count(F.col("text"))), length,
-                F.struct(slot, F.xxhash64("doc_id", "text")), F.floor(slot / SLOTS))
+    slot, length = rows.columns[-2:]
+    return pack(rows, length, F.struct(F.col(slot), F.xxhash64("doc_id", "text")), F.floor(F.col(slot) / SLOTS))
 
 
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:

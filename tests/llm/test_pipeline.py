@@ -41,3 +41,13 @@ def test_columns_keep_their_values(spark):
 
 def test_an_empty_table(spark):
     assert run(spark, []).count() == 0
+
+
+def test_steps_hand_over_small_plans(spark):
+    """The driver holds each plan whole, so a step must not carry all the steps before it along."""
+    folder = new_work_path(spark, "plans")
+    spark.createDataFrame(made_documents(), "doc_id long, text string, lang string, source string, n_chars long").write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    for stage, most in ((corpus_pipeline.one_of_each, 8), (corpus_pipeline.mixed, 12), (corpus_pipeline.packed, 12)):
+        plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") <= most, stage.__name__
